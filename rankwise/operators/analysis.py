@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.ordering import number_rows
 from rankwise.functions.stats import exact_quantiles, histogram, quantile_columns, value_frequencies
-from rankwise.operators.views import deduplicated_reviews
+from rankwise.operators.views import DEDUPLICATED_REVIEWS_SQL, LATEST_PRODUCT_RANK_SQL, TIMES_IN_TOP_SQL, TOP_RANKED_PRODUCTS_REVIEWS_SQL, deduplicated_reviews
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -246,3 +246,49 @@ SELECT row_number() OVER (ORDER BY std_rank DESC, asin)::INT AS place, asin, pro
        std_rank, observations
 FROM ({RANK_STATS_SQL}) s ORDER BY std_rank DESC, asin LIMIT 5
 """
+
+
+def _describe_sql(keys: str) -> str:
+    sel = f"{keys}, " if keys else ""
+    grp = f"GROUP BY {keys}, measure" if keys else "GROUP BY measure"
+    return f"""
+WITH l AS ({LATEST_PRODUCT_RANK_SQL}),
+m AS (SELECT {sel}'rank_position' AS measure, rank_position::DOUBLE AS value FROM l
+      UNION ALL SELECT {sel}'price_on_date' AS measure, price_on_date::DOUBLE AS value FROM l)
+SELECT {sel}measure, COUNT(value) AS count, AVG(value) AS mean, stddev_samp(value) AS std, MIN(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       MAX(value) AS max
+FROM m {grp}
+"""
+
+
+DESCRIBE_LATEST_RANK_SQL = _describe_sql("")
+DESCRIBE_BY_CATEGORY_SQL = _describe_sql("category")
+
+PRICE_BOX_STATS_SQL = f"""
+WITH l AS ({LATEST_PRODUCT_RANK_SQL}),
+v AS (SELECT category, price_on_date::DOUBLE AS v FROM l WHERE price_on_date IS NOT NULL),
+q AS (SELECT category, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY category),
+w AS (SELECT q.*, q3 - q1 AS iqr,
+             (SELECT MIN(v.v) FROM v WHERE v.category = q.category AND v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lw,
+             (SELECT MAX(v.v) FROM v WHERE v.category = q.category AND v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS uw
+      FROM q)
+SELECT category, n, q1, median, q3, iqr, lw AS lower_whisker, uw AS upper_whisker,
+       (SELECT COUNT(*) FROM v WHERE v.category = w.category AND (v.v < w.lw OR v.v > w.uw)) AS outliers
+FROM w
+"""
+
+
+def _top_countries_sql(rows: str) -> str:
+    return f"""
+WITH r AS ({rows}), k AS (
+  SELECT country FROM r WHERE country IS NOT NULL GROUP BY country ORDER BY COUNT(*) DESC, country LIMIT 5)
+SELECT r.country, r.category, COUNT(*) AS reviews FROM r JOIN k ON k.country = r.country
+GROUP BY r.country, r.category
+"""
+
+
+TOP_REVIEWS_BY_COUNTRY_SQL = _top_countries_sql(TOP_RANKED_PRODUCTS_REVIEWS_SQL)
+ALL_REVIEWS_BY_COUNTRY_SQL = _top_countries_sql(
+    f"SELECT d.country, p.category FROM ({DEDUPLICATED_REVIEWS_SQL}) d JOIN products p ON p.asin = d.asin")

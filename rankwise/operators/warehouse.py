@@ -262,3 +262,127 @@ def mark_details_loaded(products: DataFrame, details: DataFrame) -> DataFrame:
 def rank_history_last_days(history: DataFrame) -> DataFrame:
     return history.groupBy("asin").agg(F.max(F.to_date("scraped_at")).alias("last_day"))
 
+
+
+# Reference SQL (DuckDB) stating each result row by row, used to test the
+# set-based operators above against a direct reading of the rules.
+
+VALID_LISTINGS_SQL = """
+SELECT DISTINCT category, rank_position, asin, product_name, product_url,
+       COALESCE(scraped_at, loaded_at) AS scraped_at, loaded_at, seq
+FROM best_sellers WHERE product_name IS NOT NULL AND product_name <> '' AND asin <> ''
+"""
+
+DAILY_RANK_SNAPSHOTS_SQL = f"""
+WITH v AS ({VALID_LISTINGS_SQL}),
+r AS (SELECT *, CAST(scraped_at AS DATE) AS day,
+             MAX(CAST(scraped_at AS DATE)) OVER (PARTITION BY asin ORDER BY loaded_at, seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_day FROM v),
+s AS (SELECT asin, MAX(CAST(scraped_at AS DATE)) AS stored_day FROM rank_history GROUP BY asin)
+SELECT r.asin, r.category, r.rank_position, r.scraped_at, r.loaded_at, r.seq
+FROM r LEFT JOIN s ON s.asin = r.asin
+WHERE (s.stored_day IS NULL OR r.day > s.stored_day) AND (r.prev_day IS NULL OR r.day > r.prev_day)
+"""
+
+SAME_DAY_DETAILS_SQL = """
+SELECT asin, CAST(scraped_at AS DATE) AS day, loaded_at, seq, price
+FROM product_details WHERE scraped_at IS NOT NULL
+"""
+
+ATTACH_SAME_DAY_PRICE_SQL = f"""
+WITH snaps AS ({DAILY_RANK_SNAPSHOTS_SQL}), d AS ({SAME_DAY_DETAILS_SQL})
+SELECT s.asin, s.scraped_at, s.category, s.rank_position, s.loaded_at,
+       (SELECT d.price FROM d WHERE d.asin = s.asin AND d.day = CAST(s.scraped_at AS DATE)
+          AND d.loaded_at < s.loaded_at ORDER BY d.loaded_at DESC, d.seq DESC LIMIT 1) AS price_before,
+       EXISTS (SELECT 1 FROM d WHERE d.asin = s.asin AND d.day = CAST(s.scraped_at AS DATE)
+          AND d.loaded_at < s.loaded_at) AS had_candidate
+FROM snaps s
+"""
+
+BACKFILL_RANK_PRICE_SQL = f"""
+WITH snaps AS ({DAILY_RANK_SNAPSHOTS_SQL}), d AS ({SAME_DAY_DETAILS_SQL}),
+new_rows AS (
+  SELECT s.asin, s.category, s.rank_position, s.scraped_at, s.loaded_at,
+         COALESCE(
+           (SELECT d.price FROM d WHERE d.asin = s.asin AND d.day = CAST(s.scraped_at AS DATE)
+              AND d.loaded_at < s.loaded_at ORDER BY d.loaded_at DESC, d.seq DESC LIMIT 1),
+           (SELECT d.price FROM d WHERE d.asin = s.asin AND d.day = CAST(s.scraped_at AS DATE)
+              AND d.loaded_at >= s.loaded_at AND d.price IS NOT NULL ORDER BY d.loaded_at, d.seq LIMIT 1))
+           AS price_on_date
+  FROM snaps s),
+old_rows AS (
+  SELECT h.asin, h.category, h.rank_position, h.scraped_at, h.loaded_at,
+         COALESCE(h.price_on_date,
+           (SELECT d.price FROM d WHERE d.asin = h.asin AND d.day = CAST(h.scraped_at AS DATE)
+              AND d.price IS NOT NULL ORDER BY d.loaded_at, d.seq LIMIT 1)) AS price_on_date
+  FROM rank_history h),
+u AS (SELECT * FROM new_rows UNION ALL SELECT * FROM old_rows)
+SELECT asin, category, rank_position, price_on_date IS NOT NULL AS has_price_this_date, price_on_date,
+       scraped_at, loaded_at FROM u
+"""
+
+UPSERT_PRODUCTS_SQL = f"""
+WITH v AS ({VALID_LISTINGS_SQL}),
+cand AS (SELECT v.*, row_number() OVER (PARTITION BY v.asin ORDER BY v.loaded_at, v.seq) AS rn
+         FROM v LEFT JOIN products p ON p.asin = v.asin
+         WHERE p.asin IS NULL OR CAST(v.scraped_at AS DATE) > CAST(p.updated_at AS DATE)),
+w AS (SELECT * FROM cand WHERE rn = 1)
+SELECT COALESCE(p.asin, w.asin) AS asin,
+       CASE WHEN w.asin IS NOT NULL THEN w.product_name ELSE p.product_name END AS product_name,
+       CASE WHEN w.asin IS NOT NULL THEN COALESCE(w.product_url, '') ELSE p.product_url END AS product_url,
+       CASE WHEN w.asin IS NOT NULL THEN w.category ELSE p.category END AS category,
+       COALESCE(p.has_details, false) AS has_details, COALESCE(p.has_price_history, false) AS has_price_history,
+       p.last_details_scrape, p.last_price_scrape,
+       COALESCE(p.created_at, TIMESTAMP '2026-04-01 00:00:00') AS created_at,
+       CASE WHEN w.asin IS NOT NULL THEN TIMESTAMP '2026-04-01 00:00:00' ELSE p.updated_at END AS updated_at
+FROM products p FULL JOIN w ON p.asin = w.asin
+"""
+
+UPSERT_PRICE_HISTORY_SQL = """
+WITH inc AS (SELECT asin, CAST(loaded_at AS DATE) AS price_date, price, loaded_at,
+                    row_number() OVER (PARTITION BY asin, CAST(loaded_at AS DATE) ORDER BY loaded_at DESC, seq DESC) AS rn
+             FROM product_details WHERE price IS NOT NULL AND price <> 0),
+w AS (SELECT * FROM inc WHERE rn = 1)
+SELECT COALESCE(h.asin, w.asin) AS asin, COALESCE(h.price_date, w.price_date) AS price_date,
+       CASE WHEN w.asin IS NOT NULL THEN w.price ELSE h.price END AS price,
+       CASE WHEN h.asin IS NOT NULL THEN h.source ELSE 'product_page' END AS source,
+       CASE WHEN w.asin IS NOT NULL THEN w.loaded_at ELSE h.inserted_at END AS inserted_at
+FROM price_history h FULL JOIN w ON h.asin = w.asin AND h.price_date = w.price_date
+"""
+
+INSERT_NEW_REVIEWS_SQL = """
+SELECT asin, review_id, rating, review_date, country, title, review_text, verified_purchase,
+       helpful_count, scraped_at, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY asin, review_id ORDER BY loaded_at, seq) AS rn
+      FROM reviews WHERE rating IS NULL OR rating BETWEEN 1 AND 5) WHERE rn = 1
+"""
+
+UPSERT_REVIEWS_SQL = """
+SELECT asin, review_id, rating, review_date, country, title, review_text, verified_purchase,
+       helpful_count, scraped_at, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY asin, review_id ORDER BY loaded_at DESC, seq DESC) AS rn
+      FROM reviews WHERE rating IS NULL OR rating BETWEEN 1 AND 5) WHERE rn = 1
+"""
+
+
+def _mark_sql(flag: str, when_col: str, where: str) -> str:
+    other = "has_details" if flag == "has_price_history" else "has_price_history"
+    other_when = "last_details_scrape" if when_col == "last_price_scrape" else "last_price_scrape"
+    cols = {
+        flag: f"CASE WHEN m.m IS NOT NULL THEN true ELSE p.{flag} END AS {flag}",
+        other: f"p.{other}",
+        when_col: f"CASE WHEN m.m IS NOT NULL THEN m.m ELSE p.{when_col} END AS {when_col}",
+        other_when: f"p.{other_when}",
+    }
+    return f"""
+SELECT p.asin, p.product_name, p.product_url, p.category, {cols['has_details']}, {cols['has_price_history']},
+       {cols['last_details_scrape']}, {cols['last_price_scrape']}, p.created_at,
+       CASE WHEN m.m IS NOT NULL THEN m.m ELSE p.updated_at END AS updated_at
+FROM products p LEFT JOIN (SELECT asin, MAX(loaded_at) AS m FROM product_details {where} GROUP BY asin) m
+  ON m.asin = p.asin
+"""
+
+
+MARK_PRICE_LOADED_SQL = _mark_sql("has_price_history", "last_price_scrape",
+                                  "WHERE price IS NOT NULL AND price <> 0")
+MARK_DETAILS_LOADED_SQL = _mark_sql("has_details", "last_details_scrape", "")
