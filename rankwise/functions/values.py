@@ -132,7 +132,7 @@ def parse_review_date(text: Column) -> tuple[Column, Column]:
            .when(nu_ok, F.regexp_extract(s, nu, 2))).try_cast("int")
     iso = F.format_string("%s-%02d-%02d", year, month, day)
     matched = F.coalesce(es_ok | en_ok | nu_ok, F.lit(False))
-    date = F.when(matched, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    date = F.when(matched, F.try_to_date(iso, "yyyy-MM-dd"))
     return date, matched & date.isNull()
 
 

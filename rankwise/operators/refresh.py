@@ -201,3 +201,16 @@ SELECT category, COUNT(*) AS queued, COUNT(*) FILTER (WHERE last_visit IS NULL)
        MIN(last_visit) AS oldest_visit
 FROM ({DETAIL_REFRESH_PLAN_SQL}) GROUP BY category
 """
+
+
+def listing_run_stats(parsed_pages: DataFrame) -> DataFrame:
+    """Per stored listing run: distinct pages, cards found, and cards valid for
+    loading; runs without cards are kept."""
+    cards = F.explode_outer("cards").alias("card")
+    flat = parsed_pages.select("category", "scraped_at", "page_no", cards)
+    valid = (F.col("card.asin").isNotNull() & (F.col("card.asin") != "") & (F.col("card.asin") != "N/A")
+             & F.col("card.name").isNotNull() & (F.col("card.name") != "") & (F.col("card.name") != "N/A"))
+    return flat.groupBy("category", "scraped_at").agg(
+        F.count_distinct("page_no").alias("pages_processed"),
+        F.count("card").alias("products_found"),
+        F.count_if(F.coalesce(valid, F.lit(False))).cast("long").alias("products_loaded"))

@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import analysis as E
+from rankwise.operators import clean as C
+from rankwise.operators import extract as X
 from rankwise.operators import refresh as Q
 from rankwise.operators import reports as R
 from rankwise.operators import views as V
 from rankwise.operators import warehouse as W
+from rankwise.session import scratch_path
+from rankwise.sources import pages as S
+from rankwise.sources import sinks as SK
 from rankwise.sources.tables import Warehouse
 
 # Standing report times of the loaded warehouse.
@@ -261,3 +266,87 @@ def duplicate_listing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_listing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_listing_runs(_wh(spark, data_dir).best_sellers)
+
+
+# Pages and extraction -------------------------------------------------------
+
+def read_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return S.read_page_archive(t.listing_pages, t.product_pages)
+
+
+def _listing_parse(t: Warehouse) -> DataFrame:
+    return X.parse_listing_pages(t.listing_pages, t.categories, t.marketplaces)
+
+
+def _product_parse(t: Warehouse) -> DataFrame:
+    return X.parse_product_pages(t.product_pages)
+
+
+def extract_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.extract_listing_items(_listing_parse(_wh(spark, data_dir)))
+
+
+def listing_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.listing_page_index(_listing_parse(_wh(spark, data_dir)))
+
+
+def listing_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.listing_run_stats(_listing_parse(_wh(spark, data_dir)))
+
+
+def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.extract_product_fields(_product_parse(_wh(spark, data_dir)))
+
+
+def extract_star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.extract_star_histogram(_product_parse(_wh(spark, data_dir)))
+
+
+def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.extract_reviews(_product_parse(_wh(spark, data_dir))).drop("scraped_at")
+
+
+def split_review_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.split_review_bylines(X.extract_reviews(_product_parse(_wh(spark, data_dir))))
+
+
+def normalize_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_details(X.extract_product_fields(_product_parse(_wh(spark, data_dir))))
+
+
+def normalize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_reviews(X.extract_reviews(_product_parse(_wh(spark, data_dir))))
+
+
+def _attempts(t: Warehouse) -> DataFrame:
+    return C.classify_attempts(_product_parse(t), t.products, force=False)
+
+
+def classify_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _attempts(_wh(spark, data_dir)).select("run_id", "seq", "asin", "scraped_at", "status", "loads")
+
+
+def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.retry_candidates(_attempts(_wh(spark, data_dir)))
+
+
+def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.detail_run_stats(_attempts(_wh(spark, data_dir)))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    out = None
+    for name in ["best_sellers", "product_details", "reviews"]:
+        _, rejects = C.check_constraints(t.table(name), name)
+        out = rejects if out is None else out.unionByName(rejects)
+    return out
+
+
+def price_history_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price history by month under the session's checkpoint folder
+    and read back one date range, touching only the overlapping months."""
+    path = scratch_path(spark, "price_history")
+    SK.write_price_history_by_month(_wh(spark, data_dir).price_history, path)
+    return SK.read_price_history_range(spark, path, "2025-12-15", "2026-01-31")
