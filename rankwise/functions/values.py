@@ -7,7 +7,7 @@ text rules the pages were written for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full month names recognised in review dates, in calendar order.
@@ -58,6 +58,10 @@ def normalized_price_text(text: Column) -> Column:
     dots alone are left as they are.
     """
     s = F.regexp_replace(blank_to_null(text), r"(?U)[^\d.,]", "")
+    return _decimal_marks(s)
+
+
+def _decimal_marks(s: Column) -> Column:
     has_comma = F.instr(s, ",") > 0
     has_dot = F.instr(s, ".") > 0
     comma_last = _last_index(s, ",") > _last_index(s, ".")
@@ -78,6 +82,31 @@ def _decimal_over(num_text: Column, limit: str) -> tuple[Column, Column]:
     return value, F.coalesce(too_big, F.lit(False))
 
 
+def with_price(df: DataFrame, text: str, out: str = "price", flag: str = "price_rejected") -> DataFrame:
+    """Add the typed price and its rejected flag, staging the cleaned text in
+    its own projection so the regular expressions run once per row."""
+    return (df.withColumn("_price_num", normalized_price_text(F.col(text)))
+            .withColumn("_price_round", F.round(F.col("_price_num").try_cast("decimal(38,10)"), 2))
+            .withColumn(flag, _over_limit(F.col("_price_round"), F.col("_price_num"), PRICE_LIMIT))
+            .withColumn(out, F.when(~F.col(flag), F.col("_price_round").cast("decimal(10,2)")))
+            .drop("_price_num", "_price_round"))
+
+
+def with_rating(df: DataFrame, text: str, out: str = "avg_rating", flag: str = "rating_rejected") -> DataFrame:
+    """Add the typed rating and its rejected flag (staged like :func:`with_price`)."""
+    return (df.withColumn("_rating_num", rating_text_value(F.col(text)))
+            .withColumn("_rating_round", F.round(F.col("_rating_num").try_cast("decimal(38,10)"), 2))
+            .withColumn(flag, _over_limit(F.col("_rating_round"), F.col("_rating_num"), RATING_LIMIT))
+            .withColumn(out, F.when(~F.col(flag), F.col("_rating_round").cast("decimal(3,2)")))
+            .drop("_rating_num", "_rating_round"))
+
+
+def _over_limit(rounded: Column, num_text: Column, limit: str) -> Column:
+    numeric_shape = num_text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    too_big = (rounded > F.lit(limit).cast("decimal(38,2)")) | (rounded.isNull() & numeric_shape)
+    return F.coalesce(too_big, F.lit(False))
+
+
 def parse_price(text: Column) -> tuple[Column, Column]:
     """(DECIMAL(10,2) price or NULL, rejected flag for values over the column's limit)."""
     value, rejected = _decimal_over(normalized_price_text(text), PRICE_LIMIT)
@@ -136,6 +165,41 @@ def parse_review_date(text: Column) -> tuple[Column, Column]:
     return date, matched & date.isNull()
 
 
+def with_review_date(df: DataFrame, text: str, out: str = "review_date", flag: str = "bad_date") -> DataFrame:
+    """Add the parsed review date and its bad-date flag, staging the matches
+    of each format in their own projection (see :func:`parse_review_date`)."""
+    es = r"(?U)(\d{1,2})\s+de\s+(\w+)\s+de\s+(\d{4})"
+    en = r"(?U)(\w+)\s+(\d{1,2}),?\s+(\d{4})"
+    nu = r"(?U)(\d{1,2})/(\d{1,2})/(\d{4})"
+    s = F.col("_rd_text")
+    staged = (df.withColumn("_rd_text", F.lower(blank_to_null(F.col(text))))
+)
+    staged = staged.select(
+        "*",
+        F.regexp_extract(s, es, 1).alias("_es_d"), F.regexp_extract(s, es, 2).alias("_es_m"),
+        F.regexp_extract(s, es, 3).alias("_es_y"), F.regexp_extract(s, en, 1).alias("_en_m"),
+        F.regexp_extract(s, en, 2).alias("_en_d"), F.regexp_extract(s, en, 3).alias("_en_y"),
+        F.regexp_extract(s, nu, 1).alias("_nu_m"), F.regexp_extract(s, nu, 2).alias("_nu_d"),
+        F.regexp_extract(s, nu, 3).alias("_nu_y"))
+    es_month = F.try_element_at(_month_map(SPANISH_MONTHS), F.col("_es_m"))
+    en_month = F.try_element_at(_month_map(ENGLISH_MONTHS), F.col("_en_m"))
+    staged = staged.select("*", ((F.col("_es_y") != "") & es_month.isNotNull()).alias("_es_ok"),
+                           ((F.col("_en_y") != "") & en_month.isNotNull()).alias("_en_ok"),
+                           (F.col("_nu_y") != "").alias("_nu_ok"),
+                           es_month.alias("_es_mn"), en_month.alias("_en_mn"))
+    es_ok, en_ok, nu_ok = F.col("_es_ok"), F.col("_en_ok"), F.col("_nu_ok")
+    year = F.when(es_ok, F.col("_es_y")).when(en_ok, F.col("_en_y")).when(nu_ok, F.col("_nu_y"))
+    month = (F.when(es_ok, F.col("_es_mn")).when(en_ok, F.col("_en_mn"))
+             .when(nu_ok, F.col("_nu_m").try_cast("int")))
+    day = F.when(es_ok, F.col("_es_d")).when(en_ok, F.col("_en_d")).when(nu_ok, F.col("_nu_d")).try_cast("int")
+    matched = F.coalesce(es_ok | en_ok | nu_ok, F.lit(False))
+    staged = staged.withColumn("_rd_matched", matched).withColumn(
+        out, F.when(matched, F.try_to_date(F.format_string("%s-%02d-%02d", year, month, day), "yyyy-MM-dd")))
+    staged = staged.withColumn(flag, F.col("_rd_matched") & F.col(out).isNull())
+    return staged.drop(*[c for c in staged.columns if c.startswith("_rd_") or c.startswith("_es_")
+                         or c.startswith("_en_") or c.startswith("_nu_")])
+
+
 def byline_location(byline: Column) -> Column:
     """Reviewer location: text between ``Reviewed in``/``Calificado en``/``Revisado en``
     (else ``in``/``en``) and ``on``/``el``; case-insensitive, no word boundaries."""

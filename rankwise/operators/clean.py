@@ -10,12 +10,12 @@ from rankwise.functions.values import (
     blank_to_null,
     byline_date_text,
     byline_location,
-    parse_price,
-    parse_rating,
     parse_review_count,
-    parse_review_date,
     parse_stars,
     server_block_message,
+    with_price,
+    with_rating,
+    with_review_date,
 )
 
 
@@ -47,28 +47,28 @@ def assign_ranks(items: DataFrame) -> DataFrame:
 def normalize_details(fields: DataFrame) -> DataFrame:
     """Type the extracted product fields; ``rejected`` flags a price or rating
     the detail table cannot hold (that value is then NULL)."""
-    price, price_rejected = parse_price(F.col("price_text"))
-    rating, rating_rejected = parse_rating(F.col("rating_text"))
-    return fields.select(
-        "run_id", "seq", "asin", price.alias("price"), rating.alias("avg_rating"),
+    typed = with_rating(with_price(fields, "price_text"), "rating_text")
+    return typed.select(
+        "run_id", "seq", "asin", "price", "avg_rating",
         parse_review_count(F.col("review_count_text")).alias("total_reviews"),
         blank_to_null(F.col("brand")).alias("brand"),
-        (price_rejected | rating_rejected).alias("rejected"))
+        (F.col("price_rejected") | F.col("rating_rejected")).alias("rejected"))
 
 
 def normalize_reviews(reviews: DataFrame) -> DataFrame:
     """Type extracted reviews: stars 1-5 (half to even), dates in three
     formats, placeholders to NULL; ``bad_date`` flags impossible dates."""
-    loc = byline_location(F.col("byline"))
-    date_text = byline_date_text(F.col("byline"))
-    date, bad = parse_review_date(F.when(date_text != "", date_text))
-    return reviews.select(
+    staged = (reviews.withColumn("_loc", byline_location(F.col("byline")))
+              .withColumn("_date_text", byline_date_text(F.col("byline"))))
+    staged = with_review_date(staged.withColumn("_date_text", F.when(F.col("_date_text") != "", F.col("_date_text"))),
+                              "_date_text")
+    return staged.select(
         "run_id", "seq", "asin", "review_id", parse_stars(F.col("stars_text")).alias("rating"),
-        date.alias("review_date"), blank_to_null(F.when(loc != "", loc)).alias("country"),
+        "review_date", blank_to_null(F.when(F.col("_loc") != "", F.col("_loc"))).alias("country"),
         blank_to_null(F.col("title")).alias("title"), blank_to_null(F.col("body")).alias("review_text"),
         F.col("verified").alias("verified_purchase"),
         F.when(F.col("helpful_text") != "", F.col("helpful_text")).alias("helpful_count"),
-        F.coalesce(bad, F.lit(False)).alias("bad_date"))
+        F.coalesce(F.col("bad_date"), F.lit(False)).alias("bad_date"))
 
 
 def _content_status() -> F.Column:
@@ -84,13 +84,13 @@ def _error_status() -> F.Column:
                   .otherwise("unknown_error")))
 
 
-def fetch_status(parsed: DataFrame, reject_overflow: bool = False) -> F.Column:
-    """Status of a visit from its error and content, before the same-day skip."""
+def fetch_status(reject_overflow: bool = False) -> F.Column:
+    """Status of a visit from its error and content, before the same-day skip.
+    With ``reject_overflow`` a ``rejected`` column (from
+    :func:`normalize_details`) turns an otherwise good visit into ``no_data``."""
     status = F.coalesce(_error_status(), _content_status())
     if reject_overflow:
-        _, price_rej = parse_price(F.col("price_text"))
-        _, rating_rej = parse_rating(F.col("rating_text"))
-        status = F.coalesce(status, F.when(price_rej | rating_rej, "no_data"))
+        status = F.coalesce(status, F.when(F.col("rejected"), "no_data"))
     return F.coalesce(status, F.lit("success"))
 
 
@@ -107,7 +107,7 @@ def classify_attempts(parsed: DataFrame, products: DataFrame, force: bool = Fals
     pages with neither price nor rating. The earlier-success test is a window
     over one product's visits of one day.
     """
-    base = parsed.withColumn("_base", fetch_status(parsed, reject_overflow))
+    base = parsed.withColumn("_base", fetch_status(reject_overflow))
     interrupted = F.col("error_kind") == "interrupt"
     if force:
         status = F.when(interrupted, "interrupted").otherwise(F.col("_base"))

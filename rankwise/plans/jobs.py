@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import analysis as E
+from rankwise.plans import batches as B
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
 from rankwise.operators import refresh as Q
@@ -350,3 +351,26 @@ def price_history_range(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "price_history")
     SK.write_price_history_by_month(_wh(spark, data_dir).price_history, path)
     return SK.read_price_history_range(spark, path, "2025-12-15", "2026-01-31")
+
+
+# Composed loads ------------------------------------------------------------
+
+def load_listing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every stored listing page as one batch and land its outputs under
+    the session's checkpoint folder; returns the landed listing rows."""
+    t = _wh(spark, data_dir)
+    batch = B.listing_batch(t, t.listing_pages, LISTING_BATCH_AS_OF)
+    root = scratch_path(spark, "listing-load")
+    B.write_listing_batch(batch, root, LISTING_BATCH_AS_OF)
+    return batch.rows.drop("seq").select("category", "scraped_at", "rank_position", "asin", "product_name",
+                                         "product_url", "loaded_at")
+
+
+def load_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every stored product-page visit as one forced batch; returns the
+    attempt log after landing details, prices, reviews and product flags."""
+    t = _wh(spark, data_dir)
+    batch = B.detail_batch(t, t.product_pages, LISTING_BATCH_AS_OF, force=True)
+    root = scratch_path(spark, "detail-load")
+    paths = B.write_detail_batch(batch, root, LISTING_BATCH_AS_OF)
+    return spark.read.parquet(paths["attempts"])
