@@ -33,7 +33,7 @@ def valid_listing_rows(listings: DataFrame) -> DataFrame:
             .withColumn("scraped_at", F.coalesce("scraped_at", "loaded_at")))
 
 
-def _first_listing_per_day(listings: DataFrame) -> DataFrame:
+def first_listing_per_day(listings: DataFrame) -> DataFrame:
     """One row per (asin, day): the first valid listing row of that day.
 
     Exact repeated deliveries share their arrival key, so they collapse here
@@ -56,7 +56,12 @@ def daily_rank_snapshots(history: DataFrame, listings: DataFrame) -> DataFrame:
     runs on one row per product-day: the running maximum is a window over a
     product's days, bounded by the time span, not by its listing count.
     """
-    firsts = _first_listing_per_day(listings)
+    return snapshots_from_firsts(history, first_listing_per_day(listings))
+
+
+def snapshots_from_firsts(history: DataFrame, firsts: DataFrame) -> DataFrame:
+    """:func:`daily_rank_snapshots` from the first listing row of each
+    (asin, day), as kept by :func:`first_listing_per_day` or a stream's state."""
     stored = history.groupBy("asin").agg(F.max(F.to_date("scraped_at")).alias("_stored_day"))
     earlier = (Window.partitionBy("asin").orderBy("loaded_at", "seq")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -133,7 +138,7 @@ def upsert_products(products: DataFrame, listings: DataFrame, as_of: dt.datetime
     (which moves ``updated_at``) blocks the refresh. NULL links become ''.
     """
     now = _ts(as_of)
-    firsts = _first_listing_per_day(listings)
+    firsts = first_listing_per_day(listings)
     known = products.select("asin", F.to_date("updated_at").alias("_upd_day"), F.lit(True).alias("_known"))
     winners = (firsts.join(known, "asin", "left")
                .where(F.col("_known").isNull() | (F.col("day") > F.col("_upd_day")))

@@ -21,6 +21,11 @@ from rankwise.session import scratch_path
 from rankwise.sources import pages as S
 from rankwise.sources import sinks as SK
 from rankwise.sources.tables import Warehouse
+from rankwise.streaming import core as SC
+from rankwise.streaming import landing as LD
+from rankwise.streaming import listings as SL
+from rankwise.streaming import prices as SP
+from rankwise.streaming import reviews as SR
 
 # Standing report times of the loaded warehouse.
 LISTING_BATCH_AS_OF = "2026-04-04 00:00:00"   # load time given to the stored listing pages
@@ -374,3 +379,54 @@ def load_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "detail-load")
     paths = B.write_detail_batch(batch, root, LISTING_BATCH_AS_OF)
     return spark.read.parquet(paths["attempts"])
+
+
+# Streams -------------------------------------------------------------------
+
+def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a review stream from the raw review rows (one landing folder
+    per load day) and maintain the deduplicated table from it."""
+    root = scratch_path(spark, "review-stream")
+    landing = LD.land_by_day(_wh(spark, data_dir).reviews, f"{root}/landing")
+    proc = SR.ReviewStream(spark, f"{root}/state")
+    LD.run_available(LD.read_landing_stream(spark, landing, "reviews"), proc.process, f"{root}/checkpoint")
+    return proc.result()
+
+
+def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    root = scratch_path(spark, "price-stream")
+    landing = LD.land_by_day(t.product_details, f"{root}/landing")
+    proc = SP.PriceStream(spark, f"{root}/state")
+    proc.seed(t.price_history)
+    LD.run_available(LD.read_landing_stream(spark, landing, "product_details"), proc.process, f"{root}/checkpoint")
+    return proc.result()
+
+
+def maintain_core_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    root = scratch_path(spark, "core-stream")
+    landing = LD.land_by_day(SC.tag_raw_rows(t.best_sellers, t.product_details), f"{root}/landing")
+    proc = SC.CoreStream(spark, f"{root}/state")
+    proc.seed(t.rank_history, t.products)
+    stream = LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA)
+    LD.run_available(stream, proc.process, f"{root}/checkpoint")
+    return proc.result()
+
+
+def stream_listing_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    root = scratch_path(spark, "listing-stream")
+    landing = LD.land_by_day(t.listing_pages, f"{root}/landing", ts_col="scraped_at")
+    proc = SL.ListingPageStream(spark, f"{root}/state", t.categories, t.marketplaces)
+    LD.run_available(LD.read_landing_stream(spark, landing, "listing_pages", files_per_batch=1), proc.process,
+                     f"{root}/checkpoint")
+    return proc.result()
+
+
+def listing_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "quality-stream")
+    landing = LD.land_by_day(_wh(spark, data_dir).best_sellers, f"{root}/landing")
+    proc = SL.ListingQualityStream(spark, f"{root}/state")
+    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers"), proc.process, f"{root}/checkpoint")
+    return proc.result()

@@ -1,0 +1,116 @@
+"""Versioned keyed state for ``foreachBatch`` streams.
+
+A state table is stored as Parquet under ``root/v=<version>/_p=<part>/``.
+Version 0 is the seed (the stored table the stream starts from) and version
+``batch_id + 1`` holds what micro-batch ``batch_id`` rewrote. Each micro-batch
+rewrites only the parts (months, or hash buckets of the key) it touched; a
+reader takes, per part, its newest version (or, for append-only state, all
+versions). Outputs are keyed by batch id, so a micro-batch replayed after a
+failure overwrites exactly its own directories, and a batch already marked
+done is skipped: a repeated micro-batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _path(spark: SparkSession, p: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(p)
+
+
+def _fs(spark: SparkSession, p: str):
+    return _path(spark, p).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def list_dirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    fs = _fs(spark, root)
+    path = _path(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def exists(spark: SparkSession, p: str) -> bool:
+    return _fs(spark, p).exists(_path(spark, p))
+
+
+def touch(spark: SparkSession, p: str) -> None:
+    fs = _fs(spark, p)
+    out = fs.create(_path(spark, p), True)
+    out.close()
+
+
+def bucket_of(*cols: str, buckets: int = 64) -> Column:
+    """A stable hash bucket of a key, as the part name of keyed state."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("string")
+
+
+def month_of(col: str) -> Column:
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+class KeyedState:
+    """One state table of a stream (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, append_only: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.append_only = append_only
+
+    def _versions(self, upto: int | None) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, self.root, "v="):
+            v = int(name[2:])
+            if (upto is None or v <= upto) and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                out.append(v)
+        return sorted(out)
+
+    def is_seeded(self) -> bool:
+        return bool(self._versions(0))
+
+    def _layout(self, upto: int | None) -> list[tuple[str, str]]:
+        latest: dict[str, list[str]] = {}
+        for v in self._versions(upto):
+            vdir = f"{self.root}/v={v:012d}"
+            for pname in list_dirs(self.spark, vdir, "_p="):
+                part = pname[3:]
+                if self.append_only:
+                    latest.setdefault(part, []).append(f"{vdir}/{pname}")
+                else:
+                    latest[part] = [f"{vdir}/{pname}"]
+        return [(part, p) for part, paths in latest.items() for p in paths]
+
+    def read(self, parts: set[str] | None = None, upto: int | None = None) -> DataFrame:
+        """Current rows (of the given parts only, when given), as of ``upto``."""
+        paths = [p for part, p in self._layout(upto) if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int, part: Column) -> None:
+        """Write the complete new rows of the parts present in ``df``."""
+        (df.withColumn("_p", part).write.mode("overwrite").partitionBy("_p")
+         .parquet(f"{self.root}/v={version:012d}"))
+
+
+class BatchLog:
+    """Done-markers of micro-batches: a replayed batch id is skipped."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/") + "/_done"
+
+    def done(self, batch_id: int) -> bool:
+        return exists(self.spark, f"{self.root}/{batch_id:012d}")
+
+    def mark(self, batch_id: int) -> None:
+        touch(self.spark, f"{self.root}/{batch_id:012d}")
+
+
+def parts_of(df: DataFrame, part: Column) -> set[str]:
+    """The (few) part names a micro-batch touches, collected to plan its reads."""
+    return {r[0] for r in df.select(part.alias("p")).distinct().collect() if r[0] is not None}
