@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators import warehouse as W
 from rankwise.schemas import PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
 
 TAGGED_SCHEMA = ("tag STRING, asin STRING, category STRING, rank_position INT, product_name STRING, "
                  "product_url STRING, price DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
@@ -48,9 +48,9 @@ def tag_raw_rows(listings: DataFrame, details: DataFrame) -> DataFrame:
 
 
 class CoreStream:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.base = KeyedState(spark, f"{root}/base_history", HISTORY_SCHEMA)
         self.history = KeyedState(spark, f"{root}/rank_history", HISTORY_SCHEMA)
         self.firsts = KeyedState(spark, f"{root}/first_listings", FIRSTS_SCHEMA)
@@ -70,6 +70,13 @@ class CoreStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         v = batch_id + 1
         part = self._part()
         listings = batch.where(F.col("tag") == "listing").drop("tag", "price")
@@ -94,10 +101,10 @@ class CoreStream:
         history = (self.history.read(parts, v - 1).join(keys, "asin", "left_anti")
                    .unionByName(rebuilt.withColumn("part", part)))
         products = self._products(parts, v, listings, details)
-        self.firsts.write(firsts, v, F.col("part"))
-        self.details.write(new_details, v, F.col("part"))
-        self.history.write(history, v, F.col("part"))
-        self.products.write(products, v, F.col("part"))
+        self.firsts.write(firsts, v, F.col("part"), parts)
+        self.details.write(new_details, v, F.col("part"), parts)
+        self.history.write(history, v, F.col("part"), parts)
+        self.products.write(products, v, F.col("part"), parts)
         self.log.mark(batch_id)
 
     def _products(self, parts, v, listings, details) -> DataFrame:

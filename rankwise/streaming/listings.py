@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
 
 PAGES_SCHEMA = f"category STRING, scraped_at TIMESTAMP_NTZ, page_no INT, cards ARRAY<{X.CARD_TYPE}>, part STRING"
 ROWS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, rank_position INT, asin STRING, product_name STRING, "
@@ -24,11 +24,11 @@ class ListingPageStream:
     all pages are in, its rows are those of a batch load."""
 
     def __init__(self, spark: SparkSession, root: str, categories: DataFrame, marketplaces: DataFrame,
-                 buckets: int = 64):
+                 buckets: int | None = None):
         self.spark = spark
         self.categories = categories
         self.marketplaces = marketplaces
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.pages = KeyedState(spark, f"{root}/pages", PAGES_SCHEMA)
         self.rows = KeyedState(spark, f"{root}/rows", ROWS_SCHEMA)
         self.log = BatchLog(spark, root)
@@ -36,6 +36,13 @@ class ListingPageStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         v = batch_id + 1
         part = bucket_of("category", "scraped_at", buckets=self.buckets)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -59,8 +66,8 @@ class ListingPageStream:
                   .withColumn("part", part))
         rows = (self.rows.read(parts, v - 1).join(runs, ["category", "scraped_at"], "left_anti")
                 .unionByName(ranked))
-        self.pages.write(pages, v, F.col("part"))
-        self.rows.write(rows, v, F.col("part"))
+        self.pages.write(pages, v, F.col("part"), parts)
+        self.rows.write(rows, v, F.col("part"), parts)
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:
@@ -80,15 +87,22 @@ class ListingQualityStream:
     compact table, so distinct counts stay exact across micro-batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.counts = KeyedState(spark, f"{root}/counts", COUNTS_SCHEMA)
         self.log = BatchLog(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         v = batch_id + 1
         keys = ["category", "scraped_at", "loaded_at", "asin", "rank_position"]
         part = bucket_of("category", "scraped_at", "loaded_at", buckets=self.buckets)
@@ -103,7 +117,7 @@ class ListingQualityStream:
                       .groupBy(*keys, "part").agg(F.sum("n").alias("n"), F.sum("missing").alias("missing"),
                                                   F.sum("na").alias("na"))
                       .select(*keys, "n", "missing", "na", "part"))
-            self.counts.write(merged, v, F.col("part"))
+            self.counts.write(merged, v, F.col("part"), parts)
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:

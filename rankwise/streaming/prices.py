@@ -36,6 +36,13 @@ class PriceStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         incoming = (saved_prices(batch).withColumn("price_date", F.to_date("loaded_at"))
                     .select("asin", "price_date", "price", F.lit("product_page").alias("source"),
@@ -58,7 +65,7 @@ class PriceStream:
                               .alias("inserted_at"),
                               (F.col("_has_state") & F.col("k.had_stored")).alias("had_stored"),
                               F.col("b.w_l").alias("w_l"), F.col("b.w_s").alias("w_s"), "part"))
-            self.state.write(merged, version, F.col("part"))
+            self.state.write(merged, version, F.col("part"), parts)
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators.warehouse import first_review_copies
 from rankwise.schemas import REVIEW_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
 
 STATE_SCHEMA = ("asin STRING, review_id STRING, rating INT, review_date DATE, country STRING, title STRING, "
                 "review_text STRING, verified_purchase BOOLEAN, helpful_count STRING, scraped_at TIMESTAMP_NTZ, "
@@ -25,9 +25,9 @@ class ReviewStream:
     keys present in a micro-batch are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.state = KeyedState(spark, f"{root}/reviews", STATE_SCHEMA)
         self.report = KeyedState(spark, f"{root}/report", REPORT_SCHEMA, append_only=True)
         self.log = BatchLog(spark, root)
@@ -35,6 +35,13 @@ class ReviewStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
             return
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         part = bucket_of("asin", "review_id", buckets=self.buckets)
         firsts = first_review_copies(batch).withColumn("part", part)
@@ -47,9 +54,9 @@ class ReviewStream:
             merged = (current.unionByName(firsts.select(*current.columns))
                       .groupBy("asin", "review_id").agg(first_arrival(cols).alias("r"))
                       .select("asin", "review_id", "r.*"))
-            self.state.write(merged, version, F.col("part"))
+            self.state.write(merged, version, F.col("part"), parts)
         counts = self.spark.createDataFrame([(batch_id, new, total - new, str(batch_id))], REPORT_SCHEMA)
-        self.report.write(counts, version, F.col("part"))
+        self.report.write(counts, version, F.col("part"), {str(batch_id)})
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:

@@ -43,6 +43,12 @@ def touch(spark: SparkSession, p: str) -> None:
     out.close()
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """State buckets follow the session's shuffle partitioning, so the layout
+    grows with the cluster it runs on."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def bucket_of(*cols: str, buckets: int = 64) -> Column:
     """A stable hash bucket of a key, as the part name of keyed state."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("string")
@@ -62,12 +68,40 @@ class KeyedState:
         self.append_only = append_only
 
     def _versions(self, upto: int | None) -> list[int]:
+        """Committed versions up to ``upto``, starting at the newest full
+        snapshot (written by :meth:`compact`), so reads list a bounded number
+        of directories however long the stream runs."""
         out = []
         for name in list_dirs(self.spark, self.root, "v="):
             v = int(name[2:])
             if (upto is None or v <= upto) and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                 out.append(v)
-        return sorted(out)
+        out.sort()
+        for i in range(len(out) - 1, 0, -1):
+            if exists(self.spark, f"{self.root}/v={out[i]:012d}/_FULL"):
+                return out[i:]
+        return out
+
+    compact_every = 32
+
+    def write(self, df: DataFrame, version: int, part: Column, parts: set[str] | None = None) -> None:
+        """Write the complete new rows of the parts present in ``df``.
+
+        Every ``compact_every`` versions the write is a full snapshot instead:
+        the untouched parts are carried into the same version, which is then
+        marked ``_FULL`` and becomes the start of every later read.
+        """
+        path = f"{self.root}/v={version:012d}"
+        full = parts is not None and version > 0 and version % self.compact_every == 0
+        rows = df
+        if full:
+            older = self.read(upto=version - 1)
+            if not self.append_only:
+                older = older.where(~part.isin(list(parts))) if parts else older
+            rows = older.unionByName(df.select(*older.columns))
+        rows.withColumn("_p", part).write.mode("overwrite").partitionBy("_p").parquet(path)
+        if full:
+            touch(self.spark, f"{path}/_FULL")
 
     def is_seeded(self) -> bool:
         return bool(self._versions(0))
@@ -91,10 +125,6 @@ class KeyedState:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, df: DataFrame, version: int, part: Column) -> None:
-        """Write the complete new rows of the parts present in ``df``."""
-        (df.withColumn("_p", part).write.mode("overwrite").partitionBy("_p")
-         .parquet(f"{self.root}/v={version:012d}"))
 
 
 class BatchLog:
