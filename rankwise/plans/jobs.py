@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import analysis as E
+from rankwise.operators import approx as A
+from rankwise.operators import models as M
+from rankwise.plans import adhoc as AH
+from rankwise.plans import replay as RP
 from rankwise.plans import batches as B
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
@@ -430,3 +434,37 @@ def listing_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     proc = SL.ListingQualityStream(spark, f"{root}/state")
     LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers"), proc.process, f"{root}/checkpoint")
     return proc.result()
+
+
+# Approximate figures, models, replay and ad hoc SQL --------------------------
+
+def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_products(_wh(spark, data_dir).best_sellers)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return A.approx_price_quantiles(t.product_details, t.products, t.best_sellers)
+
+
+def approx_review_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_review_countries(_wh(spark, data_dir).reviews)
+
+
+def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return M.rank_forecast(t.rank_history, t.best_sellers, horizon=7)
+
+
+def top10_entry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return M.top10_entry_model(t.rank_history, t.product_details, t.best_sellers)
+
+
+def replay_core_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return RP.replay_core_history(t.products, t.best_sellers, t.product_details)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AH.warehouse_sql(spark, data_dir)
