@@ -98,16 +98,23 @@ def attach_same_day_price(snapshots: DataFrame, details: DataFrame) -> DataFrame
                     "price_before", "had_candidate"))
 
 
-def backfill_rank_price(history: DataFrame, snapshots: DataFrame, details: DataFrame) -> DataFrame:
+def backfill_rank_price(history: DataFrame, snapshots: DataFrame, details: DataFrame,
+                        backfill_stored: bool = True) -> DataFrame:
     """The rank history after a batch, with each snapshot's final same-day price.
 
     New snapshots take ``coalesce(before, after)``: ``before`` as in
     :func:`attach_same_day_price`, ``after`` the first non-NULL price among
     same-day detail rows not loaded earlier. Stored snapshots keep a price once
-    set; an unpriced one takes the first non-NULL same-day price. Stored priced
+    set; with ``backfill_stored`` an unpriced one takes the first non-NULL
+    same-day price of ``details``, which must then be rows that arrived after
+    the stored history (a batch's own detail rows). A listing batch applied to
+    a warehouse whose detail rows are all older passes ``False``. Stored priced
     rows skip the join entirely.
     """
     stored = history.select(*RANK_HISTORY_COLUMNS)
+    if not backfill_stored:
+        priced_new = backfill_rank_price(stored.limit(0), snapshots, details)
+        return stored.unionByName(priced_new)
     priced = stored.where(F.col("price_on_date").isNotNull())
     unpriced = (stored.where(F.col("price_on_date").isNull())
                 .select("asin", "category", "rank_position", "scraped_at", "loaded_at",

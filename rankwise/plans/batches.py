@@ -65,7 +65,7 @@ def listing_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str)
     valid, rejects = C.check_constraints(rows, "best_sellers")
     products = W.upsert_products(state.products, valid, as_of)
     snapshots = W.daily_rank_snapshots(state.rank_history, valid)
-    history = W.backfill_rank_price(state.rank_history, snapshots, state.product_details)
+    history = W.backfill_rank_price(state.rank_history, snapshots, state.product_details, backfill_stored=False)
     return ListingBatch(rows=rows, rejected_cards=C.invalid_listing_cards(items), constraint_rejects=rejects,
                         products=products, rank_history=history, run_stats=Q.listing_run_stats(parsed))
 

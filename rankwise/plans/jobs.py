@@ -38,6 +38,8 @@ STALE_AS_OF = "2026-03-01 06:00:00"           # freshness check against the stor
 SAME_DAY_AS_OF = "2026-02-28 23:00:00"        # same-day skip check against the stored dimension
 BACKLOG_AS_OF = "2026-03-31 23:59:59"         # backlog of the newest listing run
 SLICE_START, SLICE_END = "2026-02-08", "2026-02-21"
+# Landing files (one per load day) per micro-batch when a stream is backfilled.
+STREAM_FILES_PER_BATCH = 16
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -393,7 +395,8 @@ def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "review-stream")
     landing = LD.land_by_day(_wh(spark, data_dir).reviews, f"{root}/landing")
     proc = SR.ReviewStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "reviews"), proc.process, f"{root}/checkpoint")
+    LD.run_available(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=STREAM_FILES_PER_BATCH),
+                     proc.process, f"{root}/checkpoint")
     return proc.result()
 
 
@@ -403,7 +406,8 @@ def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LD.land_by_day(t.product_details, f"{root}/landing")
     proc = SP.PriceStream(spark, f"{root}/state")
     proc.seed(t.price_history)
-    LD.run_available(LD.read_landing_stream(spark, landing, "product_details"), proc.process, f"{root}/checkpoint")
+    LD.run_available(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=STREAM_FILES_PER_BATCH),
+                     proc.process, f"{root}/checkpoint")
     return proc.result()
 
 
@@ -413,7 +417,7 @@ def maintain_core_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LD.land_by_day(SC.tag_raw_rows(t.best_sellers, t.product_details), f"{root}/landing")
     proc = SC.CoreStream(spark, f"{root}/state")
     proc.seed(t.rank_history, t.products)
-    stream = LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA)
+    stream = LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=STREAM_FILES_PER_BATCH)
     LD.run_available(stream, proc.process, f"{root}/checkpoint")
     return proc.result()
 
@@ -423,8 +427,8 @@ def stream_listing_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "listing-stream")
     landing = LD.land_by_day(t.listing_pages, f"{root}/landing", ts_col="scraped_at")
     proc = SL.ListingPageStream(spark, f"{root}/state", t.categories, t.marketplaces)
-    LD.run_available(LD.read_landing_stream(spark, landing, "listing_pages", files_per_batch=1), proc.process,
-                     f"{root}/checkpoint")
+    LD.run_available(LD.read_landing_stream(spark, landing, "listing_pages", files_per_batch=STREAM_FILES_PER_BATCH),
+                     proc.process, f"{root}/checkpoint")
     return proc.result()
 
 
@@ -432,7 +436,8 @@ def listing_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "quality-stream")
     landing = LD.land_by_day(_wh(spark, data_dir).best_sellers, f"{root}/landing")
     proc = SL.ListingQualityStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers"), proc.process, f"{root}/checkpoint")
+    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=STREAM_FILES_PER_BATCH),
+                     proc.process, f"{root}/checkpoint")
     return proc.result()
 
 

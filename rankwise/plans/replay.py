@@ -63,64 +63,74 @@ def product_events(products: DataFrame, listings: DataFrame, details: DataFrame)
     return stored.unionByName(lst).unionByName(det)
 
 
+def _missing(v) -> bool:
+    return v is None or (not isinstance(v, str) and pd.isna(v))
+
+
 def _later(a, b):
-    if a is None or pd.isna(a):
+    if _missing(a):
         return b
-    if b is None or pd.isna(b):
+    if _missing(b):
         return a
     return max(a, b)
 
 
-def _replay_product(events: pd.DataFrame) -> pd.DataFrame:
-    stored = events[events["kind"] == "P"]
+def _day(ts):
+    return None if _missing(ts) else pd.Timestamp(ts).date()
+
+
+def replay_product(rows: list[dict]) -> dict | None:
+    """Replay one product's stored row and compacted events in load order."""
     state = None
-    if len(stored):
-        r = stored.iloc[0]
-        state = {"asin": r["asin"], "product_name": r["product_name"], "product_url": r["product_url"],
-                 "category": r["p_category"], "has_details": bool(r["has_details"]),
-                 "has_price_history": bool(r["has_price_history"]),
-                 "last_details_scrape": r["last_details_scrape"], "last_price_scrape": r["last_price_scrape"],
-                 "created_at": r["created_at"], "updated_at": r["updated_at"]}
-    days = sorted(set(events.loc[events["kind"] != "P", "load_day"]))
-    for day in days:
-        todays = events[(events["load_day"] == day)]
-        cands = todays[todays["kind"] == "L"].sort_values(["l_loaded", "l_seq"])
-        det = todays[todays["kind"] == "D"]
-        d = det.iloc[0] if len(det) else None
+    by_day: dict = {}
+    for r in rows:
+        if r["kind"] == "P":
+            state = {"asin": r["asin"], "product_name": r["product_name"], "product_url": r["product_url"],
+                     "category": r["p_category"], "has_details": bool(r["has_details"]),
+                     "has_price_history": bool(r["has_price_history"]),
+                     "last_details_scrape": r["last_details_scrape"], "last_price_scrape": r["last_price_scrape"],
+                     "created_at": r["created_at"], "updated_at": r["updated_at"]}
+        else:
+            by_day.setdefault(_day(r["load_day"]), []).append(r)
+    for day in sorted(by_day):
+        cands = sorted((r for r in by_day[day] if r["kind"] == "L"), key=lambda r: (r["l_loaded"], r["l_seq"]))
+        det = next((r for r in by_day[day] if r["kind"] == "D"), None)
         since = None
         if state is None:
-            if not len(cands):
+            if not cands:
                 continue
-            c = cands.iloc[0]
+            c = cands[0]
             state = {"asin": c["asin"], "product_name": c["name"], "product_url": c["url"] or "",
                      "category": c["category"], "has_details": False, "has_price_history": False,
                      "last_details_scrape": None, "last_price_scrape": None,
                      "created_at": c["l_loaded"], "updated_at": c["l_loaded"]}
             since = c["l_loaded"]
         else:
-            updated_day = pd.Timestamp(state["updated_at"]).date() if state["updated_at"] is not None else None
-            for _, c in cands.iterrows():
-                if d is not None and d["d_first"] < c["l_loaded"]:
+            updated_day = _day(state["updated_at"])
+            for c in cands:
+                if det is not None and det["d_first"] < c["l_loaded"]:
                     break
-                if updated_day is None or (c["scraped_day"] > updated_day and day > updated_day):
+                if updated_day is None or (_day(c["scraped_day"]) > updated_day and day > updated_day):
                     state.update(product_name=c["name"], product_url=c["url"] or "", category=c["category"],
                                  updated_at=c["l_loaded"])
                     break
-        if d is not None and (since is None or d["d_max"] >= since):
+        if det is not None and (since is None or det["d_max"] >= since):
             state["has_details"] = True
-            state["last_details_scrape"] = _later(state["last_details_scrape"], d["d_max"])
-            state["updated_at"] = _later(state["updated_at"], d["d_max"])
-            p = d["p_max"]
-            if p is not None and not pd.isna(p) and (since is None or p >= since):
+            state["last_details_scrape"] = _later(state["last_details_scrape"], det["d_max"])
+            state["updated_at"] = _later(state["updated_at"], det["d_max"])
+            p = det["p_max"]
+            if not _missing(p) and (since is None or p >= since):
                 state["has_price_history"] = True
                 state["last_price_scrape"] = _later(state["last_price_scrape"], p)
-    if state is None:
-        return pd.DataFrame(columns=PRODUCT_COLUMNS)
-    return pd.DataFrame([state])[PRODUCT_COLUMNS]
+    return state
 
 
-def _replay_groups(key, events: pd.DataFrame) -> pd.DataFrame:
-    return _replay_product(events)
+def _replay_group(events: pd.DataFrame) -> pd.DataFrame:
+    rows = events.to_dict("records")
+    state = replay_product(rows)
+    if state is None:
+        return pd.DataFrame(columns=PRODUCT_COLUMNS)
+    return pd.DataFrame([state], columns=PRODUCT_COLUMNS)
 
 
 def replay_core_history(products: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -129,4 +139,4 @@ def replay_core_history(products: DataFrame, listings: DataFrame, details: DataF
 
     ship_package(products.sparkSession)
     events = product_events(products, listings, details)
-    return events.groupBy("asin").applyInPandas(_replay_groups, DDL["products"])
+    return events.groupBy("asin").applyInPandas(_replay_group, DDL["products"])
