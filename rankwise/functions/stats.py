@@ -65,20 +65,21 @@ def histogram(df: DataFrame, value: str, edge_keys: Sequence[str],
     holding values are returned.
     """
     vals = df.where(F.col(value).isNotNull()).withColumn("_hv", F.col(value).cast("double"))
-    shared = not edge_keys
-    if shared:
-        vals = vals.withColumn("_all", F.lit(0))
-        edge_keys = ["_all"]
-    edges = (vals.groupBy(*edge_keys)
-             .agg(F.min("_hv").alias("_lo"), F.max("_hv").alias("_hi"),
-                  F.count(F.lit(1)).alias("_n"))
-             .withColumn("_bins", F.when(F.col("_lo") == F.col("_hi"), F.lit(1))
-                         .otherwise(sturges_bins(F.col("_n")))))
+    summary = [F.min("_hv").alias("_lo"), F.max("_hv").alias("_hi"), F.count(F.lit(1)).alias("_n")]
     grouped = vals
     for g in group_keys:
         grouped = grouped.where(F.col(g).isNotNull())
     counted = grouped.groupBy(*edge_keys, *group_keys, "_hv").agg(F.count(F.lit(1)).alias("_c"))
-    joined = counted.join(edges, list(edge_keys))
+    if edge_keys:
+        edges = vals.groupBy(*edge_keys).agg(*summary)
+        joined = counted.join(edges, list(edge_keys))
+    else:
+        # One set of edges for all rows: a scalar subquery, evaluated once.
+        one = vals.agg(F.struct(*summary).alias("e")).scalar()
+        joined = counted.select("*", one.getField("_lo").alias("_lo"), one.getField("_hi").alias("_hi"),
+                                one.getField("_n").alias("_n"))
+    joined = joined.withColumn("_bins", F.when(F.col("_lo") == F.col("_hi"), F.lit(1))
+                               .otherwise(sturges_bins(F.col("_n"))))
     width = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
     raw = F.floor((F.col("_hv") - F.col("_lo")) / width)
     idx = F.when(F.col("_lo") == F.col("_hi"), F.lit(0)).otherwise(
@@ -97,8 +98,7 @@ def histogram(df: DataFrame, value: str, edge_keys: Sequence[str],
     out = (binned.groupBy(*edge_keys, *group_keys, "_idx")
            .agg(F.first(low).alias("bin_low"), F.first(high).alias("bin_high"),
                 F.sum("_c").alias("count")))
-    keep = [k for k in edge_keys if not shared]
-    return out.select(*keep, *group_keys, (F.col("_idx") + 1).alias("bin"),
+    return out.select(*edge_keys, *group_keys, (F.col("_idx") + 1).alias("bin"),
                       "bin_low", "bin_high", F.col("count").cast("long").alias("count"))
 
 
@@ -107,4 +107,7 @@ def pearson(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xd, yd = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     n = F.count(xd)
-    return F.when((n >= 2) & (F.var_pop(xd) > 0) & (F.var_pop(yd) > 0), F.corr(xd, yd))
+    vx, vy = F.var_pop(xd), F.var_pop(yd)
+    # corr() divides by zero for constant groups under ANSI; divide explicitly instead.
+    r = F.try_divide(F.covar_pop(xd, yd), F.sqrt(vx * vy))
+    return F.when((n >= 2) & (vx > 0) & (vy > 0), r)

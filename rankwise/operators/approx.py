@@ -67,7 +67,5 @@ def approx_review_countries(reviews: DataFrame, min_share: float = 0.01) -> Data
     """
     counts = reviews.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count(F.lit(1)).alias("reviews"))
-    total = counts.agg(F.sum("reviews").alias("_total")).withColumn("_k", F.lit(0))
-    return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .where(F.col("reviews") >= F.lit(min_share) * F.col("_total"))
-            .select("country", "reviews"))
+    total = counts.agg(F.sum("reviews")).scalar()
+    return counts.where(F.col("reviews") >= F.lit(min_share) * total).select("country", "reviews")
