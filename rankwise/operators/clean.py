@@ -161,3 +161,17 @@ def check_constraints(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame
     rejects = tagged.select(F.lit(table).alias("table_name"), "loaded_at", "seq",
                             F.explode("_reasons").alias("reason"))
     return valid, rejects
+
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'best_sellers' AS table_name, loaded_at, seq, 'required' AS reason FROM best_sellers WHERE product_name IS NULL
+UNION ALL SELECT 'best_sellers', loaded_at, seq, 'empty' FROM best_sellers WHERE asin = '' OR product_name = ''
+UNION ALL SELECT 'best_sellers', loaded_at, seq, 'length' FROM best_sellers WHERE length(asin) > 20
+UNION ALL SELECT 'product_details', loaded_at, seq, 'length' FROM product_details WHERE length(asin) > 20
+UNION ALL SELECT 'reviews', loaded_at, seq, 'range' FROM reviews WHERE rating NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'reviews', loaded_at, seq, 'length' FROM reviews
+  WHERE length(asin) > 20 OR length(review_id) > 50 OR length(country) > 100
+UNION ALL SELECT 'reviews', loaded_at, seq, 'unique' FROM (
+  SELECT loaded_at, seq, row_number() OVER (PARTITION BY asin, review_id ORDER BY loaded_at, seq) AS rn FROM reviews)
+  WHERE rn > 1
+"""
