@@ -81,19 +81,22 @@ class CoreStream:
         part = self._part()
         listings = batch.where(F.col("tag") == "listing").drop("tag", "price")
         details = batch.where(F.col("tag") == "detail").select("asin", "price", "scraped_at", "loaded_at", "seq")
-        new_firsts = W.first_listing_per_day(listings).withColumn("part", part)
+        new_firsts = W.first_listing_per_day(listings).withColumn("part", part).persist()
         touched = (new_firsts.select("asin").unionByName(details.select("asin")).distinct()
-                   .withColumn("part", part))
+                   .withColumn("part", part).persist())
         parts = parts_of(touched, F.col("part"))
         if not parts:
             self.log.mark(batch_id)
             return
+        cached = [new_firsts, touched]
         cols = ["category", "rank_position", "product_name", "product_url", "scraped_at", "loaded_at", "seq", "part"]
         first_cols = ["asin", "day"] + cols
         firsts = (self.firsts.read(parts, v - 1).select(*first_cols).unionByName(new_firsts.select(*first_cols))
-                  .groupBy("asin", "day").agg(first_arrival(cols).alias("r")).select("asin", "day", "r.*"))
+                  .groupBy("asin", "day").agg(first_arrival(cols).alias("r")).select("asin", "day", "r.*")
+                  .persist())
         new_details = details.withColumn("part", part)
-        all_details = self.details.read(parts, v - 1).unionByName(new_details)
+        all_details = self.details.read(parts, v - 1).unionByName(new_details).persist()
+        cached += [firsts, all_details]
         keys = touched.select("asin")
         base = self.base.read(parts).join(keys, "asin", "left_semi").drop("part")
         snaps = W.snapshots_from_firsts(base, firsts.join(keys, "asin", "left_semi"))
@@ -105,6 +108,8 @@ class CoreStream:
         self.details.write(new_details, v, F.col("part"), parts)
         self.history.write(history, v, F.col("part"), parts)
         self.products.write(products, v, F.col("part"), parts)
+        for df in cached:
+            df.unpersist()
         self.log.mark(batch_id)
 
     def _products(self, parts, v, listings, details) -> DataFrame:

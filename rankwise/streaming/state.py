@@ -99,7 +99,8 @@ class KeyedState:
             if not self.append_only:
                 older = older.where(~part.isin(list(parts))) if parts else older
             rows = older.unionByName(df.select(*older.columns))
-        rows.withColumn("_p", part).write.mode("overwrite").partitionBy("_p").parquet(path)
+        (rows.withColumn("_p", part).repartition("_p")
+         .write.mode("overwrite").partitionBy("_p").parquet(path))
         if full:
             touch(self.spark, f"{path}/_FULL")
 
