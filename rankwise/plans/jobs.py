@@ -272,6 +272,14 @@ def review_price_rank_correlation(spark: SparkSession, data_dir: str) -> DataFra
     return R.review_price_rank_correlation(t.product_details, t.rank_history)
 
 
+def category_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_churn(_wh(spark, data_dir).best_sellers)
+
+
+def top10_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top10_streaks(_wh(spark, data_dir).rank_history)
+
+
 def duplicate_listing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.duplicate_listing_loads(_wh(spark, data_dir).best_sellers)
 
