@@ -8,7 +8,8 @@ scrape day and its load day, and both refreshes and detail loads move
 that day's first detail load can refresh, so each product's events are first
 reduced, with partial aggregates, to one row per (load day, scrape day) for
 listings and one row per load day for details. The sequential replay then
-runs per product with ``applyInPandas`` over those few rows, bounded by the
+runs per product over those few rows, in one ``mapInPandas`` pass over
+partitions hash-partitioned and sorted by ``asin``, bounded by the
 time span rather than by how often the product is listed. Across tables a
 detail row is earlier than a listing row only when its ``loaded_at`` is
 strictly smaller.
@@ -32,35 +33,64 @@ EVENT_SCHEMA = (
     "updated_at TIMESTAMP_NTZ")
 
 
-def product_events(products: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Each product's stored row and compacted load events, in one shape."""
-    none = {c.split()[0]: c.split()[1] for c in EVENT_SCHEMA.split(", ")}
+def _shape(df: DataFrame, present: dict[str, F.Column]) -> DataFrame:
+    types = {c.split()[0]: c.split()[1] for c in EVENT_SCHEMA.split(", ")}
+    return df.select(*[present.get(c, F.lit(None).cast(t)).alias(c) for c, t in types.items()])
 
-    def shape(df: DataFrame, present: dict[str, F.Column]) -> DataFrame:
-        return df.select(*[present.get(c, F.lit(None).cast(t)).alias(c) for c, t in none.items()])
 
+def listing_events(listings: DataFrame) -> DataFrame:
+    """One event per (asin, load day, scrape day): its first valid listing row."""
     lst = (valid_listing_rows(listings)
            .withColumn("load_day", F.to_date("loaded_at")).withColumn("scraped_day", F.to_date("scraped_at"))
            .groupBy("asin", "load_day", "scraped_day")
            .agg(first_arrival(["loaded_at", "seq", "product_name", "product_url", "category"]).alias("r")))
-    lst = shape(lst, {"asin": F.col("asin"), "kind": F.lit("L"), "load_day": F.col("load_day"),
-                      "l_loaded": F.col("r.loaded_at"), "l_seq": F.col("r.seq"),
-                      "scraped_day": F.col("scraped_day"), "name": F.col("r.product_name"),
-                      "url": F.col("r.product_url"), "category": F.col("r.category")})
+    return _shape(lst, {"asin": F.col("asin"), "kind": F.lit("L"), "load_day": F.col("load_day"),
+                        "l_loaded": F.col("r.loaded_at"), "l_seq": F.col("r.seq"),
+                        "scraped_day": F.col("scraped_day"), "name": F.col("r.product_name"),
+                        "url": F.col("r.product_url"), "category": F.col("r.category")})
+
+
+def detail_events(details: DataFrame) -> DataFrame:
+    """One event per (asin, load day) of detail rows: first and last load
+    time, and the last load time of a saved (non-NULL, non-zero) price."""
     priced = F.col("price").isNotNull() & (F.col("price") != 0)
     det = (details.withColumn("load_day", F.to_date("loaded_at")).groupBy("asin", "load_day")
            .agg(F.min("loaded_at").alias("d_first"), F.max("loaded_at").alias("d_max"),
                 F.max(F.when(priced, F.col("loaded_at"))).alias("p_max")))
-    det = shape(det, {"asin": F.col("asin"), "kind": F.lit("D"), "load_day": F.col("load_day"),
-                      "d_first": F.col("d_first"), "d_max": F.col("d_max"), "p_max": F.col("p_max")})
-    stored = shape(products, {"asin": F.col("asin"), "kind": F.lit("P"),
-                              "product_name": F.col("product_name"), "product_url": F.col("product_url"),
-                              "p_category": F.col("category"), "has_details": F.col("has_details"),
-                              "has_price_history": F.col("has_price_history"),
-                              "last_details_scrape": F.col("last_details_scrape"),
-                              "last_price_scrape": F.col("last_price_scrape"),
-                              "created_at": F.col("created_at"), "updated_at": F.col("updated_at")})
-    return stored.unionByName(lst).unionByName(det)
+    return _shape(det, {"asin": F.col("asin"), "kind": F.lit("D"), "load_day": F.col("load_day"),
+                        "d_first": F.col("d_first"), "d_max": F.col("d_max"), "p_max": F.col("p_max")})
+
+
+def stored_events(products: DataFrame) -> DataFrame:
+    """The stored dimension rows, as the starting state of each replay."""
+    return _shape(products, {"asin": F.col("asin"), "kind": F.lit("P"),
+                             "product_name": F.col("product_name"), "product_url": F.col("product_url"),
+                             "p_category": F.col("category"), "has_details": F.col("has_details"),
+                             "has_price_history": F.col("has_price_history"),
+                             "last_details_scrape": F.col("last_details_scrape"),
+                             "last_price_scrape": F.col("last_price_scrape"),
+                             "created_at": F.col("created_at"), "updated_at": F.col("updated_at")})
+
+
+def compact_events(events: DataFrame) -> DataFrame:
+    """Merge event rows of the same key (as when state meets a new batch)."""
+    lst = (events.where(F.col("kind") == "L").groupBy("asin", "load_day", "scraped_day")
+           .agg(F.min_by(F.struct("l_loaded", "l_seq", "name", "url", "category"),
+                         F.struct("l_loaded", "l_seq")).alias("r")))
+    lst = _shape(lst, {"asin": F.col("asin"), "kind": F.lit("L"), "load_day": F.col("load_day"),
+                       "l_loaded": F.col("r.l_loaded"), "l_seq": F.col("r.l_seq"),
+                       "scraped_day": F.col("scraped_day"), "name": F.col("r.name"), "url": F.col("r.url"),
+                       "category": F.col("r.category")})
+    det = (events.where(F.col("kind") == "D").groupBy("asin", "load_day")
+           .agg(F.min("d_first").alias("d_first"), F.max("d_max").alias("d_max"), F.max("p_max").alias("p_max")))
+    det = _shape(det, {"asin": F.col("asin"), "kind": F.lit("D"), "load_day": F.col("load_day"),
+                       "d_first": F.col("d_first"), "d_max": F.col("d_max"), "p_max": F.col("p_max")})
+    return lst.unionByName(det)
+
+
+def product_events(products: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Each product's stored row and compacted load events, in one shape."""
+    return stored_events(products).unionByName(listing_events(listings)).unionByName(detail_events(details))
 
 
 def _missing(v) -> bool:
@@ -125,12 +155,26 @@ def replay_product(rows: list[dict]) -> dict | None:
     return state
 
 
-def _replay_group(events: pd.DataFrame) -> pd.DataFrame:
-    rows = events.to_dict("records")
-    state = replay_product(rows)
-    if state is None:
-        return pd.DataFrame(columns=PRODUCT_COLUMNS)
-    return pd.DataFrame([state], columns=PRODUCT_COLUMNS)
+def _replay_partitions(batches):
+    """Replay the products of one partition, whose rows arrive sorted by asin
+    (a product's rows may straddle two Arrow batches)."""
+    pending: list[dict] = []
+    out: list[dict] = []
+    for pdf in batches:
+        for row in pdf.to_dict("records"):
+            if pending and row["asin"] != pending[0]["asin"]:
+                state = replay_product(pending)
+                if state is not None:
+                    out.append(state)
+                pending = []
+            pending.append(row)
+        if out:
+            yield pd.DataFrame(out, columns=PRODUCT_COLUMNS)
+            out = []
+    if pending:
+        state = replay_product(pending)
+        if state is not None:
+            yield pd.DataFrame([state], columns=PRODUCT_COLUMNS)
 
 
 def replay_core_history(products: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -138,5 +182,13 @@ def replay_core_history(products: DataFrame, listings: DataFrame, details: DataF
     from rankwise.session import ship_package
 
     ship_package(products.sparkSession)
-    events = product_events(products, listings, details)
-    return events.groupBy("asin").applyInPandas(_replay_group, DDL["products"])
+    return replay_events(product_events(products, listings, details))
+
+
+def replay_events(events: DataFrame) -> DataFrame:
+    """The dimension rows of the products present in ``events``."""
+    from rankwise.session import ship_package
+
+    ship_package(events.sparkSession)
+    ordered = events.repartition("asin").sortWithinPartitions("asin")
+    return ordered.mapInPandas(_replay_partitions, DDL["products"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators import warehouse as W
+from rankwise.plans import replay as RP
 from rankwise.schemas import PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
 from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
 
@@ -30,6 +31,7 @@ DETAILS_SCHEMA = ("asin STRING, price DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, l
                   "seq BIGINT, part STRING")
 HISTORY_SCHEMA = ("asin STRING, category STRING, rank_position INT, has_price_this_date BOOLEAN, "
                   "price_on_date DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, part STRING")
+EVENTS_SCHEMA = RP.EVENT_SCHEMA + ", part STRING"
 PRODUCTS_SCHEMA = ("asin STRING, product_name STRING, product_url STRING, category STRING, has_details BOOLEAN, "
                    "has_price_history BOOLEAN, last_details_scrape TIMESTAMP_NTZ, last_price_scrape TIMESTAMP_NTZ, "
                    "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, part STRING")
@@ -56,6 +58,8 @@ class CoreStream:
         self.firsts = KeyedState(spark, f"{root}/first_listings", FIRSTS_SCHEMA)
         self.details = KeyedState(spark, f"{root}/details", DETAILS_SCHEMA, append_only=True)
         self.products = KeyedState(spark, f"{root}/products", PRODUCTS_SCHEMA)
+        self.base_products = KeyedState(spark, f"{root}/base_products", PRODUCTS_SCHEMA)
+        self.events = KeyedState(spark, f"{root}/product_events", EVENTS_SCHEMA)
         self.log = BatchLog(spark, root)
 
     def _part(self):
@@ -64,8 +68,9 @@ class CoreStream:
     def seed(self, history: DataFrame, products: DataFrame) -> None:
         if not self.base.is_seeded():
             self.base.write(history.select(*RANK_HISTORY_COLUMNS).withColumn("part", self._part()), 0, F.col("part"))
-        if not self.products.is_seeded():
-            self.products.write(products.select(*PRODUCT_COLUMNS).withColumn("part", self._part()), 0, F.col("part"))
+        if not self.base_products.is_seeded():
+            self.base_products.write(products.select(*PRODUCT_COLUMNS).withColumn("part", self._part()), 0,
+                                     F.col("part"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.done(batch_id):
@@ -103,23 +108,29 @@ class CoreStream:
         rebuilt = W.backfill_rank_price(base, snaps, all_details.join(keys, "asin", "left_semi"))
         history = (self.history.read(parts, v - 1).join(keys, "asin", "left_anti")
                    .unionByName(rebuilt.withColumn("part", part)))
-        products = self._products(parts, v, listings, details)
+        events, products = self._products(parts, v, listings, details, keys)
+        cached.append(events)
         self.firsts.write(firsts, v, F.col("part"), parts)
         self.details.write(new_details, v, F.col("part"), parts)
         self.history.write(history, v, F.col("part"), parts)
+        self.events.write(events, v, F.col("part"), parts)
         self.products.write(products, v, F.col("part"), parts)
         for df in cached:
             df.unpersist()
         self.log.mark(batch_id)
 
-    def _products(self, parts, v, listings, details) -> DataFrame:
-        """Apply the micro-batch to the dimension: upsert at the batch's load
-        time, then the detail flags."""
-        current = self.products.read(parts, v - 1).drop("part")
-        as_of = listings.agg(F.max("loaded_at")).first()[0]
-        updated = W.upsert_products(current, listings, as_of) if as_of is not None else current
-        updated = W.mark_price_loaded(W.mark_details_loaded(updated, details), details)
-        return updated.withColumn("part", self._part())
+    def _products(self, parts, v, listings, details, keys) -> tuple[DataFrame, DataFrame]:
+        """The dimension rows of the touched products, replayed from their
+        stored row and all their compacted load events (so the result is the
+        replay of the whole history, whatever the micro-batch boundaries)."""
+        new_events = RP.listing_events(listings).unionByName(RP.detail_events(details))
+        events = (RP.compact_events(self.events.read(parts, v - 1).drop("part").unionByName(new_events))
+                  .withColumn("part", self._part()).persist())
+        stored = RP.stored_events(self.base_products.read(parts).drop("part").join(keys, "asin", "left_semi"))
+        touched = events.join(keys, "asin", "left_semi").drop("part")
+        replayed = RP.replay_events(stored.unionByName(touched)).withColumn("part", self._part())
+        current = self.products.read(parts, v - 1).join(keys, "asin", "left_anti")
+        return events, current.unionByName(replayed)
 
     def result(self) -> DataFrame:
         derived = self.history.read().drop("part")
@@ -127,4 +138,8 @@ class CoreStream:
         return base.unionByName(derived).select(*RANK_HISTORY_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        return self.products.read().select(*PRODUCT_COLUMNS)
+        """The product dimension: replayed rows of touched products, stored
+        rows of the others."""
+        replayed = self.products.read().drop("part")
+        base = self.base_products.read().drop("part").join(replayed.select("asin"), "asin", "left_anti")
+        return base.unionByName(replayed).select(*PRODUCT_COLUMNS)

@@ -13,6 +13,7 @@ from compare import assert_same_rows, rows_of_spark
 from conftest import sf_dir
 from rankwise.operators import warehouse as W
 from rankwise.plans import jobs
+from rankwise.plans.replay import replay_core_history
 from rankwise.sources.tables import Warehouse
 from rankwise.streaming import core as SC
 from rankwise.streaming import landing as LD
@@ -100,6 +101,7 @@ def test_core_stream_equals_batch(spark):
                      proc.process, f"{root}/ckpt")
     snaps = W.daily_rank_snapshots(t.rank_history, t.best_sellers)
     _same(proc.result(), W.backfill_rank_price(t.rank_history, snaps, t.product_details), "core")
+    _same(proc.dimension(), replay_core_history(t.products, t.best_sellers, t.product_details), "dimension")
 
 
 def test_listing_stream_equals_batch_load(spark):
