@@ -206,14 +206,19 @@ def first_review_copies(incoming: DataFrame) -> DataFrame:
             .select("asin", "review_id", "r.*"))
 
 
+def unseen_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """First copies of the incoming (asin, review_id) pairs not in ``stored``."""
+    firsts = first_review_copies(incoming)
+    return firsts.join(stored.select("asin", "review_id"), ["asin", "review_id"], "left_anti").select(
+        *REVIEW_COLUMNS)
+
+
 def insert_new_reviews(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Add unseen (asin, review_id) pairs; the first copy wins and later
     copies, even edited ones, are skipped. Re-applying a batch changes nothing."""
-    firsts = first_review_copies(incoming)
     if stored is None:
-        return firsts.select(*REVIEW_COLUMNS)
-    new = firsts.join(stored.select("asin", "review_id"), ["asin", "review_id"], "left_anti")
-    return stored.select(*REVIEW_COLUMNS).unionByName(new.select(*REVIEW_COLUMNS))
+        return first_review_copies(incoming).select(*REVIEW_COLUMNS)
+    return stored.select(*REVIEW_COLUMNS).unionByName(unseen_reviews(stored, incoming))
 
 
 def review_load_counts(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 """Composed loads: stored pages through extraction, validation and the
 warehouse merges, for all categories and runs at once.
 
-A load computes every new table state as a DataFrame, then writes each into a
-directory named by the batch (see :mod:`rankwise.sources.sinks`), so a rerun
-replaces its own output. Parsed pages feed several outputs; they are
+A load computes, for each table it changes, only the rows it adds or
+replaces: the touched products, the stored history rows of the touched
+(product, day) pairs, the upserted (product, day) prices and the unseen
+reviews. Stored tables are read only for the products of the batch (semi
+joins on a batch-sized key set), so a load costs what the batch holds, not
+what the warehouse holds. Each output goes into a directory named by the
+batch (see :mod:`rankwise.sources.sinks`), so a rerun replaces its own
+output, and :func:`rankwise.sources.sinks.read_merged` gives the tables after
+the batch. Parsed pages feed several outputs; they are
 checkpointed once to the session's checkpoint folder, which also cuts the
 lineage that a lost executor would otherwise recompute through Python.
 """
@@ -42,8 +48,8 @@ class ListingBatch:
     rows: DataFrame            # valid ranked cards landed as raw listing rows
     rejected_cards: DataFrame  # cards without code or name, with the reason
     constraint_rejects: DataFrame
-    products: DataFrame
-    rank_history: DataFrame
+    products: DataFrame        # dimension rows of the listed products, after the batch
+    rank_history: DataFrame    # the new daily snapshots
     run_stats: DataFrame
 
 
@@ -60,14 +66,19 @@ def listing_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str)
     rows = ranked.select("category", "scraped_at", "rank_position", "asin",
                          F.col("name").alias("product_name"), F.col("url").alias("product_url"),
                          _ts(as_of).alias("loaded_at"))
-    rows = number_rows(rows, [F.col("scraped_at"), F.col("category"), F.col("rank_position")], "seq")
-    rows = rows.select(*LISTING_COLUMNS)
+    # Numbered rows feed every output; numbering samples and offsets the rows, so
+    # the result is checkpointed once rather than recomputed by each plan.
+    rows = reliable(number_rows(rows, [F.col("scraped_at"), F.col("category"), F.col("rank_position")], "seq")
+                    .select(*LISTING_COLUMNS))
     valid, rejects = C.check_constraints(rows, "best_sellers")
-    products = W.upsert_products(state.products, valid, as_of)
-    snapshots = W.daily_rank_snapshots(state.rank_history, valid)
-    history = W.backfill_rank_price(state.rank_history, snapshots, state.product_details, backfill_stored=False)
+    touched = valid.select("asin").distinct()
+    products = W.upsert_products(state.products.join(touched, "asin", "left_semi"), valid, as_of)
+    snapshots = W.daily_rank_snapshots(state.rank_history.join(touched, "asin", "left_semi"), valid)
+    # Stored snapshots are left alone by a listing load; its changes are the new snapshots.
+    new_history = W.backfill_rank_price(state.rank_history.limit(0), snapshots,
+                                        state.product_details.join(touched, "asin", "left_semi"))
     return ListingBatch(rows=rows, rejected_cards=C.invalid_listing_cards(items), constraint_rejects=rejects,
-                        products=products, rank_history=history, run_stats=Q.listing_run_stats(parsed))
+                        products=products, rank_history=new_history, run_stats=Q.listing_run_stats(parsed))
 
 
 def write_listing_batch(batch: ListingBatch, root: str, as_of: dt.datetime | str) -> dict[str, str]:
@@ -88,12 +99,12 @@ def write_listing_batch(batch: ListingBatch, root: str, as_of: dt.datetime | str
 @dataclass
 class DetailBatch:
     attempts: DataFrame
-    details: DataFrame
-    price_history: DataFrame
-    reviews: DataFrame
+    details: DataFrame         # typed detail rows of saved visits
+    price_history: DataFrame   # the upserted (product, day) prices
+    reviews: DataFrame         # the unseen reviews
     review_counts: DataFrame
-    products: DataFrame
-    rank_history: DataFrame
+    products: DataFrame        # dimension rows of the loaded products, after the batch
+    rank_history: DataFrame    # stored snapshots the batch could price, after backfill
 
 
 def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
@@ -109,14 +120,18 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
     typed = reliable(C.normalize_details(X.extract_product_fields(parsed)))
     flagged = parsed.join(typed.select("run_id", "seq", "rejected"), ["run_id", "seq"], "left")
     attempts = C.classify_attempts(flagged, state.products, force=force, reject_overflow=True)
-    visit_no = number_rows(attempts.select("run_id", "seq", "asin", "scraped_at", "status"),
-                           [F.col("scraped_at"), F.col("run_id"), F.col("seq")], "visit_no")
+    # Numbered visits feed every output; numbering samples and offsets the rows, so
+    # the result is checkpointed once rather than recomputed by each plan.
+    visit_no = reliable(number_rows(attempts.select("run_id", "seq", "asin", "scraped_at", "status"),
+                                    [F.col("scraped_at"), F.col("run_id"), F.col("seq")], "visit_no"))
     stars = parsed.select("run_id", "seq", X.star_map(parsed).alias("rating_distribution"))
     ok = visit_no.where(F.col("status") == "success")
     details = (ok.join(typed.drop("asin"), ["run_id", "seq"]).join(stars, ["run_id", "seq"])
                .select("asin", "brand", "price", "avg_rating", "total_reviews", "rating_distribution",
                        "scraped_at", _ts(as_of).alias("loaded_at"), F.col("visit_no").alias("seq")))
-    stored_keys = W.first_review_copies(state.reviews).select("asin", "review_id")
+    visited = parsed.select("asin").distinct()
+    stored_reviews = W.insert_new_reviews(None, state.reviews.join(visited, "asin", "left_semi"))
+    stored_keys = stored_reviews.select("asin", "review_id")
     page_reviews = reliable(C.normalize_reviews(X.extract_reviews(parsed))
                             .join(ok.select("run_id", "seq", "visit_no", "scraped_at"), ["run_id", "seq"]))
     incoming = page_reviews.select(
@@ -127,7 +142,6 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
                   .groupBy("asin", "review_id").agg(F.min("visit_no").alias("visit_no")))
     added = first_seen.groupBy("visit_no").agg(F.count(F.lit(1)).cast("int").alias("reviews_added"))
     savable = incoming.where(~F.col("bad_date")).select(*REVIEW_COLUMNS, "seq")
-    stored_reviews = W.insert_new_reviews(None, state.reviews)
     log = (visit_no.join(added, "visit_no", "left")
            .join(typed.select("run_id", "seq", "price"), ["run_id", "seq"], "left")
            .select("run_id", "seq", "asin", "scraped_at", "status",
@@ -136,14 +150,28 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
                    .alias("price_saved"),
                    F.when(F.col("status") == "success", F.coalesce("reviews_added", F.lit(0)))
                    .otherwise(F.lit(0)).cast("int").alias("reviews_added")))
-    products = W.mark_price_loaded(W.mark_details_loaded(state.products, details), details)
+    loaded = details.select("asin").distinct()
+    products = W.mark_price_loaded(W.mark_details_loaded(state.products.join(loaded, "asin", "left_semi"),
+                                                         details), details)
+    # Only unpriced snapshots can change: those of a (product, day) with a detail row of
+    # the batch, and those whose flag claims a price they lack (the flag is restated).
+    days = (details.where(F.col("scraped_at").isNotNull())
+            .select(F.col("asin").alias("_asin"), F.to_date("scraped_at").alias("_day"), F.lit(True).alias("_hit"))
+            .distinct())
+    unpriced = state.rank_history.where(F.col("price_on_date").isNull())
+    open_history = (unpriced.join(days, (F.col("asin") == F.col("_asin"))
+                                  & (F.to_date("scraped_at") == F.col("_day")), "left")
+                    .where(F.col("_hit").isNotNull() | ~F.col("has_price_this_date").eqNullSafe(F.lit(False)))
+                    .select(*RANK_HISTORY_COLUMNS))
     empty = state.rank_history.limit(0).select("asin", "category", "rank_position", "scraped_at", "loaded_at")
-    history = W.backfill_rank_price(state.rank_history, empty, details)
+    price_keys = (W.saved_prices(details).select("asin", F.to_date("loaded_at").alias("price_date"))
+                  .distinct())
+    stored_prices = state.price_history.join(price_keys, ["asin", "price_date"], "left_semi")
     return DetailBatch(attempts=log, details=details.select(*DETAIL_COLUMNS),
-                       price_history=W.upsert_price_history(state.price_history, details),
-                       reviews=W.insert_new_reviews(stored_reviews, savable),
+                       price_history=W.upsert_price_history(stored_prices, details),
+                       reviews=W.unseen_reviews(stored_reviews, savable),
                        review_counts=W.review_load_counts(stored_reviews, savable),
-                       products=products, rank_history=history)
+                       products=products, rank_history=W.backfill_rank_price(open_history, empty, details))
 
 
 def write_detail_batch(batch: DetailBatch, root: str, as_of: dt.datetime | str) -> dict[str, str]:

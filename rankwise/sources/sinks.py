@@ -1,9 +1,12 @@
 """Writes of the warehouse.
 
 Parquet has no in-place update, so each load writes its output into a new
-directory named by its batch id and a reader takes, per table, the newest
-committed batch. Re-running a batch overwrites only its own directory, which
-makes loads idempotent. One writer per table is assumed.
+directory named by its batch id. Large tables get only the rows a batch adds
+or replaces (its changes); :func:`read_merged` lays the committed batches over
+the stored table, the newest batch winning per key. Small per-batch outputs
+(attempt logs, run statistics) are read with :func:`read_latest_batch`.
+Re-running a batch overwrites only its own directory, which makes loads
+idempotent. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def batch_id_of(as_of: dt.datetime | str) -> str:
@@ -72,16 +76,43 @@ def read_price_history_range(spark: SparkSession, path: str, start: dt.date | st
                     & F.col("price_date").between(lo, hi))
 
 
-def read_latest_batch(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The newest committed batch of ``table`` under ``root``."""
+def committed_batches(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Paths of the committed batches of ``table`` under ``root``, oldest first."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}")
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    batches = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                     if s.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                         s.getPath(), "_SUCCESS")))
+    if not fs.exists(jvm_path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
+                   if s.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
+                       s.getPath(), "_SUCCESS")))
+    return [f"{root.rstrip('/')}/{table}/{n}" for n in names]
+
+
+def read_latest_batch(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The newest committed batch of ``table`` under ``root``."""
+    batches = committed_batches(spark, root, table)
     if not batches:
         raise FileNotFoundError(f"no committed batch of {table} under {root}")
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}/{batches[-1]}")
+    return spark.read.schema(schema).parquet(batches[-1])
+
+
+def read_merged(stored: DataFrame, root: str, table: str, keys: list[str]) -> DataFrame:
+    """The table after every committed batch of changes under ``root``.
+
+    Each key takes its rows from the newest batch that holds it, else from
+    ``stored``. The choice is a window over one key's versions (at most one
+    per batch plus the stored one), so no group grows with the table; NULL
+    keys group together like any other value.
+    """
+    spark = stored.sparkSession
+    cols = stored.columns
+    versions = stored.select(*cols, F.lit("").alias("_batch"))
+    for path in committed_batches(spark, root, table):
+        name = path.rsplit("/", 1)[-1]
+        changes = spark.read.schema(stored.schema).parquet(path).select(*cols)
+        versions = versions.unionByName(changes.withColumn("_batch", F.lit(name)))
+    newest = F.max("_batch").over(Window.partitionBy(*keys))
+    return versions.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).select(*cols)
 
 
 PRICE_HISTORY_RANGE_SQL = """

@@ -6,14 +6,25 @@ from __future__ import annotations
 import tempfile
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, rows_of_spark
 from conftest import sf_dir
 from rankwise.functions.pages import read_listing_page, read_product_page
+from rankwise.operators import clean as C
+from rankwise.operators import warehouse as W
 from rankwise.plans import batches as B
+from rankwise.schemas import PRICE_HISTORY_COLUMNS, PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
+from rankwise.sources import sinks
 from rankwise.sources.tables import Warehouse
 
 AS_OF = "2026-04-04 00:00:00"
+HISTORY_KEYS = ["asin", "category", "rank_position", "scraped_at", "loaded_at"]
+
+
+def _same(got, want, columns, label):
+    assert_same_rows(rows_of_spark(got, columns), rows_of_spark(want, columns), label)
 
 
 def _valid(v):
@@ -79,3 +90,51 @@ def test_detail_load_reviews_added_matches_python(spark):
     assert saved == sum(1 for r in log.values() if r["details_saved"])
     assert batch.details.where(F.col("price").isNull() | (F.col("price") == 0)).count() == \
         sum(1 for r in log.values() if r["details_saved"] and not r["price_saved"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_load_changes_merge_to_whole_tables(spark, folder):
+    t = Warehouse(spark, sf_dir(folder))
+    batch = B.listing_batch(t, t.listing_pages, AS_OF)
+    root = tempfile.mkdtemp(prefix="listing-load-")
+    B.write_listing_batch(batch, root, AS_OF)
+    valid = C.check_constraints(batch.rows, "best_sellers")[0]
+    products = sinks.read_merged(t.products.select(*PRODUCT_COLUMNS), root, "products", ["asin"])
+    _same(products, W.upsert_products(t.products, valid, AS_OF), PRODUCT_COLUMNS, "products")
+    history = sinks.read_merged(t.rank_history.select(*RANK_HISTORY_COLUMNS), root, "rank_history", HISTORY_KEYS)
+    whole = W.backfill_rank_price(t.rank_history, W.daily_rank_snapshots(t.rank_history, valid),
+                                  t.product_details, backfill_stored=False)
+    _same(history, whole, RANK_HISTORY_COLUMNS, "rank_history")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detail_load_changes_merge_to_whole_tables(spark, folder):
+    t = Warehouse(spark, sf_dir(folder))
+    batch = B.detail_batch(t, t.product_pages, AS_OF, force=True)
+    root = tempfile.mkdtemp(prefix="detail-load-")
+    B.write_detail_batch(batch, root, AS_OF)
+    details = batch.details.persist()
+    products = sinks.read_merged(t.products.select(*PRODUCT_COLUMNS), root, "products", ["asin"])
+    _same(products, W.mark_price_loaded(W.mark_details_loaded(t.products, details), details),
+          PRODUCT_COLUMNS, "products")
+    prices = sinks.read_merged(t.price_history.select(*PRICE_HISTORY_COLUMNS), root, "price_history",
+                               ["asin", "price_date"])
+    _same(prices, W.upsert_price_history(t.price_history, details), PRICE_HISTORY_COLUMNS, "price_history")
+    history = sinks.read_merged(t.rank_history.select(*RANK_HISTORY_COLUMNS), root, "rank_history", HISTORY_KEYS)
+    empty = t.rank_history.limit(0).select("asin", "category", "rank_position", "scraped_at", "loaded_at")
+    _same(history, W.backfill_rank_price(t.rank_history, empty, details), RANK_HISTORY_COLUMNS, "rank_history")
+    stored = W.insert_new_reviews(None, t.reviews).select("asin", "review_id")
+    added = spark.read.parquet(sinks.committed_batches(spark, root, "reviews")[-1])
+    assert added.join(stored, ["asin", "review_id"]).count() == 0
+    assert added.groupBy("asin", "review_id").count().where("count > 1").count() == 0
+    log = batch.attempts.where("reviews_added > 0").count()
+    assert (added.count() > 0) == (log > 0)
+
+
+def test_second_batch_wins_per_key(spark):
+    root = tempfile.mkdtemp(prefix="merge-")
+    stored = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "k STRING, v INT")
+    sinks.write_batch(spark.createDataFrame([("a", 10), (None, 30)], "k STRING, v INT"), root, "t", "batch=1")
+    sinks.write_batch(spark.createDataFrame([("a", 100), ("c", 5)], "k STRING, v INT"), root, "t", "batch=2")
+    got = sorted(sinks.read_merged(stored, root, "t", ["k"]).collect(), key=lambda r: (r["k"] or "", r["v"]))
+    assert [(r["k"], r["v"]) for r in got] == [(None, 30), ("a", 100), ("b", 2), ("b", 2), ("c", 5)]
