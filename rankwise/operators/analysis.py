@@ -184,7 +184,7 @@ def top_reviews_by_country(top_reviews: DataFrame, k: int = 5) -> DataFrame:
 
 def all_reviews_by_country(products: DataFrame, reviews: DataFrame, k: int = 5) -> DataFrame:
     """Reviews of all products by country and the dimension's category."""
-    rows = deduplicated_reviews(reviews).select("asin", "country").join(
+    rows = deduplicated_reviews(reviews, ["country"]).select("asin", "country").join(
         products.select("asin", "category"), "asin")
     return top_countries_counts(rows, k)
 

@@ -198,10 +198,20 @@ def _rating_ok(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("rating").isNull() | F.col("rating").between(1, 5))
 
 
-def first_review_copies(incoming: DataFrame) -> DataFrame:
-    """The first copy of each (asin, review_id) among rows with a valid rating."""
-    cols = [c for c in REVIEW_COLUMNS if c not in ("asin", "review_id")] + ["seq"]
-    return (_rating_ok(incoming).groupBy("asin", "review_id")
+def first_review_copies(incoming: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The first copy of each (asin, review_id) among rows with a valid rating.
+
+    ``columns`` names the fields to keep (default: all, with ``seq``). The
+    first copy is one ``min_by`` over a struct of the kept fields, which the
+    optimizer cannot prune afterwards, so a caller needing a few fields names
+    them and the scan reads only those.
+    """
+    cols = ([c for c in REVIEW_COLUMNS if c not in ("asin", "review_id")] + ["seq"]
+            if columns is None else list(columns))
+    valid = _rating_ok(incoming)
+    if not cols:
+        return valid.select("asin", "review_id").distinct()
+    return (valid.groupBy("asin", "review_id")
             .agg(first_arrival(cols).alias("r"))
             .select("asin", "review_id", "r.*"))
 

@@ -130,7 +130,7 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
                .select("asin", "brand", "price", "avg_rating", "total_reviews", "rating_distribution",
                        "scraped_at", _ts(as_of).alias("loaded_at"), F.col("visit_no").alias("seq")))
     visited = parsed.select("asin").distinct()
-    stored_reviews = W.insert_new_reviews(None, state.reviews.join(visited, "asin", "left_semi"))
+    stored_reviews = W.first_review_copies(state.reviews.join(visited, "asin", "left_semi"), [])
     stored_keys = stored_reviews.select("asin", "review_id")
     page_reviews = reliable(C.normalize_reviews(X.extract_reviews(parsed))
                             .join(ok.select("run_id", "seq", "visit_no", "scraped_at"), ["run_id", "seq"]))

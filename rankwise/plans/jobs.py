@@ -130,7 +130,7 @@ def times_in_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ranked_products_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
-    return V.top_ranked_products_reviews(_top(t), V.deduplicated_reviews(t.reviews))
+    return V.top_ranked_products_reviews(_top(t), V.deduplicated_reviews(t.reviews, ["country"]))
 
 
 # Analysis ------------------------------------------------------------------
@@ -187,7 +187,8 @@ def top_brand_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reviews_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
-    return E.top_reviews_by_country(V.top_ranked_products_reviews(_top(t), V.deduplicated_reviews(t.reviews)), k=5)
+    reviews = V.deduplicated_reviews(t.reviews, ["country"])
+    return E.top_reviews_by_country(V.top_ranked_products_reviews(_top(t), reviews), k=5)
 
 
 def all_reviews_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
