@@ -115,3 +115,76 @@ def top10_entry_model(history: DataFrame, details: DataFrame, listings: DataFram
     return scored.select("asin", "category", "split", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"),
                          F.col("prediction").cast("int").alias("predicted"), *FEATURES)
+
+
+def rank_forecast_accuracy(history: DataFrame, horizon: int = 7) -> DataFrame:
+    """Held-out error of the trend forecast, per category.
+
+    Each category's last ``horizon`` observed days are held out; the trend of
+    :func:`rank_forecast` is fitted per (product, category) on the earlier
+    snapshots and scored on every held-out snapshot of a product it covers.
+    ``naive_mae`` is the error of repeating the last training rank, the
+    baseline the trend must beat. The cutoff is a per-category aggregate, so
+    the whole evaluation is joins and partial aggregates.
+    """
+    obs = observed_ranks(history).withColumn("day", F.to_date("scraped_at"))
+    cutoffs = obs.groupBy("category").agg(F.date_sub(F.max("day"), horizon).alias("cutoff_date"))
+    split = obs.join(cutoffs, "category")
+    fit = rank_trend(split.where(F.col("day") <= F.col("cutoff_date")))
+    held = split.where(F.col("day") > F.col("cutoff_date"))
+    scored = held.join(fit.select("asin", "category", "intercept", "slope", "last_rank", "max_rank"),
+                       ["asin", "category"], "left")
+    raw = F.col("intercept") + F.col("slope") * F.col("t")
+    # greatest/least skip NULLs, so a product without training snapshots is masked explicitly.
+    forecast = F.when(F.col("intercept").isNotNull(),
+                      F.least(F.greatest(raw, F.lit(1.0)), F.col("max_rank").cast("double")))
+    err = F.abs(forecast - F.col("rank_position"))
+    return (scored.withColumn("_err", err)
+            .groupBy("category", "cutoff_date")
+            .agg(F.count(F.lit(1)).alias("heldout_rows"), F.count("_err").alias("forecast_rows"),
+                 F.avg("_err").alias("mae"), F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
+                 F.avg(F.abs(F.col("last_rank") - F.col("rank_position")).cast("double")).alias("naive_mae"),
+                 F.avg((F.col("_err") <= 5).cast("double")).alias("within_5_share")))
+
+
+def entry_model_evaluation(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Held-out quality of :func:`top10_entry_model`, per category.
+
+    Over the ``test`` split: AUC (the Mann-Whitney statistic, tied scores
+    sharing their average rank), log loss, Brier score, mean predicted and
+    observed rates, and the expected calibration error over ``bins`` equal
+    probability bins. Ranks come from distributed row numbering in
+    (category, probability) order; a tie group's rank is the mean of its
+    first and last number, so no step holds a category's rows in one task.
+    """
+    from rankwise.functions.ordering import number_rows
+
+    test = scored.where(F.col("split") == "test").select(
+        "asin", "category", F.col("label").cast("double").alias("y"), F.col("probability").alias("p"))
+    numbered = number_rows(test, [F.col("category"), F.col("p"), F.col("asin")], "_n")
+    first = numbered.groupBy("category").agg(F.min("_n").alias("_first"))
+    ties = (numbered.groupBy("category", "p")
+            .agg(F.min("_n").alias("_lo"), F.max("_n").alias("_hi"), F.sum("y").alias("_pos"))
+            .join(first, "category")
+            .withColumn("_rank", (F.col("_lo") + F.col("_hi")) / 2.0 - F.col("_first") + 1))
+    rank_sums = ties.groupBy("category").agg(F.sum(F.col("_pos") * F.col("_rank")).alias("_pos_ranks"))
+    eps = 1e-15
+    clipped = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
+    loss = -(F.col("y") * F.log(clipped) + (1 - F.col("y")) * F.log(1 - clipped))
+    totals = test.groupBy("category").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sum("y").cast("long").alias("positives"),
+        F.avg(loss).alias("log_loss"), F.avg((F.col("p") - F.col("y")) ** 2).alias("brier"),
+        F.avg("p").alias("mean_predicted"), F.avg("y").alias("observed_rate"))
+    b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1))
+    per_bin = test.groupBy("category", b.alias("_bin")).agg(
+        F.count(F.lit(1)).alias("_m"), F.avg("p").alias("_pm"), F.avg("y").alias("_ym"))
+    ece = (per_bin.join(totals.select("category", "test_rows"), "category")
+           .groupBy("category")
+           .agg(F.sum(F.col("_m") / F.col("test_rows") * F.abs(F.col("_pm") - F.col("_ym")))
+                .alias("calibration_error")))
+    pos = F.col("positives").cast("double")
+    neg = F.col("test_rows") - F.col("positives")
+    auc = F.when((pos > 0) & (neg > 0), (F.col("_pos_ranks") - pos * (pos + 1) / 2) / (pos * neg))
+    return (totals.join(rank_sums, "category").join(ece, "category")
+            .select("category", "test_rows", "positives", auc.alias("auc"), "log_loss", "brier",
+                    "mean_predicted", "observed_rate", "calibration_error"))

@@ -475,6 +475,17 @@ def top10_entry_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.top10_entry_model(t.rank_history, t.product_details, t.best_sellers)
 
 
+def rank_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the 7-day rank forecast on each category's last week."""
+    return M.rank_forecast_accuracy(_wh(spark, data_dir).rank_history, horizon=7)
+
+
+def top10_entry_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC, loss and calibration of the top-ten entry model per category."""
+    t = _wh(spark, data_dir)
+    return M.entry_model_evaluation(M.top10_entry_model(t.rank_history, t.product_details, t.best_sellers))
+
+
 def replay_core_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
     return RP.replay_core_history(t.products, t.best_sellers, t.product_details)

@@ -119,3 +119,103 @@ def test_filters_reach_the_scans(spark):
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert "GreaterThanOrEqual(price_date" in plan
+
+
+def _ols(points):
+    n = len(points)
+    st = sum(t for t, _ in points)
+    sr = sum(r for _, r in points)
+    stt = sum(t * t for t, _ in points)
+    s_tr = sum(t * r for t, r in points)
+    den = n * stt - st * st
+    slope = (n * s_tr - st * sr) / den if n >= 3 and den != 0 else 0.0
+    return (sr - slope * st) / n, slope
+
+
+def test_rank_forecast_accuracy_matches_brute_force(spark):
+    import datetime as dt
+    import math
+
+    from rankwise.operators.models import rank_forecast_accuracy
+
+    base = dt.datetime(2026, 3, 1, 6, 0)
+    rows = []
+    # Made-up snapshots: a trending product, a flat one, one with two training days,
+    # and one seen only in the held-out week, across two categories.
+    for d in range(20):
+        rows.append(("A", "c1", 30 - d, base + dt.timedelta(days=d)))
+        rows.append(("B", "c1", 7 + (d % 3), base + dt.timedelta(days=d)))
+    rows += [("C", "c1", 12, base), ("C", "c1", 15, base + dt.timedelta(days=1)),
+             ("C", "c1", 40, base + dt.timedelta(days=18))]
+    rows += [("D", "c1", 3, base + dt.timedelta(days=17))]
+    for d in range(10):
+        rows.append(("A", "c2", 5 + d * 2, base + dt.timedelta(days=d)))
+    history = spark.createDataFrame(rows, "asin string, category string, rank_position int, scraped_at timestamp_ntz")
+    got = {r["category"]: r for r in rank_forecast_accuracy(history, horizon=7).collect()}
+
+    epoch = dt.date(1970, 1, 1)
+    want = {}
+    for cat in ("c1", "c2"):
+        cat_rows = [r for r in rows if r[1] == cat]
+        cutoff = max(r[3].date() for r in cat_rows) - dt.timedelta(days=7)
+        train, held = {}, []
+        for asin, _, rank, ts in cat_rows:
+            t = float((ts.date() - epoch).days)
+            if ts.date() <= cutoff:
+                train.setdefault(asin, []).append((t, rank))
+            else:
+                held.append((asin, t, rank))
+        errs, naive = [], []
+        for asin, t, rank in held:
+            if asin not in train:
+                continue
+            pts = train[asin]
+            a, b = _ols(pts)
+            f = min(max(a + b * t, 1.0), float(max(r for _, r in pts)))
+            errs.append(abs(f - rank))
+            naive.append(abs(max(pts)[1] - rank))
+        want[cat] = (cutoff, len(held), len(errs), sum(errs) / len(errs),
+                     math.sqrt(sum(e * e for e in errs) / len(errs)), sum(naive) / len(naive),
+                     sum(1 for e in errs if e <= 5) / len(errs))
+    assert set(got) == set(want)
+    for cat, w in want.items():
+        g = got[cat]
+        assert (g["cutoff_date"], g["heldout_rows"], g["forecast_rows"]) == w[:3]
+        for name, value in zip(["mae", "rmse", "naive_mae", "within_5_share"], w[3:]):
+            assert abs(g[name] - value) < 1e-6, (cat, name)
+
+
+def test_entry_model_evaluation_matches_brute_force(spark):
+    import math
+
+    from rankwise.operators.models import entry_model_evaluation
+
+    # Made-up scores: ties across classes, clamped extremes, a one-class category,
+    # and train rows that must be ignored.
+    rows = [("a1", "c1", "test", 1, 0.9), ("a2", "c1", "test", 0, 0.9), ("a3", "c1", "test", 1, 0.4),
+            ("a4", "c1", "test", 0, 0.4), ("a5", "c1", "test", 0, 0.1), ("a6", "c1", "test", 1, 1.0),
+            ("a7", "c1", "test", 0, 0.0), ("a8", "c1", "train", 1, 0.0),
+            ("b1", "c2", "test", 1, 0.3), ("b2", "c2", "test", 1, 0.7)]
+    scored = spark.createDataFrame(rows, "asin string, category string, split string, label int, probability double")
+    got = {r["category"]: r for r in entry_model_evaluation(scored, bins=10).collect()}
+    for cat in ("c1", "c2"):
+        test = [(y, p) for _, c, s, y, p in rows if c == cat and s == "test"]
+        pos = [p for y, p in test if y == 1]
+        neg = [p for y, p in test if y == 0]
+        auc = (sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
+               if pos and neg else None)
+        clip = [(y, min(max(p, 1e-15), 1 - 1e-15)) for y, p in test]
+        loss = -sum(y * math.log(p) + (1 - y) * math.log(1 - p) for y, p in clip) / len(test)
+        bins = {}
+        for y, p in test:
+            bins.setdefault(min(math.floor(p * 10), 9), []).append((y, p))
+        ece = sum(len(v) / len(test) * abs(sum(p for _, p in v) / len(v) - sum(y for y, _ in v) / len(v))
+                  for v in bins.values())
+        g = got[cat]
+        assert (g["test_rows"], g["positives"]) == (len(test), len(pos))
+        assert (g["auc"] is None) == (auc is None)
+        if auc is not None:
+            assert abs(g["auc"] - auc) < 1e-9
+        assert abs(g["log_loss"] - loss) < 1e-9
+        assert abs(g["brier"] - sum((p - y) ** 2 for y, p in test) / len(test)) < 1e-9
+        assert abs(g["calibration_error"] - ece) < 1e-9
