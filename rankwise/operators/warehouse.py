@@ -291,7 +291,7 @@ def rank_history_last_days(history: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating each result row by row, used to test the
+# Plain SQL (DuckDB) stating each result row by row, used to test the
 # set-based operators above against a direct reading of the rules.
 
 VALID_LISTINGS_SQL = """
