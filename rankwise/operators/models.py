@@ -117,15 +117,14 @@ def top10_entry_model(history: DataFrame, details: DataFrame, listings: DataFram
                          F.col("prediction").cast("int").alias("predicted"), *FEATURES)
 
 
-def rank_forecast_accuracy(history: DataFrame, horizon: int = 7) -> DataFrame:
-    """Held-out error of the trend forecast, per category.
+def heldout_forecast_errors(history: DataFrame, horizon: int = 7) -> DataFrame:
+    """Each held-out snapshot with its trend forecast error and naive error.
 
     Each category's last ``horizon`` observed days are held out; the trend of
     :func:`rank_forecast` is fitted per (product, category) on the earlier
-    snapshots and scored on every held-out snapshot of a product it covers.
-    ``naive_mae`` is the error of repeating the last training rank, the
-    baseline the trend must beat. The cutoff is a per-category aggregate, so
-    the whole evaluation is joins and partial aggregates.
+    snapshots. ``days_ahead`` counts from the category's cutoff; ``error`` is
+    NULL for a product without training snapshots. The cutoff is a
+    per-category aggregate, so this is joins and partial aggregates only.
     """
     obs = observed_ranks(history).withColumn("day", F.to_date("scraped_at"))
     cutoffs = obs.groupBy("category").agg(F.date_sub(F.max("day"), horizon).alias("cutoff_date"))
@@ -138,13 +137,33 @@ def rank_forecast_accuracy(history: DataFrame, horizon: int = 7) -> DataFrame:
     # greatest/least skip NULLs, so a product without training snapshots is masked explicitly.
     forecast = F.when(F.col("intercept").isNotNull(),
                       F.least(F.greatest(raw, F.lit(1.0)), F.col("max_rank").cast("double")))
-    err = F.abs(forecast - F.col("rank_position"))
-    return (scored.withColumn("_err", err)
-            .groupBy("category", "cutoff_date")
-            .agg(F.count(F.lit(1)).alias("heldout_rows"), F.count("_err").alias("forecast_rows"),
-                 F.avg("_err").alias("mae"), F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
-                 F.avg(F.abs(F.col("last_rank") - F.col("rank_position")).cast("double")).alias("naive_mae"),
-                 F.avg((F.col("_err") <= 5).cast("double")).alias("within_5_share")))
+    return scored.select(
+        "asin", "category", "cutoff_date", F.datediff("day", "cutoff_date").alias("days_ahead"),
+        "rank_position", F.abs(forecast - F.col("rank_position")).alias("error"),
+        F.abs(F.col("last_rank") - F.col("rank_position")).cast("double").alias("naive_error"))
+
+
+def _error_summary() -> list:
+    return [F.count(F.lit(1)).alias("heldout_rows"), F.count("error").alias("forecast_rows"),
+            F.avg("error").alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+            F.avg("naive_error").alias("naive_mae"),
+            F.avg((F.col("error") <= 5).cast("double")).alias("within_5_share")]
+
+
+def rank_forecast_accuracy(history: DataFrame, horizon: int = 7) -> DataFrame:
+    """Held-out error of the trend forecast, per category.
+
+    ``naive_mae`` is the error of repeating the last training rank, the
+    baseline the trend must beat.
+    """
+    return heldout_forecast_errors(history, horizon).groupBy("category", "cutoff_date").agg(*_error_summary())
+
+
+def rank_forecast_by_horizon(history: DataFrame, horizon: int = 7) -> DataFrame:
+    """Held-out forecast error per category and days ahead (1 to ``horizon``),
+    showing how fast the trend degrades against the naive baseline."""
+    return (heldout_forecast_errors(history, horizon)
+            .groupBy("category", "cutoff_date", "days_ahead").agg(*_error_summary()))
 
 
 def entry_model_evaluation(scored: DataFrame, bins: int = 10) -> DataFrame:

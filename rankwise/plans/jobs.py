@@ -480,6 +480,11 @@ def rank_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.rank_forecast_accuracy(_wh(spark, data_dir).rank_history, horizon=7)
 
 
+def rank_forecast_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the rank forecast per category and days ahead."""
+    return M.rank_forecast_by_horizon(_wh(spark, data_dir).rank_history, horizon=7)
+
+
 def top10_entry_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC, loss and calibration of the top-ten entry model per category."""
     t = _wh(spark, data_dir)

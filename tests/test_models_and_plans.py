@@ -136,7 +136,7 @@ def test_rank_forecast_accuracy_matches_brute_force(spark):
     import datetime as dt
     import math
 
-    from rankwise.operators.models import rank_forecast_accuracy
+    from rankwise.operators.models import rank_forecast_accuracy, rank_forecast_by_horizon
 
     base = dt.datetime(2026, 3, 1, 6, 0)
     rows = []
@@ -184,6 +184,29 @@ def test_rank_forecast_accuracy_matches_brute_force(spark):
         for name, value in zip(["mae", "rmse", "naive_mae", "within_5_share"], w[3:]):
             assert abs(g[name] - value) < 1e-6, (cat, name)
 
+    # Per days ahead: the same errors grouped by distance from the category's cutoff.
+    by_day = {(r["category"], r["days_ahead"]): r for r in rank_forecast_by_horizon(history, horizon=7).collect()}
+    want_day = {}
+    for cat in ("c1", "c2"):
+        cutoff = want[cat][0]
+        for asin, c, rank, ts in rows:
+            if c != cat or ts.date() <= cutoff:
+                continue
+            pts = [((r[3].date() - epoch).days * 1.0, r[2]) for r in rows
+                   if r[0] == asin and r[1] == cat and r[3].date() <= cutoff]
+            entry = want_day.setdefault((cat, (ts.date() - cutoff).days), [0, []])
+            entry[0] += 1
+            if pts:
+                a, b = _ols(pts)
+                t = float((ts.date() - epoch).days)
+                entry[1].append(abs(min(max(a + b * t, 1.0), float(max(r for _, r in pts))) - rank))
+    assert set(by_day) == set(want_day)
+    for key, (n, errs) in want_day.items():
+        g = by_day[key]
+        assert (g["heldout_rows"], g["forecast_rows"]) == (n, len(errs))
+        if errs:
+            assert abs(g["mae"] - sum(errs) / len(errs)) < 1e-6, key
+
 
 def test_entry_model_evaluation_matches_brute_force(spark):
     import math
