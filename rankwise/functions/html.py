@@ -1,166 +1,104 @@
-"""A minimal HTML tree on the standard library's ``html.parser``.
+"""A lenient HTML reader on the standard library's ``html.parser``.
 
-Pages are parsed leniently, the way a forgiving browser-side scraper sees
-them: void elements never take children, an end tag closes the most recent
-open element of that name (or is ignored when none is open), entities are
-decoded, and text inside ``script``/``style`` or comments is not page text.
-Only the few lookups the page readers need are provided.
+Elements are indexed while they are parsed, by name and by each class and
+attribute, so that looking one up is a search in a sorted list of positions instead of
+a walk over the page. A lookup key is an element name, alone or with one condition:
+``td``, ``span.a-price-whole``, ``li[data-hook=review]``, ``div[data-asin]``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections import defaultdict
 from html.parser import HTMLParser
 
-VOID_ELEMENTS = frozenset([
-    "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem", "meta",
-    "param", "source", "track", "wbr", "basefont", "bgsound", "command", "frame", "image", "isindex",
-    "nextid", "spacer"])
-RAW_TEXT_ELEMENTS = frozenset(["script", "style", "template"])
-
-
-class Comment(str):
-    """Comment text: a child of its element, but not page text."""
-
-
-class Node:
-    __slots__ = ("name", "attrs", "children", "parent")
-
-    def __init__(self, name: str, attrs: dict[str, str], parent: Node | None):
-        self.name = name
-        self.attrs = attrs
-        self.children: list[Node | str] = []
-        self.parent = parent
-
-    def get(self, key: str, default: str | None = None) -> str | None:
-        return self.attrs.get(key, default)
-
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
-
-    def has_class(self, cls: str) -> bool:
-        return cls in self.classes() or self.attrs.get("class") == cls
-
-    # Traversal -----------------------------------------------------------
-
-    def descendants(self) -> Iterator[Node]:
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
-
-    def find_all(self, name: str | None = None, pred: Callable[[Node], bool] | None = None) -> Iterator[Node]:
-        for node in self.descendants():
-            if (name is None or node.name == name) and (pred is None or pred(node)):
-                yield node
-
-    def find(self, name: str | None = None, pred: Callable[[Node], bool] | None = None) -> Node | None:
-        return next(self.find_all(name, pred), None)
-
-    def next_sibling(self, name: str) -> Node | None:
-        if self.parent is None:
-            return None
-        siblings = self.parent.children
-        seen = False
-        for c in siblings:
-            if c is self:
-                seen = True
-            elif seen and isinstance(c, Node) and c.name == name:
-                return c
-        return None
-
-    # Text ----------------------------------------------------------------
-
-    def strings(self) -> Iterator[str]:
-        stack: list[Node | str] = list(reversed(self.children))
-        while stack:
-            item = stack.pop()
-            if isinstance(item, Node):
-                if item.name not in RAW_TEXT_ELEMENTS:
-                    stack.extend(reversed(item.children))
-            elif not isinstance(item, Comment):
-                yield item
+#: Elements that never have content.
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is not shown.
+UNSEEN = frozenset(["script", "style", "template"])
+
+
+class Element:
+    """An element; those inside it are the page's elements from ``start`` up to ``end``."""
+
+    def __init__(self, page: Page, name: str, attributes: dict[str, str], parent: Element | None):
+        self.page, self.name, self.attributes, self.parent = page, name, attributes, parent
+        self.start = self.end = len(page.elements) + 1
+        self.content: list[Element | str | None] = []
+
+    def all(self, key: str) -> list[Element]:
+        """The elements inside this one that match ``key``, in page order."""
+        places = self.page.index.get(key, [])
+        return [self.page.elements[i] for i in places[bisect_left(places, self.start):bisect_left(places, self.end)]]
+
+    def first(self, key: str) -> Element | None:
+        places = self.page.index.get(key, [])
+        i = bisect_left(places, self.start)
+        return self.page.elements[places[i]] if i < len(places) and places[i] < self.end else None
+
+    def pieces(self) -> list[str]:
+        """The text nodes inside, in page order."""
+        found, waiting = [], self.content[::-1]
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, str):
+                found.append(item)
+            elif item is not None and item.name not in UNSEEN:
+                waiting += item.content[::-1]
+        return found
 
     @property
     def text(self) -> str:
-        return "".join(self.strings())
+        return "".join(self.pieces()).strip()
 
-    def get_text(self, separator: str = "", strip: bool = False) -> str:
-        if not strip:
-            return separator.join(self.strings())
-        return separator.join(s.strip() for s in self.strings() if s.strip())
 
-    @property
-    def string(self) -> str | None:
-        """The only text of an element: its single child if that is text, or
-        the single text of its single child element; else None."""
-        node: Node = self
-        while len(node.children) == 1:
-            child = node.children[0]
-            if isinstance(child, Node):
-                node = child
-                continue
-            return child
-        return None
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+class Page(HTMLParser):
+    """A parsed page. Cut-off or malformed markup gives what could be read."""
+
+    def __init__(self, markup: str | None):
         super().__init__(convert_charrefs=True)
-        self.root = Node("[document]", {}, None)
-        self.stack = [self.root]
-        self.open_counts: dict[str, int] = {}
+        self.elements: list[Element] = []
+        self.index: dict[str, list[int]] = defaultdict(list)
+        self.root = Element(self, "", {}, None)
+        self.root.start = 0
+        self.open = [self.root]
+        self.feed(markup or "")
+        self.close()
+        for element in self.open:
+            element.end = len(self.elements)
 
     def handle_starttag(self, tag, attrs):
-        values = {}
-        for k, v in attrs:
-            values[k] = "" if v is None else v
-        parent = self.stack[-1]
-        node = Node(tag, values, parent)
-        parent.children.append(node)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(node)
-            self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
+        element = Element(self, tag, {k: v or "" for k, v in attrs}, self.open[-1])
+        place = len(self.elements)
+        self.elements.append(element)
+        self.open[-1].content.append(element)
+        keys = {tag, *(f"{tag}.{c}" for c in element.attributes.get("class", "").split())}
+        for k, v in element.attributes.items():
+            keys |= {f"{tag}[{k}]", f"{tag}[{k}={v}]"}
+        for key in keys:
+            self.index[key].append(place)
+        if tag not in EMPTY:
+            self.open.append(element)
+
+    def handle_endtag(self, tag):
+        if any(e.name == tag for e in self.open[1:]):
+            while True:
+                element = self.open.pop()
+                element.end = len(self.elements)
+                if element.name == tag:
+                    return
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS:
+        if tag not in EMPTY:
             self.handle_endtag(tag)
 
-    def handle_endtag(self, tag):
-        if not self.open_counts.get(tag):
-            return
-        while len(self.stack) > 1:
-            node = self.stack.pop()
-            self.open_counts[node.name] -= 1
-            if node.name == tag:
-                break
-
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        content = self.open[-1].content
+        if content and isinstance(content[-1], str):
+            content[-1] += data  # the parser cuts text at a bare "<"
+        else:
+            content.append(data)
 
     def handle_comment(self, data):
-        self.stack[-1].children.append(Comment(data))
-
-
-def parse_html(markup: str) -> Node:
-    """Parse markup into a tree; truncated or malformed input never raises."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(markup)
-        builder.close()
-    except Exception:
-        pass
-    return builder.root
-
-
-def by_attr(key: str, value: str | None = None) -> Callable[[Node], bool]:
-    if value is None:
-        return lambda n: key in n.attrs
-    return lambda n: n.attrs.get(key) == value
-
-
-def by_class(cls: str) -> Callable[[Node], bool]:
-    return lambda n: n.has_class(cls)
+        self.open[-1].content.append(None)  # text before and after it stays apart

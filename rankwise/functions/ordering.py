@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwise.session import scratch_path
+
 
 def arrival(loaded_at: str = "loaded_at", seq: str = "seq") -> Column:
     """Sort key of arrival order."""
@@ -31,8 +33,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add a 1-based ``name`` numbering rows in a total ``order``.
 
     A global ``row_number()`` window sends every row to one task. Instead the
-    rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the partitions before it; that offset
+    rows are range-partitioned on the order, numbered inside each partition and
+    written to the scratch folder. Written once, their partitions can't change
+    any more, and each is shifted by the row counts of those before it. That offset
     table has one row per partition, so broadcasting it is bounded by the
     partition count, not by the data. ``order`` must be total (end it with a
     unique key) for the numbering to be deterministic.
@@ -43,6 +46,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
               .sortWithinPartitions(*order)
               .withColumn("_rw_pid", F.spark_partition_id())
               .withColumn("_rw_mid", F.monotonically_increasing_id()))
+    path = scratch_path(spark, "numbered")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     offsets = (ranged.groupBy("_rw_pid").agg(F.count(F.lit(1)).alias("_rw_n"))
                .withColumn("_rw_offset", F.coalesce(
                    F.sum("_rw_n").over(Window.orderBy("_rw_pid")

@@ -74,14 +74,6 @@ def _decimal_marks(s: Column) -> Column:
             .otherwise(s))
 
 
-def _decimal_over(num_text: Column, limit: str) -> tuple[Column, Column]:
-    """(value rounded half up to 2 places, exceeds-limit flag) of numeric text."""
-    value = F.round(num_text.try_cast("decimal(38,10)"), 2)
-    numeric_shape = num_text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    too_big = (value > F.lit(limit).cast("decimal(38,2)")) | (value.isNull() & numeric_shape)
-    return value, F.coalesce(too_big, F.lit(False))
-
-
 def with_price(df: DataFrame, text: str, out: str = "price", flag: str = "price_rejected") -> DataFrame:
     """Add the typed price and its rejected flag, staging the cleaned text in
     its own projection so the regular expressions run once per row."""
@@ -107,23 +99,10 @@ def _over_limit(rounded: Column, num_text: Column, limit: str) -> Column:
     return F.coalesce(too_big, F.lit(False))
 
 
-def parse_price(text: Column) -> tuple[Column, Column]:
-    """(DECIMAL(10,2) price or NULL, rejected flag for values over the column's limit)."""
-    value, rejected = _decimal_over(normalized_price_text(text), PRICE_LIMIT)
-    price = F.when(~rejected, value.cast("decimal(10,2)"))
-    return price, rejected
-
-
 def rating_text_value(text: Column) -> Column:
     return F.nullif(F.regexp_extract(blank_to_null(text), r"(?U)(\d+\.?\d*)", 1), F.lit(""))
 
 
-def parse_rating(text: Column) -> tuple[Column, Column]:
-    """(DECIMAL(3,2) rating from the first ``digits[.digits]``, rejected flag)."""
-    value, rejected = _decimal_over(rating_text_value(text), RATING_LIMIT)
-    return F.when(~rejected, value.cast("decimal(3,2)")), rejected
-
-
 def parse_review_count(text: Column) -> Column:
     """Digits only: ``35,231`` and ``35.231`` are 35231, ``1.2K`` is 12."""
     digits = F.regexp_replace(blank_to_null(text), r"(?U)[^\d]", "")
@@ -137,37 +116,9 @@ def parse_stars(text: Column) -> Column:
     return F.when(ok, F.least(F.greatest(F.bround(v, 0), F.lit(1.0)), F.lit(5.0)).cast("int"))
 
 
-def parse_review_date(text: Column) -> tuple[Column, Column]:
-    """(review date, bad-date flag) from lower-cased date text.
-
-    Formats are tried in order: ``D de <mes> de YYYY``, ``<month> D[,] YYYY``,
-    ``M/D/YYYY``. A format whose month name is unknown passes to the next one;
-    parts that form no calendar date give NULL and raise the flag.
-    """
-    s = F.lower(blank_to_null(text))
-    es = r"(?U)(\d{1,2})\s+de\s+(\w+)\s+de\s+(\d{4})"
-    en = r"(?U)(\w+)\s+(\d{1,2}),?\s+(\d{4})"
-    nu = r"(?U)(\d{1,2})/(\d{1,2})/(\d{4})"
-    es_month = F.try_element_at(_month_map(SPANISH_MONTHS), F.regexp_extract(s, es, 2))
-    en_month = F.try_element_at(_month_map(ENGLISH_MONTHS), F.regexp_extract(s, en, 1))
-    es_ok = (F.regexp_extract(s, es, 0) != "") & es_month.isNotNull()
-    en_ok = (F.regexp_extract(s, en, 0) != "") & en_month.isNotNull()
-    nu_ok = F.regexp_extract(s, nu, 0) != ""
-    year = (F.when(es_ok, F.regexp_extract(s, es, 3)).when(en_ok, F.regexp_extract(s, en, 3))
-            .when(nu_ok, F.regexp_extract(s, nu, 3)))
-    month = (F.when(es_ok, es_month).when(en_ok, en_month)
-             .when(nu_ok, F.regexp_extract(s, nu, 1).try_cast("int")))
-    day = (F.when(es_ok, F.regexp_extract(s, es, 1)).when(en_ok, F.regexp_extract(s, en, 2))
-           .when(nu_ok, F.regexp_extract(s, nu, 2))).try_cast("int")
-    iso = F.format_string("%s-%02d-%02d", year, month, day)
-    matched = F.coalesce(es_ok | en_ok | nu_ok, F.lit(False))
-    date = F.when(matched, F.try_to_date(iso, "yyyy-MM-dd"))
-    return date, matched & date.isNull()
-
-
 def with_review_date(df: DataFrame, text: str, out: str = "review_date", flag: str = "bad_date") -> DataFrame:
     """Add the parsed review date and its bad-date flag, staging the matches
-    of each format in their own projection (see :func:`parse_review_date`)."""
+    of each format in their own projection, so that each pattern runs once."""
     es = r"(?U)(\d{1,2})\s+de\s+(\w+)\s+de\s+(\d{4})"
     en = r"(?U)(\w+)\s+(\d{1,2}),?\s+(\d{4})"
     nu = r"(?U)(\d{1,2})/(\d{1,2})/(\d{4})"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.ordering import number_rows
 from rankwise.functions.stats import exact_quantiles, histogram, quantile_columns, value_frequencies
-from rankwise.operators.views import DEDUPLICATED_REVIEWS_SQL, LATEST_PRODUCT_RANK_SQL, TIMES_IN_TOP_SQL, TOP_RANKED_PRODUCTS_REVIEWS_SQL, deduplicated_reviews
+from rankwise.operators.views import DEDUPLICATED_REVIEWS_SQL, TOP_RANKED_PRODUCTS_REVIEWS_SQL, deduplicated_reviews
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -84,8 +84,10 @@ def _describe(latest: DataFrame, keys: list[str]) -> DataFrame:
 
 def describe_latest_rank(latest: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the latest
-    ranks and same-day prices (rows repeated by the detail join count each time)."""
-    return _describe(latest, [])
+    ranks and same-day prices (rows repeated by the detail join count each time).
+    Without any rows, both measures have count 0."""
+    names = latest.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, MEASURES))).alias("measure"))
+    return names.join(_describe(latest, []), "measure", "left").fillna(0, ["count"])
 
 
 def describe_by_category(latest: DataFrame) -> DataFrame:
@@ -248,11 +250,19 @@ FROM ({RANK_STATS_SQL}) s ORDER BY std_rank DESC, asin LIMIT 5
 """
 
 
+#: Newest rank of each known product per category, once for each of its detail rows.
+NEWEST_RANKS_SQL = """
+SELECT newest.* FROM (SELECT asin, category, rank_position, price_on_date FROM rank_history
+                      QUALIFY rank() OVER (PARTITION BY asin, category ORDER BY scraped_at DESC) = 1) newest
+JOIN product_details USING (asin) WHERE asin IN (SELECT asin FROM products)
+"""
+
+
 def _describe_sql(keys: str) -> str:
     sel = f"{keys}, " if keys else ""
     grp = f"GROUP BY {keys}, measure" if keys else "GROUP BY measure"
     return f"""
-WITH l AS ({LATEST_PRODUCT_RANK_SQL}),
+WITH l AS ({NEWEST_RANKS_SQL}),
 m AS (SELECT {sel}'rank_position' AS measure, rank_position::DOUBLE AS value FROM l
       UNION ALL SELECT {sel}'price_on_date' AS measure, price_on_date::DOUBLE AS value FROM l)
 SELECT {sel}measure, COUNT(value) AS count, AVG(value) AS mean, stddev_samp(value) AS std, MIN(value) AS min,
@@ -266,7 +276,7 @@ DESCRIBE_LATEST_RANK_SQL = _describe_sql("")
 DESCRIBE_BY_CATEGORY_SQL = _describe_sql("category")
 
 PRICE_BOX_STATS_SQL = f"""
-WITH l AS ({LATEST_PRODUCT_RANK_SQL}),
+WITH l AS ({NEWEST_RANKS_SQL}),
 v AS (SELECT category, price_on_date::DOUBLE AS v FROM l WHERE price_on_date IS NOT NULL),
 q AS (SELECT category, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
              quantile_cont(v, 0.75) AS q3 FROM v GROUP BY category),

@@ -1,9 +1,7 @@
 """Approximate dashboard figures for very large listing, detail and review tables.
 
-Sketches keep these single-pass and mergeable: HyperLogLog++ for distinct
-products, Greenwald-Khanna for price quartiles. Small groups, where a sketch's
-relative error is most visible, are recounted exactly in a second, bounded
-pass.
+Sketches keep these single-pass and mergeable: theta sketches for distinct
+products, Greenwald-Khanna for price quartiles.
 """
 
 from __future__ import annotations
@@ -13,10 +11,8 @@ from pyspark.sql import functions as F
 
 from rankwise.operators.refresh import first_listed_category
 
-# HyperLogLog++ relative standard deviation; 1% keeps 5% error at five sigma.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Theta sketches keep up to two to this power of hashed values.
+SKETCH_LOG_SIZE = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -24,19 +20,13 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_products(listings: DataFrame) -> DataFrame:
     """Distinct products per (category, listing day), approximately.
 
-    Estimates come from one HLL++ aggregate; groups estimated below
-    ``EXACT_BELOW`` are recounted exactly from a de-duplicated
-    (category, day, asin) projection restricted to those groups, so every
-    small count is exact and large ones stay within the sketch's error.
+    One theta sketch per group, which holds up to ``2 ** SKETCH_LOG_SIZE`` products
+    exactly and estimates larger numbers with a deviation below 1%.
     """
-    rows = listings.select("category", F.to_date("scraped_at").alias("date"), "asin")
-    est = rows.groupBy("category", "date").agg(
-        F.approx_count_distinct("asin", DISTINCT_RSD).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("category", "date")
-    exact = (rows.join(small, ["category", "date"], "left_semi").distinct()
-             .groupBy("category", "date").agg(F.count("asin").alias("exact")))
-    return (est.join(exact, ["category", "date"], "left")
-            .select("category", "date", F.coalesce("exact", "estimate").cast("long").alias("products")))
+    # Sketches skip empty strings, so each code gets a character in front.
+    code = F.concat(F.lit("p"), F.col("asin"))
+    return (listings.groupBy("category", F.to_date("scraped_at").alias("date"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(code, SKETCH_LOG_SIZE)).cast("long").alias("products")))
 
 
 def detail_categories(details: DataFrame, products: DataFrame, listings: DataFrame) -> DataFrame:

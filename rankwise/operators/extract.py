@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from rankwise.functions.values import byline_date_text, byline_location
 from rankwise.session import ship_package
 
-# Large pages: keep Arrow batches small so a batch of pages fits in a worker.
-PAGES_PER_ARROW_BATCH = 256
-
 CARD_TYPE = "struct<asin:string, name:string, href:string, url:string, image_url:string>"
 LISTING_PARSE_SCHEMA = (
     "category string, scraped_at timestamp_ntz, page_no int, title string, card_count int, "
@@ -36,14 +33,6 @@ PRODUCT_PARSE_SCHEMA = (
     f"reviews array<{REVIEW_TYPE}>")
 
 
-def _small_batches(df: DataFrame) -> None:
-    ship_package(df.sparkSession)
-    conf = df.sparkSession.conf
-    current = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > PAGES_PER_ARROW_BATCH:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_ARROW_BATCH))
-
-
 def _parse_listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from rankwise.functions.pages import read_listing_page
 
@@ -60,26 +49,23 @@ def _parse_listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                             "next_url": nexts, "cards": cards})
 
 
-def distinct_listing_pages(pages: DataFrame) -> DataFrame:
-    """A page stored twice counts once: (category, scraped_at, page_no) is its key."""
-    return pages.dropDuplicates(["category", "scraped_at", "page_no"])
-
-
 def parse_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
     """One row per distinct listing page with its title, card count, next
     link and an array of its cards in page order.
 
     Each page is read with its marketplace's name class and base URL, found
     through its category (a dimension joined by key; the optimizer broadcasts
-    it only while its measured size is under the broadcast threshold).
+    it only while its measured size is under the broadcast threshold). A page
+    stored twice counts once; copies are removed from the small parsed rows, so
+    no markup is shuffled.
     """
-    _small_batches(pages)
+    ship_package(pages.sparkSession)
     config = (categories.select("category", "marketplace")
               .join(marketplaces.select("marketplace", "base_url", "title_class"), "marketplace", "left")
               .select("category", "base_url", "title_class"))
-    rows = (distinct_listing_pages(pages).select("category", "scraped_at", "page_no", "html")
-            .join(config, "category", "left"))
-    return rows.mapInPandas(_parse_listing_batches, LISTING_PARSE_SCHEMA)
+    rows = pages.select("category", "scraped_at", "page_no", "html").join(config, "category", "left")
+    return (rows.mapInPandas(_parse_listing_batches, LISTING_PARSE_SCHEMA)
+            .dropDuplicates(["category", "scraped_at", "page_no"]))
 
 
 def extract_listing_items(parsed: DataFrame) -> DataFrame:
@@ -124,7 +110,7 @@ def parse_product_pages(pages: DataFrame) -> DataFrame:
     """One row per stored product-page visit with every extracted field:
     price, page ASIN, brand, rating and review-count text, the five star
     shares, and the page's distinct reviews."""
-    _small_batches(pages)
+    ship_package(pages.sparkSession)
     cols = ["run_id", "seq", "asin", "url", "scraped_at", "html", "error_kind", "error_message"]
     return pages.select(*cols).mapInPandas(_parse_product_batches, PRODUCT_PARSE_SCHEMA)
 

@@ -37,7 +37,7 @@ def rank_trend(obs: DataFrame) -> DataFrame:
         F.max_by("rank_position", "t").alias("last_rank"), F.max("rank_position").alias("max_rank"))
     n = F.col("observations").cast("double")
     den = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("observations") >= 3) & (den != 0),
+    slope = F.when(den != 0,
                    (n * F.col("str") - F.col("st") * F.col("sr")) / den).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope)
     return fit.withColumn("intercept", (F.col("sr") - F.col("slope") * F.col("st")) / n)

@@ -286,10 +286,6 @@ def mark_details_loaded(products: DataFrame, details: DataFrame) -> DataFrame:
     return _mark(products, details, "has_details", "last_details_scrape")
 
 
-def rank_history_last_days(history: DataFrame) -> DataFrame:
-    return history.groupBy("asin").agg(F.max(F.to_date("scraped_at")).alias("last_day"))
-
-
 
 # Plain SQL (DuckDB) stating each result row by row, used to test the
 # set-based operators above against a direct reading of the rules.

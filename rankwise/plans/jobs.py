@@ -74,8 +74,11 @@ def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.upsert_price_history(t.price_history, t.product_details)
 
 
-def insert_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.insert_new_reviews(None, _wh(spark, data_dir).reviews)
+def insert_new_reviews(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The deduplicated reviews; new and skipped rows per load are written to ``out`` (default: a scratch folder)."""
+    reviews = _wh(spark, data_dir).reviews
+    W.review_load_counts(None, reviews).write.parquet(f"{out or scratch_path(spark, 'review-load')}/counts")
+    return W.insert_new_reviews(None, reviews)
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,13 +359,16 @@ def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.detail_run_stats(_attempts(_wh(spark, data_dir)))
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _wh(spark, data_dir)
-    out = None
+def check_constraints(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rejected raw rows with their reasons; the valid rows of each table are landed
+    unchanged under ``out`` (default: a scratch folder)."""
+    t, out = _wh(spark, data_dir), out or scratch_path(spark, "valid-rows")
+    found = []
     for name in ["best_sellers", "product_details", "reviews"]:
-        _, rejects = C.check_constraints(t.table(name), name)
-        out = rejects if out is None else out.unionByName(rejects)
-    return out
+        valid, rejects = C.check_constraints(t.table(name), name)
+        valid.write.parquet(f"{out}/{name}")
+        found.append(rejects)
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def price_history_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,3 @@ LISTING_COLUMNS = ["category", "rank_position", "asin", "product_name", "product
                    "loaded_at", "seq"]
 DETAIL_COLUMNS = ["asin", "brand", "price", "avg_rating", "total_reviews", "rating_distribution",
                   "scraped_at", "loaded_at", "seq"]
-
-
-def schema(name: str) -> T.StructType:
-    return T._parse_datatype_string(DDL[name])

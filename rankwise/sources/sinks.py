@@ -41,18 +41,14 @@ def month_column(date_col: str) -> F.Column:
 
 
 def append_listings(rows: DataFrame, root: str, as_of: dt.datetime | str) -> str | None:
-    """Land one listing run's rows by month of ``scraped_at``; an empty batch
-    writes nothing."""
-    if rows.isEmpty():
-        return None
+    """Land one listing run's rows by month of ``scraped_at``; an empty
+    batch removes the rows of an earlier attempt."""
     return write_batch(rows.withColumn("month", month_column("scraped_at")), root, "best_sellers",
                        batch_id_of(as_of), ["month"])
 
 
 def append_details(rows: DataFrame, root: str, as_of: dt.datetime | str) -> str | None:
-    """Land one detail run's rows (one per saved visit) by month."""
-    if rows.isEmpty():
-        return None
+    """Land one detail run's rows (one per saved visit) by month, as :func:`append_listings`."""
     return write_batch(rows.withColumn("month", month_column("loaded_at")), root, "product_details",
                        batch_id_of(as_of), ["month"])
 

@@ -20,7 +20,7 @@ from rankwise.functions.ordering import first_arrival
 from rankwise.operators import warehouse as W
 from rankwise.plans import replay as RP
 from rankwise.schemas import PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
 
 TAGGED_SCHEMA = ("tag STRING, asin STRING, category STRING, rank_position INT, product_name STRING, "
                  "product_url STRING, price DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
@@ -52,7 +52,7 @@ def tag_raw_rows(listings: DataFrame, details: DataFrame) -> DataFrame:
 class CoreStream:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = state_buckets(spark, root, buckets)
         self.base = KeyedState(spark, f"{root}/base_history", HISTORY_SCHEMA)
         self.history = KeyedState(spark, f"{root}/rank_history", HISTORY_SCHEMA)
         self.firsts = KeyedState(spark, f"{root}/first_listings", FIRSTS_SCHEMA)

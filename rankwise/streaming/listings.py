@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
 
 PAGES_SCHEMA = f"category STRING, scraped_at TIMESTAMP_NTZ, page_no INT, cards ARRAY<{X.CARD_TYPE}>, part STRING"
 ROWS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, rank_position INT, asin STRING, product_name STRING, "
@@ -28,7 +28,7 @@ class ListingPageStream:
         self.spark = spark
         self.categories = categories
         self.marketplaces = marketplaces
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = state_buckets(spark, root, buckets)
         self.pages = KeyedState(spark, f"{root}/pages", PAGES_SCHEMA)
         self.rows = KeyedState(spark, f"{root}/rows", ROWS_SCHEMA)
         self.log = BatchLog(spark, root)
@@ -89,7 +89,7 @@ class ListingQualityStream:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = state_buckets(spark, root, buckets)
         self.counts = KeyedState(spark, f"{root}/counts", COUNTS_SCHEMA)
         self.log = BatchLog(spark, root)
 

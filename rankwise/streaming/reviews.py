@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators.warehouse import first_review_copies
 from rankwise.schemas import REVIEW_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, default_buckets, parts_of
+from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
 
 STATE_SCHEMA = ("asin STRING, review_id STRING, rating INT, review_date DATE, country STRING, title STRING, "
                 "review_text STRING, verified_purchase BOOLEAN, helpful_count STRING, scraped_at TIMESTAMP_NTZ, "
@@ -27,7 +27,7 @@ class ReviewStream:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = state_buckets(spark, root, buckets)
         self.state = KeyedState(spark, f"{root}/reviews", STATE_SCHEMA)
         self.report = KeyedState(spark, f"{root}/report", REPORT_SCHEMA, append_only=True)
         self.log = BatchLog(spark, root)

@@ -43,10 +43,20 @@ def touch(spark: SparkSession, p: str) -> None:
     out.close()
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """State buckets follow the session's shuffle partitioning, so the layout
-    grows with the cluster it runs on."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def state_buckets(spark: SparkSession, root: str, wanted: int | None = None) -> int:
+    """Number of hash buckets of the state under ``root``.
+
+    A new state takes ``wanted``, or else the session's shuffle partitioning, and
+    keeps the number in its folder: a stream that restarts with other
+    settings finds its keys in the same buckets.
+    """
+    folder = f"{root.rstrip('/')}/_buckets"
+    kept = list_dirs(spark, folder, "n=")
+    if kept:
+        return int(kept[0][2:])
+    n = wanted or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    _fs(spark, folder).mkdirs(_path(spark, f"{folder}/n={n}"))
+    return n
 
 
 def bucket_of(*cols: str, buckets: int = 64) -> Column:

@@ -128,7 +128,7 @@ def _ols(points):
     stt = sum(t * t for t, _ in points)
     s_tr = sum(t * r for t, r in points)
     den = n * stt - st * st
-    slope = (n * s_tr - st * sr) / den if n >= 3 and den != 0 else 0.0
+    slope = (n * s_tr - st * sr) / den if den != 0 else 0.0
     return (sr - slope * st) / n, slope
 
 

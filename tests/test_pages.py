@@ -109,3 +109,24 @@ def test_product_pages_through_spark(spark):
     reviews = C.normalize_reviews(X.extract_reviews(parsed)).collect()
     assert [(r["review_id"], r["rating"], r["country"], r["review_date"], r["review_text"]) for r in reviews] == [
         ("A", 5, "Spain", dt.date(2026, 1, 4), "Works well")]
+
+
+def test_text_with_a_bare_angle_bracket_is_one_piece():
+    page = read_listing_page('<div id="gridItemRoot"><div class="t"> Cable A < B <b> 2 m </b></div></div>', "t", BASE)
+    assert page["cards"][0]["name"] == "Cable A < B2 m"
+
+
+def test_product_fields_fall_back_to_the_next_source():
+    # Made-up page for the test: an empty brand cell, a heading with markup, and ratings in second places.
+    page = read_product_page("""<table><tr><th>Brand</th><td> </td></tr>
+      <tr class="po-brand"><td class="a-span9"> Acme </td></tr>
+      <tr><th><b>ASIN</b> code</th><td>P1</td></tr></table>
+      <a id="acrCustomerReviewLink">1,204 ratings</a><span class="a-icon-alt">4.6 de 5 Estrellas</span>""")
+    assert (page["brand"], page["page_asin"], page["review_count_text"], page["rating_text"]) == ("Acme", "P1", "1,204", "4.6")
+
+
+def test_review_body_keeps_all_its_text():
+    # Made-up review for the test.
+    page = read_product_page("""<li data-hook="review" id="A"><span data-hook="review-body">Before
+      <span class="cr-original-review-content">inside</span> after</span></li>""")
+    assert page["reviews"][0]["body"] == "Before inside after"

@@ -98,6 +98,15 @@ def test_number_rows_is_a_total_numbering(spark):
     assert {r["k"]: r["n"] for r in w.collect()} == {r["k"]: r["n"] for r in got}
 
 
+def test_number_rows_of_many_rows_has_no_gaps(spark):
+    df = spark.range(0, 400_000, 1, 8).select(F.xxhash64("id").alias("k"), F.lit("x" * 20).alias("other"))
+    got = number_rows(df, [F.col("k")], "n")
+    seen = got.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(seen) == (400_000, 1, 400_000)
+    ordered = got.orderBy("n").select("k", F.lag("k").over(Window.orderBy("n")).alias("before"))
+    assert ordered.where("before >= k").count() == 0
+
+
 def test_rank_trend_matches_least_squares(spark):
     import datetime as dt
     base = dt.datetime(2026, 2, 1, 6, 0)

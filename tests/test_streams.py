@@ -61,6 +61,20 @@ def test_review_stream_restart_equals_batch(spark):
     assert counts == proc2.result().count()
 
 
+def test_restart_with_other_partitioning_keeps_keys_together(spark):
+    t = Warehouse(spark, sf_dir(DATA))
+    root = tempfile.mkdtemp(prefix="review-buckets-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    SR.ReviewStream(spark, f"{root}/state").process(t.reviews, 0)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        proc = SR.ReviewStream(spark, f"{root}/state")
+        proc.process(t.reviews, 1)
+        _same(proc.result(), W.insert_new_reviews(None, t.reviews), "restart")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_replayed_micro_batch_changes_nothing(spark):
     t = Warehouse(spark, sf_dir(DATA))
     root = tempfile.mkdtemp(prefix="review-replay-")
