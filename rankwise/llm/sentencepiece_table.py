@@ -31,7 +31,7 @@ def splits_at_markers(model: bytes) -> bool:
     spec = proto.normalizer_spec
     return (spec.add_dummy_prefix and spec.escape_whitespaces and not spec.remove_extra_whitespaces
             and not spec.precompiled_charsmap and not proto.trainer_spec.treat_whitespace_as_suffix
-            and not any(re.search("[^▁]▁", p.piece) for p in proto.pieces))
+            and any(p.piece == "▁" for p in proto.pieces) and not any(re.search("[^▁]▁", p.piece) for p in proto.pieces))
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
@@ -54,8 +54,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=model)
         begin, end = (np.array([i], "<u4").tobytes() for i in (pieces.bos_id(), pieces.eos_id()))
-        table: dict[str, bytes] = {}
-        held = 0
+        # A space that ends a text is a marker without a word; the library has no ids for an empty text.
+        alone = np.array([pieces.piece_to_id("▁")], "<u4").tobytes()
+        markers = {" ": alone, "▁": alone} if by_word else {}
+        table, held = dict(markers), 0
         for batch in blocks(batches):
             ids = []
             for text in batch.column("text").fill_null("").to_pylist():
@@ -69,7 +71,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
                         table[word] = np.array(found, "<u4").tobytes()
                 ids.append(b"".join([begin, *map(table.__getitem__, words), end]))
                 if held > TABLE_CHARS:
-                    table, held = {}, 0
+                    table, held = dict(markers), 0
             decoded = [pieces.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary()),
                                    "decoded": pa.array(decoded, pa.string())})
