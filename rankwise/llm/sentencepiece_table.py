@@ -62,7 +62,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             ids = []
             for text in batch.column("text").fill_null("").to_pylist():
                 # The first word gets the marker that the library puts before a text.
-                words = MARKED_WORD.findall(" " + text) if by_word and text else [" " + text]
+                words = [] if not text else MARKED_WORD.findall(" " + text) if by_word else [" " + text]
                 new = [w for w in set(words) if w not in table]
                 if new:
                     held += sum(map(len, new))
