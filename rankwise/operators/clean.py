@@ -3,6 +3,8 @@ reviews, attempt statuses, and constraint checks with reasons."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +57,10 @@ def normalize_details(fields: DataFrame) -> DataFrame:
         (F.col("price_rejected") | F.col("rating_rejected")).alias("rejected"))
 
 
-def normalize_reviews(reviews: DataFrame) -> DataFrame:
+def normalize_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type extracted reviews: stars 1-5 (half to even), dates in three
-    formats, placeholders to NULL; ``bad_date`` flags impossible dates."""
+    formats, placeholders to NULL; ``bad_date`` flags impossible dates.
+    Columns in ``keep`` pass through."""
     staged = (reviews.withColumn("_loc", byline_location(F.col("byline")))
               .withColumn("_date_text", byline_date_text(F.col("byline"))))
     staged = with_review_date(staged.withColumn("_date_text", F.when(F.col("_date_text") != "", F.col("_date_text"))),
@@ -68,7 +71,7 @@ def normalize_reviews(reviews: DataFrame) -> DataFrame:
         blank_to_null(F.col("title")).alias("title"), blank_to_null(F.col("body")).alias("review_text"),
         F.col("verified").alias("verified_purchase"),
         F.when(F.col("helpful_text") != "", F.col("helpful_text")).alias("helpful_count"),
-        F.coalesce(F.col("bad_date"), F.lit(False)).alias("bad_date"))
+        F.coalesce(F.col("bad_date"), F.lit(False)).alias("bad_date"), *keep)
 
 
 def _content_status() -> F.Column:

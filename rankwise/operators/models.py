@@ -59,11 +59,13 @@ def rank_forecast(history: DataFrame, listings: DataFrame | None = None, horizon
 
 
 FEATURES = ["observations", "avg_rank", "best_rank", "last_rank", "std_rank", "top10_share", "slope",
-            "price", "avg_rating", "log_reviews", "has_detail"]
+            "log_price", "price_known", "days_known"]
 
 
-def entry_features(history: DataFrame, details: DataFrame, cutoff: dt.date | str) -> DataFrame:
-    """Per (asin, category), features from snapshots and detail rows before ``cutoff``."""
+def entry_features(history: DataFrame, products: DataFrame, details: DataFrame, prices: DataFrame,
+                   cutoff: dt.date | str) -> DataFrame:
+    """Per (asin, category), features known before ``cutoff``: its snapshots, its last
+    price (of a detail row or the price history) and the days since it was first seen."""
     before = F.col("scraped_at") < F.lit(str(cutoff)).cast("timestamp_ntz")
     obs = observed_ranks(history.where(before))
     stats = obs.groupBy("asin", "category").agg(
@@ -72,14 +74,14 @@ def entry_features(history: DataFrame, details: DataFrame, cutoff: dt.date | str
         F.avg((F.col("rank_position") <= 10).cast("double")).alias("top10_share"))
     trend = rank_trend(obs).select("asin", "category", F.col("observations").cast("double").alias("observations"),
                                    F.col("last_rank").cast("double").alias("last_rank"), "slope")
-    key = F.struct("scraped_at", "loaded_at", "seq")
-    latest = (details.where(before).groupBy("asin")
-              .agg(F.max_by(F.struct("price", "avg_rating", "total_reviews"), key).alias("d"))
-              .select("asin", F.col("d.price").cast("double").alias("price"),
-                      F.col("d.avg_rating").cast("double").alias("avg_rating"),
-                      F.log1p(F.col("d.total_reviews").cast("double")).alias("log_reviews"),
-                      F.lit(1.0).alias("has_detail")))
-    feats = stats.join(trend, ["asin", "category"]).join(latest, "asin", "left")
+    day = F.lit(str(cutoff)).cast("date")
+    seen = (details.where(before).select("asin", "price", F.to_date("scraped_at").alias("day"))
+            .unionByName(prices.select("asin", "price", F.col("price_date").alias("day")).where(F.col("day") < day)))
+    last = (seen.where("price > 0").groupBy("asin").agg(F.max_by("price", F.struct("day", "price")).alias("price"))
+            .select("asin", F.log(F.col("price").cast("double")).alias("log_price"), F.lit(1.0).alias("price_known")))
+    age = products.groupBy("asin").agg(
+        F.greatest(F.datediff(day, F.to_date(F.min("created_at"))), F.lit(0)).cast("double").alias("days_known"))
+    feats = stats.join(trend, ["asin", "category"]).join(last, "asin", "left").join(age, "asin", "left")
     return feats.fillna(0.0, subset=FEATURES)
 
 
@@ -92,15 +94,16 @@ def entry_labels(listings: DataFrame, start: dt.date | str, end: dt.date | str,
         F.max((F.col("rank_position") <= n).cast("double")).alias("label"))
 
 
-def top10_entry_model(history: DataFrame, details: DataFrame, listings: DataFrame,
-                      cutoff: str = "2026-03-01", end: str = "2026-04-01", holdout: float = 0.2) -> DataFrame:
+def top10_entry_model(history: DataFrame, products: DataFrame, details: DataFrame, prices: DataFrame,
+                      listings: DataFrame, cutoff: str = "2026-03-01", end: str = "2026-04-01",
+                      holdout: float = 0.2) -> DataFrame:
     """Fit P(product reaches a category top ten between ``cutoff`` and
     ``end``) on features before ``cutoff``; products hashed into the holdout
     share are scored but not trained on."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    data = (entry_features(history, details, cutoff)
+    data = (entry_features(history, products, details, prices, cutoff)
             .join(entry_labels(listings, cutoff, end), ["asin", "category"], "left")
             .fillna(0.0, subset=["label"])
             .withColumn("split", F.when(F.pmod(F.xxhash64("asin"), F.lit(100)) < int(holdout * 100), "test")

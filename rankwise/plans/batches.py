@@ -130,14 +130,14 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
                .select("asin", "brand", "price", "avg_rating", "total_reviews", "rating_distribution",
                        "scraped_at", _ts(as_of).alias("loaded_at"), F.col("visit_no").alias("seq")))
     visited = parsed.select("asin").distinct()
-    stored_reviews = W.first_review_copies(state.reviews.join(visited, "asin", "left_semi"), [])
-    stored_keys = stored_reviews.select("asin", "review_id")
-    page_reviews = reliable(C.normalize_reviews(X.extract_reviews(parsed))
+    stored_keys = state.reviews.join(visited, "asin", "left_semi").select("asin", "review_id").distinct()
+    page_reviews = reliable(C.normalize_reviews(X.extract_reviews(parsed), keep=["position"])
                             .join(ok.select("run_id", "seq", "visit_no", "scraped_at"), ["run_id", "seq"]))
     incoming = page_reviews.select(
         "asin", "review_id", "rating", "review_date", "country", "title", "review_text", "verified_purchase",
         "helpful_count", "scraped_at", _ts(as_of).alias("loaded_at"),
-        (F.col("visit_no") * 10000 + F.lit(0)).alias("seq"), "bad_date", "visit_no")
+        # Visits come in order, and so do the reviews of each page.
+        (F.shiftleft("visit_no", 20) + F.col("position")).alias("seq"), "bad_date", "visit_no")
     first_seen = (incoming.join(stored_keys, ["asin", "review_id"], "left_anti")
                   .groupBy("asin", "review_id").agg(F.min("visit_no").alias("visit_no")))
     added = first_seen.groupBy("visit_no").agg(F.count(F.lit(1)).cast("int").alias("reviews_added"))
@@ -154,23 +154,21 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
     products = W.mark_price_loaded(W.mark_details_loaded(state.products.join(loaded, "asin", "left_semi"),
                                                          details), details)
     # Only unpriced snapshots can change: those of a (product, day) with a detail row of
-    # the batch, and those whose flag claims a price they lack (the flag is restated).
+    # the batch, and the few whose flag claims a price they lack (the flag is restated).
     days = (details.where(F.col("scraped_at").isNotNull())
-            .select(F.col("asin").alias("_asin"), F.to_date("scraped_at").alias("_day"), F.lit(True).alias("_hit"))
-            .distinct())
-    unpriced = state.rank_history.where(F.col("price_on_date").isNull())
-    open_history = (unpriced.join(days, (F.col("asin") == F.col("_asin"))
-                                  & (F.to_date("scraped_at") == F.col("_day")), "left")
-                    .where(F.col("_hit").isNotNull() | ~F.col("has_price_this_date").eqNullSafe(F.lit(False)))
-                    .select(*RANK_HISTORY_COLUMNS))
+            .select(F.col("asin").alias("_asin"), F.to_date("scraped_at").alias("_day")).distinct())
+    unpriced = state.rank_history.where(F.col("price_on_date").isNull()).select(*RANK_HISTORY_COLUMNS)
+    same_day = (F.col("asin") == F.col("_asin")) & (F.to_date("scraped_at") == F.col("_day"))
+    misflagged = unpriced.where(~F.col("has_price_this_date").eqNullSafe(F.lit(False)))
+    open_history = unpriced.join(days, same_day, "left_semi").unionByName(misflagged.join(days, same_day, "left_anti"))
     empty = state.rank_history.limit(0).select("asin", "category", "rank_position", "scraped_at", "loaded_at")
     price_keys = (W.saved_prices(details).select("asin", F.to_date("loaded_at").alias("price_date"))
                   .distinct())
     stored_prices = state.price_history.join(price_keys, ["asin", "price_date"], "left_semi")
     return DetailBatch(attempts=log, details=details.select(*DETAIL_COLUMNS),
                        price_history=W.upsert_price_history(stored_prices, details),
-                       reviews=W.unseen_reviews(stored_reviews, savable),
-                       review_counts=W.review_load_counts(stored_reviews, savable),
+                       reviews=W.unseen_reviews(stored_keys, savable),
+                       review_counts=W.review_load_counts(stored_keys, savable),
                        products=products, rank_history=W.backfill_rank_price(open_history, empty, details))
 
 

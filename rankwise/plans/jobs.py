@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankwise.operators import analysis as E
 from rankwise.operators import approx as A
+from rankwise.operators import catalog as K
 from rankwise.operators import models as M
+from rankwise.operators import prices as P
 from rankwise.plans import adhoc as AH
 from rankwise.plans import replay as RP
 from rankwise.plans import batches as B
@@ -478,7 +480,7 @@ def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top10_entry_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
-    return M.top10_entry_model(t.rank_history, t.product_details, t.best_sellers)
+    return M.top10_entry_model(t.rank_history, t.products, t.product_details, t.price_history, t.best_sellers)
 
 
 def rank_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,8 +495,7 @@ def rank_forecast_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top10_entry_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC, loss and calibration of the top-ten entry model per category."""
-    t = _wh(spark, data_dir)
-    return M.entry_model_evaluation(M.top10_entry_model(t.rank_history, t.product_details, t.best_sellers))
+    return M.entry_model_evaluation(top10_entry_model(spark, data_dir))
 
 
 def replay_core_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,5 +503,35 @@ def replay_core_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.replay_core_history(t.products, t.best_sellers, t.product_details)
 
 
+# Catalogue, history and price reports ---------------------------------------
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return K.product_catalog(t.products, t.product_details, t.rank_history, t.price_history)
+
+
+def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return K.product_change_history(t.products, t.best_sellers)
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return K.warehouse_audit(t.products, t.rank_history, t.price_history)
+
+
+def review_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.review_load_report(_wh(spark, data_dir).reviews)
+
+
+def price_change_rank_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.price_change_rank_response(upsert_price_history(spark, data_dir), backfill_rank_price(spark, data_dir))
+
+
+def seasonal_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _wh(spark, data_dir)
+    return P.seasonal_price_trends(upsert_price_history(spark, data_dir), t.products, t.best_sellers)
+
+
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return AH.warehouse_sql(spark, data_dir)

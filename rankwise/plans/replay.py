@@ -8,22 +8,20 @@ scrape day and its load day, and both refreshes and detail loads move
 that day's first detail load can refresh, so each product's events are first
 reduced, with partial aggregates, to one row per (load day, scrape day) for
 listings and one row per load day for details. The sequential replay then
-runs per product over those few rows, in one ``mapInPandas`` pass over
-partitions hash-partitioned and sorted by ``asin``, bounded by the
-time span rather than by how often the product is listed. Across tables a
+runs per product over those few rows, as a fold over an array of its load days,
+bounded by the time span rather than by how often the product is listed. Across tables a
 detail row is earlier than a listing row only when its ``loaded_at`` is
 strictly smaller.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators.warehouse import saved_prices, valid_listing_rows
-from rankwise.schemas import DDL, PRODUCT_COLUMNS
+from rankwise.schemas import PRODUCT_COLUMNS
 
 EVENT_SCHEMA = (
     "asin STRING, kind STRING, load_day DATE, l_loaded TIMESTAMP_NTZ, l_seq BIGINT, scraped_day DATE, "
@@ -93,102 +91,60 @@ def product_events(products: DataFrame, listings: DataFrame, details: DataFrame)
     return stored_events(products).unionByName(listing_events(listings)).unionByName(detail_events(details))
 
 
-def _missing(v) -> bool:
-    return v is None or (not isinstance(v, str) and pd.isna(v))
-
-
-def _later(a, b):
-    if _missing(a):
-        return b
-    if _missing(b):
-        return a
-    return max(a, b)
-
-
-def _day(ts):
-    return None if _missing(ts) else pd.Timestamp(ts).date()
-
-
-def replay_product(rows: list[dict]) -> dict | None:
-    """Replay one product's stored row and compacted events in load order."""
-    state = None
-    by_day: dict = {}
-    for r in rows:
-        if r["kind"] == "P":
-            state = {"asin": r["asin"], "product_name": r["product_name"], "product_url": r["product_url"],
-                     "category": r["p_category"], "has_details": bool(r["has_details"]),
-                     "has_price_history": bool(r["has_price_history"]),
-                     "last_details_scrape": r["last_details_scrape"], "last_price_scrape": r["last_price_scrape"],
-                     "created_at": r["created_at"], "updated_at": r["updated_at"]}
-        else:
-            by_day.setdefault(_day(r["load_day"]), []).append(r)
-    for day in sorted(by_day):
-        cands = sorted((r for r in by_day[day] if r["kind"] == "L"), key=lambda r: (r["l_loaded"], r["l_seq"]))
-        det = next((r for r in by_day[day] if r["kind"] == "D"), None)
-        since = None
-        if state is None:
-            if not cands:
-                continue
-            c = cands[0]
-            state = {"asin": c["asin"], "product_name": c["name"], "product_url": c["url"] or "",
-                     "category": c["category"], "has_details": False, "has_price_history": False,
-                     "last_details_scrape": None, "last_price_scrape": None,
-                     "created_at": c["l_loaded"], "updated_at": c["l_loaded"]}
-            since = c["l_loaded"]
-        else:
-            updated_day = _day(state["updated_at"])
-            for c in cands:
-                if det is not None and det["d_first"] < c["l_loaded"]:
-                    break
-                if updated_day is None or (_day(c["scraped_day"]) > updated_day and day > updated_day):
-                    state.update(product_name=c["name"], product_url=c["url"] or "", category=c["category"],
-                                 updated_at=c["l_loaded"])
-                    break
-        if det is not None and (since is None or det["d_max"] >= since):
-            state["has_details"] = True
-            state["last_details_scrape"] = _later(state["last_details_scrape"], det["d_max"])
-            state["updated_at"] = _later(state["updated_at"], det["d_max"])
-            p = det["p_max"]
-            if not _missing(p) and (since is None or p >= since):
-                state["has_price_history"] = True
-                state["last_price_scrape"] = _later(state["last_price_scrape"], p)
-    return state
-
-
-def _replay_partitions(batches):
-    """Replay the products of one partition, whose rows arrive sorted by asin
-    (a product's rows may straddle two Arrow batches)."""
-    pending: list[dict] = []
-    out: list[dict] = []
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if pending and row["asin"] != pending[0]["asin"]:
-                state = replay_product(pending)
-                if state is not None:
-                    out.append(state)
-                pending = []
-            pending.append(row)
-        if out:
-            yield pd.DataFrame(out, columns=PRODUCT_COLUMNS)
-            out = []
-    if pending:
-        state = replay_product(pending)
-        if state is not None:
-            yield pd.DataFrame([state], columns=PRODUCT_COLUMNS)
+_STATE = [c for c in PRODUCT_COLUMNS if c != "asin"]
+
+
+def _replay_day(state: Column, day: Column) -> Column:
+    """A product's dimension row after one load day; NULL while the product is unknown."""
+    updated = F.to_date(state["updated_at"])
+
+    def refreshes(listing: Column) -> Column:
+        in_time = day["d_first"].isNull() | (listing["l_loaded"] <= day["d_first"])
+        due = updated.isNull() | ((listing["scraped_day"] > updated) & (day["load_day"] > updated))
+        return state.isNull() | (in_time & due)
+
+    def after(listing: Column) -> Column:
+        known, listed = state.isNotNull(), listing.isNotNull()
+        # Details loaded before a product's first listing have nothing to mark.
+        counts = known | (day["d_max"] >= listing["l_loaded"])
+        detailed = F.when(counts, day["d_max"])
+        priced = F.when(known | (day["p_max"] >= listing["l_loaded"]), day["p_max"])
+
+        def pick(new: Column, old: str) -> Column:
+            return F.when(listed, new).otherwise(state[old])
+
+        row = {
+            "product_name": pick(listing["name"], "product_name"),
+            "product_url": pick(F.coalesce(listing["url"], F.lit("")), "product_url"),
+            "category": pick(listing["category"], "category"),
+            "has_details": F.coalesce(state["has_details"], F.lit(False)) | detailed.isNotNull(),
+            "has_price_history": F.coalesce(state["has_price_history"], F.lit(False)) | priced.isNotNull(),
+            "last_details_scrape": F.greatest(state["last_details_scrape"], detailed),
+            "last_price_scrape": F.greatest(state["last_price_scrape"], priced),
+            "created_at": F.when(known, state["created_at"]).otherwise(listing["l_loaded"]),
+            "updated_at": F.greatest(pick(listing["l_loaded"], "updated_at"), detailed)}
+        return F.when(known | listed, F.struct(*[row[c].alias(c) for c in _STATE]))
+
+    # A one-element array gives the chosen listing a name, so it is looked up once.
+    chosen = F.array(F.get(F.filter(day["listings"], refreshes), F.lit(0)))
+    return F.get(F.transform(chosen, after), F.lit(0))
 
 
 def replay_core_history(products: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """The product dimension after replaying every raw load in arrival order."""
-    from rankwise.session import ship_package
-
-    ship_package(products.sparkSession)
     return replay_events(product_events(products, listings, details))
 
 
 def replay_events(events: DataFrame) -> DataFrame:
     """The dimension rows of the products present in ``events``."""
-    from rankwise.session import ship_package
-
-    ship_package(events.sparkSession)
-    ordered = events.repartition("asin").sortWithinPartitions("asin")
-    return ordered.mapInPandas(_replay_partitions, DDL["products"])
+    stored = F.struct("product_name", "product_url", F.col("p_category").alias("category"),
+                      *[c for c in _STATE if c not in ("product_name", "product_url", "category")])
+    listing = F.struct("l_loaded", "l_seq", "scraped_day", "name", "url", "category")
+    by_day = events.groupBy("asin", "load_day").agg(
+        F.max(F.when(F.col("kind") == "P", stored)).alias("stored"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "L", listing))).alias("listings"),
+        F.min("d_first").alias("d_first"), F.max("d_max").alias("d_max"), F.max("p_max").alias("p_max"))
+    day = F.when(F.col("load_day").isNotNull(), F.struct("load_day", "listings", "d_first", "d_max", "p_max"))
+    products = by_day.groupBy("asin").agg(F.max("stored").alias("stored"), F.sort_array(F.collect_list(day)).alias("days"))
+    state = F.filter(F.array(F.aggregate("days", F.col("stored"), _replay_day)), lambda s: s.isNotNull())
+    return products.select("asin", F.inline(state)).select(*PRODUCT_COLUMNS)

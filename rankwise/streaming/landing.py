@@ -14,9 +14,9 @@ from rankwise.schemas import DDL
 
 
 def land_by_day(df: DataFrame, path: str, ts_col: str = "loaded_at") -> str:
-    """Write ``df`` under ``path/load_day=YYYY-MM-DD/``, one file per day."""
+    """Write ``df`` under ``path/load_day=YYYY-MM-DD/``: a small day in one file, a large one in several."""
     day = F.date_format(F.col(ts_col), "yyyy-MM-dd")
-    (df.withColumn("load_day", F.coalesce(day, F.lit("unknown"))).repartition("load_day")
+    (df.withColumn("load_day", F.coalesce(day, F.lit("unknown"))).hint("rebalance", F.col("load_day"))
      .write.mode("overwrite").partitionBy("load_day").parquet(path))
     return path
 

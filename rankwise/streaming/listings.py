@@ -47,9 +47,10 @@ class ListingPageStream:
         part = bucket_of("category", "scraped_at", buckets=self.buckets)
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         parsed = (X.parse_listing_pages(batch, self.categories, self.marketplaces)
-                  .select("category", "scraped_at", "page_no", "cards").withColumn("part", part))
+                  .select("category", "scraped_at", "page_no", "cards").withColumn("part", part).persist())
         parts = parts_of(parsed, F.col("part"))
         if not parts:
+            parsed.unpersist()
             self.log.mark(batch_id)
             return
         pages = (self.pages.read(parts, v - 1).unionByName(parsed)
@@ -68,6 +69,7 @@ class ListingPageStream:
                 .unionByName(ranked))
         self.pages.write(pages, v, F.col("part"), parts)
         self.rows.write(rows, v, F.col("part"), parts)
+        parsed.unpersist()
         self.log.mark(batch_id)
 
     def result(self) -> DataFrame:

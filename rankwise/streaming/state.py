@@ -109,7 +109,8 @@ class KeyedState:
             if not self.append_only:
                 older = older.where(~part.isin(list(parts))) if parts else older
             rows = older.unionByName(df.select(*older.columns))
-        (rows.withColumn("_p", part).repartition("_p")
+        # Small parts stay in one file each; adaptive execution splits large ones.
+        (rows.withColumn("_p", part).hint("rebalance", F.col("_p"))
          .write.mode("overwrite").partitionBy("_p").parquet(path))
         if full:
             touch(self.spark, f"{path}/_FULL")

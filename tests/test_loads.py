@@ -73,8 +73,7 @@ def test_detail_load_reviews_added_matches_python(spark):
     t = Warehouse(spark, sf_dir("sf0.01"))
     batch = B.detail_batch(t, t.product_pages, AS_OF, force=True)
     log = {(r["run_id"], r["seq"]): r for r in batch.attempts.collect()}
-    stored = {(r["asin"], r["review_id"]) for r in t.reviews.where("rating IS NULL OR rating BETWEEN 1 AND 5")
-              .select("asin", "review_id").collect()}
+    stored = {(r["asin"], r["review_id"]) for r in t.reviews.select("asin", "review_id").collect()}
     seen = set(stored)
     visits = sorted(t.product_pages.collect(), key=lambda r: (r["scraped_at"], r["run_id"], r["seq"]))
     for v in visits:
