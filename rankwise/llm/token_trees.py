@@ -39,10 +39,9 @@ class Counter:
     def count(self, parts: list[str]) -> list[int]:
         if self.held > TABLE_CHARS:
             self.table, self.held = {}, 0
-        new = [p for p in set(parts) if p not in self.table]
-        if new:
-            self.held += sum(map(len, new))
-            self.table.update(zip(new, map(len, self.encoding.encode_ordinary_batch(new, num_threads=1))))
+        for part in set(parts).difference(self.table):
+            self.held += len(part)
+            self.table[part] = len(self.encoding.encode_ordinary(part))
         return [self.table[p] for p in parts]
 
 
