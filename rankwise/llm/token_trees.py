@@ -48,7 +48,7 @@ class Counter:
 def _sums(values: list[int], slots: int) -> np.ndarray:
     """The values in order, dealt evenly into ``slots`` sums."""
     totals = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return np.diff(totals[np.linspace(0, len(values), slots + 1).astype(int)])
+    return np.diff(totals[np.arange(slots + 1) * len(values) // slots])
 
 
 class Tree:
