@@ -55,11 +55,11 @@ def sturges_bins(n: Column) -> Column:
 
 
 def histogram(df: DataFrame, value: str, edge_keys: Sequence[str],
-              group_keys: Sequence[str]) -> DataFrame:
+              group_keys: Sequence[str], bins: int | None = None) -> DataFrame:
     """Equal-width histogram with edges shared per ``edge_keys``.
 
     Edges span the least to the greatest non-NULL value of each edge group with
-    Sturges' bin count; bins are closed on the left, the last one also on the
+    ``bins`` bins (default: Sturges' count); bins are closed on the left, the last one also on the
     right; a single distinct value gives one bin [v, v]. Counting happens per
     ``edge_keys + group_keys`` and drops rows whose group is NULL. Only bins
     holding values are returned.
@@ -79,7 +79,7 @@ def histogram(df: DataFrame, value: str, edge_keys: Sequence[str],
         joined = counted.select("*", one.getField("_lo").alias("_lo"), one.getField("_hi").alias("_hi"),
                                 one.getField("_n").alias("_n"))
     joined = joined.withColumn("_bins", F.when(F.col("_lo") == F.col("_hi"), F.lit(1))
-                               .otherwise(sturges_bins(F.col("_n"))))
+                               .otherwise(F.lit(bins) if bins else sturges_bins(F.col("_n"))))
     width = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
     raw = F.floor((F.col("_hv") - F.col("_lo")) / width)
     idx = F.when(F.col("_lo") == F.col("_hi"), F.lit(0)).otherwise(

@@ -95,14 +95,14 @@ def describe_by_category(latest: DataFrame) -> DataFrame:
     return _describe(latest, ["category"])
 
 
-def price_histogram_by_brand(latest: DataFrame) -> DataFrame:
+def price_histogram_by_brand(latest: DataFrame, bins: int | None = None) -> DataFrame:
     """Latest prices binned by brand, with bin edges per category."""
-    return histogram(latest, "price_on_date", ["category"], ["brand"])
+    return histogram(latest, "price_on_date", ["category"], ["brand"], bins)
 
 
-def price_histogram_by_category(latest: DataFrame) -> DataFrame:
+def price_histogram_by_category(latest: DataFrame, bins: int | None = None) -> DataFrame:
     """Latest prices binned by category, with one set of edges for all."""
-    return histogram(latest, "price_on_date", [], ["category"])
+    return histogram(latest, "price_on_date", [], ["category"], bins)
 
 
 def price_box_stats(latest: DataFrame) -> DataFrame:
@@ -156,14 +156,14 @@ def most_volatile_products(stats: DataFrame, k: int = 5) -> DataFrame:
                       "category", "std_rank", "observations")
 
 
-def top_price_histogram(top: DataFrame) -> DataFrame:
+def top_price_histogram(top: DataFrame, bins: int | None = None) -> DataFrame:
     """Newest detail prices of top-ten rows binned by category, shared edges."""
-    return histogram(top, "price", [], ["category"])
+    return histogram(top, "price", [], ["category"], bins)
 
 
-def top_brand_frequency(top: DataFrame) -> DataFrame:
+def top_brand_frequency(top: DataFrame, bins: int | None = None) -> DataFrame:
     """Distribution of top-ten counts by brand, shared edges."""
-    return histogram(top, "times_top_10", [], ["brand"])
+    return histogram(top, "times_top_10", [], ["brand"], bins)
 
 
 def top_countries_counts(rows: DataFrame, k: int) -> DataFrame:

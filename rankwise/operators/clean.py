@@ -46,15 +46,15 @@ def assign_ranks(items: DataFrame) -> DataFrame:
     return items.withColumn("rank_position", F.row_number().over(w).cast("int"))
 
 
-def normalize_details(fields: DataFrame) -> DataFrame:
+def normalize_details(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the extracted product fields; ``rejected`` flags a price or rating
-    the detail table cannot hold (that value is then NULL)."""
+    the detail table cannot hold (that value is then NULL). Columns in ``keep`` pass through."""
     typed = with_rating(with_price(fields, "price_text"), "rating_text")
     return typed.select(
         "run_id", "seq", "asin", "price", "avg_rating",
         parse_review_count(F.col("review_count_text")).alias("total_reviews"),
         blank_to_null(F.col("brand")).alias("brand"),
-        (F.col("price_rejected") | F.col("rating_rejected")).alias("rejected"))
+        (F.col("price_rejected") | F.col("rating_rejected")).alias("rejected"), *keep)
 
 
 def normalize_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

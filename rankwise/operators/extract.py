@@ -11,7 +11,7 @@ optimizer cannot prune through Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ REVIEW_TYPE = ("struct<review_id:string, stars_text:string, byline:string, title
                "verified:boolean, helpful_text:string>")
 PRODUCT_PARSE_SCHEMA = (
     "run_id string, seq bigint, asin string, url string, scraped_at timestamp_ntz, error_kind string, "
-    "error_message string, has_html boolean, price_text string, page_asin string, brand string, "
+    "error_message string, has_html boolean, html_chars int, price_text string, page_asin string, brand string, "
     "rating_text string, review_count_text string, histogram array<string>, "
     f"reviews array<{REVIEW_TYPE}>")
 
@@ -85,7 +85,7 @@ def _parse_product_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
 
     fields = ["price_text", "page_asin", "brand", "rating_text", "review_count_text"]
     for pdf in batches:
-        out = {k: [] for k in fields + ["histogram", "reviews", "has_html"]}
+        out = {k: [] for k in fields + ["histogram", "reviews", "has_html", "html_chars"]}
         for html in pdf["html"]:
             if html is None or (isinstance(html, float) and pd.isna(html)):
                 for k in fields:
@@ -93,6 +93,7 @@ def _parse_product_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                 out["histogram"].append(None)
                 out["reviews"].append([])
                 out["has_html"].append(False)
+                out["html_chars"].append(0)
                 continue
             page = read_product_page(html)
             for k in fields:
@@ -100,6 +101,7 @@ def _parse_product_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
             out["histogram"].append(page["histogram"])
             out["reviews"].append(page["reviews"])
             out["has_html"].append(True)
+            out["html_chars"].append(len(html))
         frame = pdf[["run_id", "seq", "asin", "url", "scraped_at", "error_kind", "error_message"]].copy()
         for k, v in out.items():
             frame[k] = v
@@ -115,10 +117,10 @@ def parse_product_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*cols).mapInPandas(_parse_product_batches, PRODUCT_PARSE_SCHEMA)
 
 
-def extract_product_fields(parsed: DataFrame) -> DataFrame:
-    """Untyped price, page ASIN, brand, rating and review-count text per page."""
+def extract_product_fields(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Untyped price, page ASIN, brand, rating and review-count text per page; columns in ``keep`` pass through."""
     return parsed.where("has_html").select("run_id", "seq", "asin", "scraped_at", "price_text", "page_asin",
-                                           "brand", "rating_text", "review_count_text")
+                                           "brand", "rating_text", "review_count_text", *keep)
 
 
 STAR_KEYS = ["5_star", "4_star", "3_star", "2_star", "1_star"]

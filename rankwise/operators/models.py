@@ -1,22 +1,24 @@
 """Forecasting and prediction over the rank history.
 
-Both models are fitted with distributed aggregates: the rank trend is an
-ordinary least-squares line per (product, category) from five running sums
-(a partial aggregate, so a product listed every day costs one row per
-partition), and the top-ten entry model is Spark ML's logistic regression
-over per-product features.
+Both models are fitted with distributed aggregates. A forecast starts at the
+product's last rank and drifts towards its mean rank; mean and trend come from
+running sums per (product, category) (a partial aggregate, so a product listed
+every day costs one row per partition). The top-ten entry model is Spark ML's
+logistic regression over per-product features.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.operators import warehouse as W
 
 EPOCH = "1970-01-01"
+#: Share of the gap between a product's last and mean rank that closes each day.
+DAILY_RETURN = 0.03
 
 
 def observed_ranks(history: DataFrame, listings: DataFrame | None = None) -> DataFrame:
@@ -29,12 +31,12 @@ def observed_ranks(history: DataFrame, listings: DataFrame | None = None) -> Dat
 
 
 def rank_trend(obs: DataFrame) -> DataFrame:
-    """Per (asin, category): least-squares line rank = a + b * day."""
+    """Per (asin, category): last and mean rank, and the least-squares line rank = a + b * day."""
     fit = obs.groupBy("asin", "category").agg(
         F.count(F.lit(1)).alias("observations"), F.sum("t").alias("st"),
         F.sum(F.col("rank_position").cast("double")).alias("sr"), F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.sum(F.col("t") * F.col("rank_position")).alias("str"), F.max("t").alias("last_t"),
-        F.max_by("rank_position", "t").alias("last_rank"), F.max("rank_position").alias("max_rank"))
+        F.max_by("rank_position", "t").alias("last_rank"), F.avg("rank_position").alias("mean_rank"))
     n = F.col("observations").cast("double")
     den = n * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(den != 0,
@@ -43,19 +45,24 @@ def rank_trend(obs: DataFrame) -> DataFrame:
     return fit.withColumn("intercept", (F.col("sr") - F.col("slope") * F.col("st")) / n)
 
 
+def expected_rank(t: Column) -> Column:
+    """Rank of a :func:`rank_trend` row on day ``t``: the last rank, drawn to the mean the longer ago it was seen."""
+    left = F.pow(F.lit(1 - DAILY_RETURN), t - F.col("last_t"))
+    return F.col("mean_rank") + left * (F.col("last_rank") - F.col("mean_rank"))
+
+
 def rank_forecast(history: DataFrame, listings: DataFrame | None = None, horizon: int = 7) -> DataFrame:
-    """Each product's daily rank for the ``horizon`` days after its last
-    observation, from its linear trend, bounded to [1, worst rank seen]."""
-    fit = rank_trend(observed_ranks(history, listings))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
-    t = F.col("last_t") + F.col("horizon_day")
-    raw = F.col("intercept") + F.col("slope") * t
-    bounded = F.least(F.greatest(raw, F.lit(1.0)), F.col("max_rank").cast("double"))
-    return ahead.select(
-        "asin", "category",
-        F.date_add(F.lit(EPOCH).cast("date"), t.cast("int")).alias("forecast_date"),
-        F.col("horizon_day").cast("int").alias("horizon_day"), bounded.alias("forecast_rank"),
-        "last_rank", "observations", "slope")
+    """Every product's daily rank for the ``horizon`` days after the newest snapshot of all."""
+    seen = history.select("scraped_at")
+    if listings is not None:
+        seen = seen.unionByName(W.valid_listing_rows(listings).select("scraped_at"))
+    newest = seen.agg(F.to_date(F.max("scraped_at"))).scalar()
+    ahead = (rank_trend(observed_ranks(history, listings))
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
+             .withColumn("forecast_date", F.date_add(newest, F.col("horizon_day"))))
+    t = F.datediff("forecast_date", F.lit(EPOCH).cast("date"))
+    return ahead.select("asin", "category", "forecast_date", "horizon_day", expected_rank(t).alias("forecast_rank"),
+                        "last_rank", "observations", "slope")
 
 
 FEATURES = ["observations", "avg_rank", "best_rank", "last_rank", "std_rank", "top10_share", "slope",
@@ -121,9 +128,9 @@ def top10_entry_model(history: DataFrame, products: DataFrame, details: DataFram
 
 
 def heldout_forecast_errors(history: DataFrame, horizon: int = 7) -> DataFrame:
-    """Each held-out snapshot with its trend forecast error and naive error.
+    """Each held-out snapshot with its forecast error and naive error.
 
-    Each category's last ``horizon`` observed days are held out; the trend of
+    Each category's last ``horizon`` observed days are held out; the forecast of
     :func:`rank_forecast` is fitted per (product, category) on the earlier
     snapshots. ``days_ahead`` counts from the category's cutoff; ``error`` is
     NULL for a product without training snapshots. The cutoff is a
@@ -134,15 +141,10 @@ def heldout_forecast_errors(history: DataFrame, horizon: int = 7) -> DataFrame:
     split = obs.join(cutoffs, "category")
     fit = rank_trend(split.where(F.col("day") <= F.col("cutoff_date")))
     held = split.where(F.col("day") > F.col("cutoff_date"))
-    scored = held.join(fit.select("asin", "category", "intercept", "slope", "last_rank", "max_rank"),
-                       ["asin", "category"], "left")
-    raw = F.col("intercept") + F.col("slope") * F.col("t")
-    # greatest/least skip NULLs, so a product without training snapshots is masked explicitly.
-    forecast = F.when(F.col("intercept").isNotNull(),
-                      F.least(F.greatest(raw, F.lit(1.0)), F.col("max_rank").cast("double")))
+    scored = held.join(fit.select("asin", "category", "last_t", "last_rank", "mean_rank"), ["asin", "category"], "left")
     return scored.select(
         "asin", "category", "cutoff_date", F.datediff("day", "cutoff_date").alias("days_ahead"),
-        "rank_position", F.abs(forecast - F.col("rank_position")).alias("error"),
+        "rank_position", F.abs(expected_rank(F.col("t")) - F.col("rank_position")).alias("error"),
         F.abs(F.col("last_rank") - F.col("rank_position")).cast("double").alias("naive_error"))
 
 
@@ -154,17 +156,17 @@ def _error_summary() -> list:
 
 
 def rank_forecast_accuracy(history: DataFrame, horizon: int = 7) -> DataFrame:
-    """Held-out error of the trend forecast, per category.
+    """Held-out error of the rank forecast, per category.
 
     ``naive_mae`` is the error of repeating the last training rank, the
-    baseline the trend must beat.
+    baseline the forecast must beat.
     """
     return heldout_forecast_errors(history, horizon).groupBy("category", "cutoff_date").agg(*_error_summary())
 
 
 def rank_forecast_by_horizon(history: DataFrame, horizon: int = 7) -> DataFrame:
     """Held-out forecast error per category and days ahead (1 to ``horizon``),
-    showing how fast the trend degrades against the naive baseline."""
+    showing how fast it degrades against the naive baseline."""
     return (heldout_forecast_errors(history, horizon)
             .groupBy("category", "cutoff_date", "days_ahead").agg(*_error_summary()))
 

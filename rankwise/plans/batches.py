@@ -81,8 +81,13 @@ def listing_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str)
                         products=products, rank_history=new_history, run_stats=Q.listing_run_stats(parsed))
 
 
-def write_listing_batch(batch: ListingBatch, root: str, as_of: dt.datetime | str) -> dict[str, str]:
-    """Land the batch: raw rows by month, quarantine, new dimension and history."""
+def write_listing_batch(batch: ListingBatch, root: str, as_of: dt.datetime | str, strict: bool = False) -> dict[str, str]:
+    """Land the batch: raw rows by month, quarantine, new dimension and history.
+
+    With ``strict``, a row that breaks a constraint stops the load before anything is written.
+    """
+    if strict and not batch.constraint_rejects.isEmpty():
+        raise ValueError("listing rows break the warehouse constraints; nothing was written")
     bid = sinks.batch_id_of(as_of)
     valid = batch.rows.join(batch.constraint_rejects.select("loaded_at", "seq"), ["loaded_at", "seq"], "left_anti")
     paths = {"best_sellers": sinks.append_listings(valid, root, as_of)}

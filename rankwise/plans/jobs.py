@@ -341,6 +341,13 @@ def normalize_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.normalize_details(X.extract_product_fields(_product_parse(_wh(spark, data_dir))))
 
 
+def import_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed details of product pages that were saved as ``.html`` files under ``folder``."""
+    parsed = X.parse_product_pages(S.read_saved_product_pages(spark, folder))
+    details = C.normalize_details(X.extract_product_fields(parsed, keep=["html_chars"]), keep=["html_chars"])
+    return details.select("run_id", "seq", "asin", "html_chars", "price", "avg_rating", "total_reviews", "brand")
+
+
 def normalize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.normalize_reviews(X.extract_reviews(_product_parse(_wh(spark, data_dir))))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,11 +22,26 @@ def read_page_archive(listing_pages: DataFrame, product_pages: DataFrame) -> Dat
     return listing.unionByName(product)
 
 
-def read_html_files(spark, path: str) -> DataFrame:
-    """Scan a folder of saved ``.html`` files as (url, html): one file, one
-    page, its path recorded as the page's source."""
-    return (spark.read.option("wholetext", "true").text(path)
-            .select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html")))
+def read_saved_product_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pages saved as ``run-<run_id>/asin-<asin>/seq-<seq>.<copy>.html`` under ``folder``.
+
+    One row per file, empty ones included, with the file's exact text; other files are
+    ignored. Ids are percent-encoded in the path; a part without its dash is NULL.
+    """
+    # Spark's DataFrame readers skip empty files; this one streams every file of its share.
+    context = spark.sparkContext
+    files = context.wholeTextFiles(f"{folder}/run*/asin*/seq*.html", 4 * context.defaultParallelism)
+
+    def part(group: int) -> Column:
+        return F.regexp_extract("path", r"/run(-[^/]*)?/asin(-[^/]*)?/seq(-[^/]*)?\.\d+\.html$", group)
+
+    def name(group: int) -> Column:
+        return F.when(part(group) != "", F.url_decode(F.substr(part(group), F.lit(2))))
+
+    return files.toDF("path string, html string").select(
+        name(1).alias("run_id"), name(3).cast("long").alias("seq"), name(2).alias("asin"),
+        F.col("path").alias("url"), F.lit(None).cast("timestamp_ntz").alias("scraped_at"),
+        "html", F.lit(None).cast("string").alias("error_kind"), F.lit(None).cast("string").alias("error_message"))
 
 
 READ_PAGE_ARCHIVE_SQL = """

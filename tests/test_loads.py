@@ -3,6 +3,7 @@ and idempotence of their writes."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import defaultdict
 
@@ -69,6 +70,17 @@ def test_listing_load_rerun_replaces_its_batch(spark):
     assert months and all(m.day == 1 for m in months)
 
 
+def test_strict_listing_load_stops_before_writing(spark):
+    t = Warehouse(spark, sf_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="listing-load-")
+    batch = B.listing_batch(t, t.listing_pages, AS_OF)
+    long_code = batch.rows.limit(1).withColumn("asin", F.lit("X" * 21))  # made up for the test
+    batch.constraint_rejects = C.check_constraints(long_code, "best_sellers")[1]
+    with pytest.raises(ValueError, match="nothing was written"):
+        B.write_listing_batch(batch, root, AS_OF, strict=True)
+    assert os.listdir(root) == []
+
+
 def test_detail_load_reviews_added_matches_python(spark):
     t = Warehouse(spark, sf_dir("sf0.01"))
     batch = B.detail_batch(t, t.product_pages, AS_OF, force=True)

@@ -121,15 +121,11 @@ def test_filters_reach_the_scans(spark):
     assert "GreaterThanOrEqual(price_date" in plan
 
 
-def _ols(points):
-    n = len(points)
-    st = sum(t for t, _ in points)
-    sr = sum(r for _, r in points)
-    stt = sum(t * t for t, _ in points)
-    s_tr = sum(t * r for t, r in points)
-    den = n * stt - st * st
-    slope = (n * s_tr - st * sr) / den if den != 0 else 0.0
-    return (sr - slope * st) / n, slope
+def _drifted(points, t):
+    """The last rank, 3 % closer to the mean rank with each day."""
+    mean = sum(r for _, r in points) / len(points)
+    last_t, last = max(points)
+    return mean + 0.97 ** (t - last_t) * (last - mean)
 
 
 def test_rank_forecast_accuracy_matches_brute_force(spark):
@@ -170,9 +166,7 @@ def test_rank_forecast_accuracy_matches_brute_force(spark):
             if asin not in train:
                 continue
             pts = train[asin]
-            a, b = _ols(pts)
-            f = min(max(a + b * t, 1.0), float(max(r for _, r in pts)))
-            errs.append(abs(f - rank))
+            errs.append(abs(_drifted(pts, t) - rank))
             naive.append(abs(max(pts)[1] - rank))
         want[cat] = (cutoff, len(held), len(errs), sum(errs) / len(errs),
                      math.sqrt(sum(e * e for e in errs) / len(errs)), sum(naive) / len(naive),
@@ -197,9 +191,7 @@ def test_rank_forecast_accuracy_matches_brute_force(spark):
             entry = want_day.setdefault((cat, (ts.date() - cutoff).days), [0, []])
             entry[0] += 1
             if pts:
-                a, b = _ols(pts)
-                t = float((ts.date() - epoch).days)
-                entry[1].append(abs(min(max(a + b * t, 1.0), float(max(r for _, r in pts))) - rank))
+                entry[1].append(abs(_drifted(pts, float((ts.date() - epoch).days)) - rank))
     assert set(by_day) == set(want_day)
     for key, (n, errs) in want_day.items():
         g = by_day[key]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from rankwise.functions.pages import read_listing_page, read_product_page
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
+from rankwise.plans import jobs
+from rankwise.sources.pages import read_saved_product_pages
 
 BASE = "https://shop.example"
 
@@ -130,3 +133,18 @@ def test_review_body_keeps_all_its_text():
     page = read_product_page("""<li data-hook="review" id="A"><span data-hook="review-body">Before
       <span class="cr-original-review-content">inside</span> after</span></li>""")
     assert page["reviews"][0]["body"] == "Before inside after"
+
+
+def test_saved_pages_keep_their_text_and_names(spark, tmp_path):
+    # Made-up pages under names with characters that paths treat specially.
+    pages = {("r/1 %+é", 3, "B0?#"): "<p>é\r\n</p>\n", (None, None, ""): "", ("", 4, None): "<html>", ("..", 5, "_x"): "\ufeffa\rb"}
+    for (run, seq, asin), html in pages.items():
+        run_dir, asin_dir = ("" if v is None else "-" + quote(v, safe="") for v in (run, asin))
+        folder = tmp_path / f"run{run_dir}" / f"asin{asin_dir}"
+        folder.mkdir(parents=True)
+        (folder / f"seq{'' if seq is None else f'-{seq}'}.1.html").write_bytes(html.encode())
+        (folder / "notes.txt").write_text("ignored")
+    got = {(r["run_id"], r["seq"], r["asin"]): r["html"] for r in read_saved_product_pages(spark, str(tmp_path)).collect()}
+    assert got == pages
+    typed = jobs.import_saved_pages(spark, str(tmp_path)).collect()
+    assert {(r["run_id"], r["seq"], r["asin"]): r["html_chars"] for r in typed} == {k: len(v) for k, v in pages.items()}

@@ -120,7 +120,16 @@ def test_rank_trend_matches_least_squares(spark):
     assert fit["intercept"] == pytest.approx(intercept, rel=1e-6)
     fc = M.rank_forecast(hist, horizon=3).orderBy("horizon_day").collect()
     assert [r["horizon_day"] for r in fc] == [1, 2, 3]
-    assert fc[0]["forecast_rank"] == pytest.approx(intercept + slope * (days[-1] + 1))
+    assert [r["forecast_rank"] for r in fc] == pytest.approx(
+        [np.mean(ranks) + 0.97 ** h * (ranks[-1] - np.mean(ranks)) for h in (1, 2, 3)])
+
+
+def test_forecasts_cover_the_days_after_the_newest_snapshot(spark):
+    import datetime as dt
+    rows = [("P1", "c", 10, dt.datetime(2026, 2, 1)), ("P1", "c", 20, dt.datetime(2026, 2, 3)), ("P2", "c", 5, dt.datetime(2026, 2, 9))]
+    hist = spark.createDataFrame(rows, "asin string, category string, rank_position int, scraped_at timestamp_ntz")
+    got = {(r["asin"], r["forecast_date"].day): r["forecast_rank"] for r in M.rank_forecast(hist, horizon=2).collect()}
+    assert got == pytest.approx({("P1", 10): 15 + 5 * 0.97 ** 7, ("P1", 11): 15 + 5 * 0.97 ** 8, ("P2", 10): 5, ("P2", 11): 5})
 
 
 def test_sketch_figures_stay_within_their_bounds(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from rankwise.operators import analysis as E
 from rankwise.operators import reports as R
 from rankwise.operators import views as V
@@ -70,3 +72,20 @@ def test_jobs_leave_valid_rows_and_load_counts(spark, tmp_path):
     kept = jobs.insert_new_reviews(spark, sf_dir("sf0.001"), str(tmp_path / "load"))
     counts = spark.read.parquet(str(tmp_path / "load" / "counts")).groupBy().sum("new_reviews", "skipped_reviews").first()
     assert counts[0] == kept.count() and sum(counts) == raw.reviews.count()
+
+
+def test_views_with_the_last_detail_row_only(spark):
+    history, products, details = _tables(spark)
+    details = details.withColumn("loaded_at", F.col("scraped_at")).withColumn("seq", F.when(F.col("brand") == "ACME", 2).otherwise(1))
+    got = V.latest_product_rank(history, products, details, latest_details_only=True).collect()
+    assert sorted((r["asin"], r["category"], r["brand"]) for r in got) == [
+        ("P1", "audio", "ACME"), ("P1", "toys", "ACME"), ("P2", "audio", "Plug")]
+    flagged = products.selectExpr("*", "'c' category", "true has_price_history", "true has_details")
+    got = V.product_snapshot(flagged, details, latest_details_only=True).collect()
+    assert sorted((r["asin"], r["price"]) for r in got if r["price"]) == [("P1", 8.0), ("P2", 6.0)] and len(got) == 3
+
+
+def test_histogram_with_a_given_number_of_bins(spark):
+    prices = spark.createDataFrame([("c", float(v)) for v in (0, 1, 4, 9, 10)], "category string, price double")
+    got = E.top_price_histogram(prices, bins=2).collect()
+    assert sorted((r["bin_low"], r["bin_high"], r["count"]) for r in got) == [(0, 5, 3), (5, 10, 2)]
