@@ -21,6 +21,11 @@ from rankwise.llm.simhash import near_duplicates
 from rankwise.llm.toxicity import toxicity_score, train_toxicity
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row in ``_row``, written to storage so that every later read finds the same keys."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the folder's labels, gives a probability below 0.3."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
@@ -42,9 +47,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any ten-word window of the folder's ``benchmark``."""
-    found = contamination(docs, table(spark, data_dir, "benchmark"), window=10).where("n_hit > 0")
-    return docs.join(found.select(F.col("doc_id").alias("_found")), F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    """Documents without any ten-word window of the folder's ``benchmark``; each row is judged by its own text."""
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"), window=10)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def to_piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
