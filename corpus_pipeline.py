@@ -27,9 +27,14 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the folder's labels, gives a probability below 0.3."""
+    """Documents that the classifier, fitted on the folder's labels, gives a probability below 0.3.
+
+    All documents stay if the labels that match them don't include both toxic and harmless
+    ones: there is nothing to tell them apart by.
+    """
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return docs.where(toxicity_score(train_toxicity(docs, labels))("text") < 0.3)
+    model = train_toxicity(docs, labels)
+    return docs.where(toxicity_score(model)("text") < 0.3) if model.classes > 1 else docs
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

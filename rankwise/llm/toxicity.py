@@ -58,11 +58,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the selected features, in order of their slots."""
+    """Weights of the selected features, in order of their slots; ``classes`` counts the different labels learned from."""
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    classes: int = 0
 
     def score(self, texts: pa.Array) -> np.ndarray:
         doc, slot = features(texts)
@@ -121,7 +122,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, swa
             np.add.at(gradient, a, change)
             np.subtract.at(gradient, b, change)
         adam.update([gradient, np.array([error.sum()])])
-    return ToxicityModel(slots, weights, float(bias[0]))
+    return ToxicityModel(slots, weights, float(bias[0]), len(np.unique(y)))
 
 
 def _holding(doc: np.ndarray, slot: np.ndarray, term: np.ndarray) -> int:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from corpus_pipeline import drop_contaminated
+import pytest
+
+from corpus_pipeline import drop_contaminated, drop_toxic
 
 SCHEMA = "doc_id long, text string, source string"
 PASSAGE = "which of these nine rivers flows past the oldest bridge in town"
@@ -22,3 +24,10 @@ def test_only_contaminated_rows_go(spark, tmp_path):
     clean = [(None, "no river here"), (None, None), (4, "a bridge"), (5, "a town"), (5, "a town")]
     leaked = [(None, f"quiz: {PASSAGE}"), (4, f"{PASSAGE}?"), (6, PASSAGE)]
     assert left(drop_contaminated, spark, clean + leaked, tmp_path) == Counter(clean)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (None, 1)], [(99, 1), (98, 0)], [(1, 1), (2, 1)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, "we met at noon"), (2, "near the market"), (None, "by the river"), (3, None)]
+    assert left(drop_toxic, spark, rows, tmp_path) == Counter(rows)
