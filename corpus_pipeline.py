@@ -44,11 +44,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group; rows without an id stay."""
-    firsts = (near_duplicates(docs, shingle=3, radius=2).where("doc_id = component_id")
-              .select(F.col("doc_id").alias("_first")).distinct())
-    named = docs.join(firsts, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    """One row of each SimHash group: the one with the smallest id, then the smallest text; rows without an id come last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text", "_row")
+    return (rows.join(groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "_row")
+            .groupBy("_group").agg(F.min_by(F.struct(*docs.columns), order).alias("_first")).select("_first.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_contaminated, drop_toxic
+from corpus_pipeline import drop_contaminated, drop_near_duplicates, drop_toxic
 
 SCHEMA = "doc_id long, text string, source string"
 PASSAGE = "which of these nine rivers flows past the oldest bridge in town"
@@ -31,3 +31,10 @@ def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     rows = [(1, "we met at noon"), (2, "near the market"), (None, "by the river"), (3, None)]
     assert left(drop_toxic, spark, rows, tmp_path) == Counter(rows)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
+    kept = [(7, "red boats on the lake"), (3, "seven bells rang at dawn"), (None, "Nobody heard the train"), (7, "a text that has no copy")]
+    copies = [(None, "red boats on the lake"), (7, "red boats on the lake"), (7, "seven bells rang at dawn"),
+              (3, "seven bells rang at dawn "), (None, "nobody heard the train"), (7, "red boats on the lake ")]
+    assert left(drop_near_duplicates, spark, kept + copies, tmp_path) == Counter(kept)
