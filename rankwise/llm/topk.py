@@ -21,33 +21,35 @@ def quantised(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
     """``id`` and ``codes``: floor(256 x) for each component x.
 
     Vectors that are null or empty, or hold a null or a number that isn't finite, are
-    left out, as are rows without an id. Of several rows with one id the smallest vector counts.
+    left out, as are rows without an id. Rows that are equal in both columns count once.
     """
     valid = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return (vectors.where(F.col(vector_id).isNotNull() & (F.size(vector) > 0) & valid)
             .select(F.col(vector_id).cast("long").alias("id"),
                     F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("long")).alias("codes"))
-            .groupBy("id").agg(F.min("codes").alias("codes")))
+            .distinct())
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each query the ``k`` other vectors with the highest inner product of codes, ties to the smaller id.
 
     ``is_query`` is a condition on ``id``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``; queries without a partner of their own length have no rows.
+    ``score``; queries without a partner of their own length have no rows. Different vectors under
+    one id are rows of their own: each is a candidate for the others, and each asks if the id does.
 
     Queries are dealt into tiles and all vectors into shards of about ``TILE_ROWS``. Each
     pair of them is one task-sized matrix product that keeps ``k`` rows per
     query; these lists are merged ``FAN_IN`` at a time.
     """
     ship_package(vectors.sparkSession)
-    codes = stored(quantised(vectors, vector_id, vector).withColumn("length", F.size("codes")), "vector-codes")
+    codes = stored(quantised(vectors, vector_id, vector)
+                   .select("*", F.size("codes").alias("length"), F.monotonically_increasing_id().alias("row")), "vector-codes")
     queries = codes.where(is_query)
     tiles, shards = (max(1, -(-df.count() // TILE_ROWS)) for df in (queries, codes))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         """Each row in its own block, once for each block of the other side."""
-        return df.select(*[F.col(c).alias(c) for c in df.columns], F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias(own),
+        return df.select(*[F.col(c).alias(c) for c in df.columns], F.pmod(F.xxhash64("row"), F.lit(n)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     def best(asked: pa.Table, there: pa.Table) -> pa.Table:
@@ -58,19 +60,20 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector_id: str
     pair = ["length", "tile", "shard"]
     lists = (dealt(queries, "tile", tiles, "shard", shards).groupBy(*pair)
              .cogroup(dealt(codes, "shard", shards, "tile", tiles).groupBy(*pair))
-             .applyInArrow(best, "query_id long, list int, vec_id long, score long"))
+             .applyInArrow(best, "query_row long, query_id long, list int, vec_id long, score long"))
     best_first = F.struct((-F.col("score")).alias("minus"), "vec_id")
     while True:
-        lists = (lists.groupBy("query_id", F.floor(F.col("list") / FAN_IN).cast("int").alias("list"))
+        lists = (lists.groupBy("query_row", "query_id", F.floor(F.col("list") / FAN_IN).cast("int").alias("list"))
                  .agg(F.slice(F.sort_array(F.collect_list(best_first)), 1, k).alias("top"))
-                 .select("query_id", "list", F.posexplode("top").alias("rank", "top"))
-                 .select("query_id", "list", (F.col("rank") + 1).alias("rank"), "top.vec_id", (-F.col("top.minus")).alias("score")))
+                 .select("query_row", "query_id", "list", F.posexplode("top").alias("rank", "top"))
+                 .select("query_row", "query_id", "list", (F.col("rank") + 1).alias("rank"), "top.vec_id",
+                         (-F.col("top.minus")).alias("score")))
         shards = -(-shards // FAN_IN)
         if shards == 1:
             return lists.select("query_id", "rank", "vec_id", "score")
 
 
-_LISTS = pa.schema([("query_id", pa.int64()), ("list", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_LISTS = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("list", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -82,10 +85,9 @@ def _tile_top_k(asked: pa.Table, there: pa.Table, k: int) -> pa.Table:
     largest = float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1]
     # Doubles hold integers up to 2^53 exactly and multiply much faster.
     score = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if largest < 2 ** 53 else a @ b.T
-    query, other = asked["id"].to_numpy(), there["id"].to_numpy()
-    own = query[:, None] == other
+    own = asked["row"].to_numpy()[:, None] == there["row"].to_numpy()
     score[own] = np.iinfo(np.int64).min
-    least = np.partition(score, -min(k, len(other)), axis=1)[:, -min(k, len(other))]
+    least = np.partition(score, -min(k, len(b)), axis=1)[:, -min(k, len(b))]
     row, col = np.nonzero((score >= least[:, None]) & ~own)
     order = np.lexsort((col, -score[row, col], row))
     row, col = row[order], col[order]
@@ -93,4 +95,5 @@ def _tile_top_k(asked: pa.Table, there: pa.Table, k: int) -> pa.Table:
     keep = np.arange(len(row)) - first < k
     row, col = row[keep], col[keep]
     shard = np.full(len(row), there["shard"][0].as_py(), np.int32)
-    return pa.table([query[row], shard, other[col], score[row, col]], schema=_LISTS)
+    return pa.table([asked["row"].to_numpy()[row], asked["id"].to_numpy()[row], shard, there["id"].to_numpy()[col], score[row, col]],
+                    schema=_LISTS)

@@ -66,3 +66,11 @@ def test_exact_top_k(spark):
         want |= {(q, r + 1, int(ids[j]), int(score[j])) for r, j in enumerate(best)}
     assert set(map(tuple, exact_top_k(table, F.col("id") % 50 == 0).collect())) == want
     assert exact_top_k(table.limit(0), F.col("id") % 50 == 0).count() == 0
+
+
+def test_vectors_that_share_an_id_are_all_candidates(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [0.75, 0.0]), (1, [0.75, 0.0]), (2, [0.25, 0.0]), (0, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted(map(tuple, exact_top_k(table, F.col("id") == 0, k=3).collect()))
+    # Both vectors of id 0 ask; the second is at right angles to all others.
+    assert got == sorted([(0, 1, 1, 192 * 256), (0, 2, 1, 128 * 256), (0, 3, 2, 64 * 256), (0, 1, 0, 0), (0, 2, 1, 0), (0, 3, 1, 0)])
