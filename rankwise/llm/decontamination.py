@@ -25,10 +25,11 @@ def folded(texts: pa.Array) -> pa.Array:
     """The texts with A-Z in lower case and a space for each character that is in no word."""
     texts = texts.fill_null("").cast(pa.string())
     _, offsets, data = texts.buffers()
-    if data is None:
+    if data is None or not len(texts):
         return texts
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, pa.py_buffer(FOLD[np.frombuffer(data, np.uint8)])],
-                                 offset=texts.offset)
+    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    own = FOLD[np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]]
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(own)])
 
 
 def _word_filter(words: DataFrame) -> np.ndarray:

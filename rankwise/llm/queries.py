@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rankwise.llm.common import stored
 from rankwise.llm.decontamination import contamination
+from rankwise.llm.graph_search import nearest
+from rankwise.llm.lexical_search import lexical_search
 from rankwise.llm.line_dedup import drop_common_lines
 from rankwise.llm.quality import quality_score, train_quality
 from rankwise.llm.secrets import findings, scan_new_blobs
@@ -97,3 +99,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words in twenty-word windows that stand earlier in the corpus, and a digest of the others."""
     kept = drop_repeated_passages(table(spark, data_dir, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item the ten documents that match its terms best."""
+    return lexical_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five nearest others by cosine, as a graph search finds them."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
