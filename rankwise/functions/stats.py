@@ -58,18 +58,14 @@ def histogram(df: DataFrame, value: str, edge_keys: Sequence[str],
               group_keys: Sequence[str], bins: int | None = None) -> DataFrame:
     """Equal-width histogram with edges shared per ``edge_keys``.
 
-    Edges span the least to the greatest non-NULL value of each edge group with
-    ``bins`` bins (default: Sturges' count); bins are closed on the left, the last one also on the
-    right; a single distinct value gives one bin [v, v]. Counting happens per
-    ``edge_keys + group_keys`` and drops rows whose group is NULL. Only bins
-    holding values are returned.
+    Rows without a value or a group are dropped first, so they shape no edges. Edges span the
+    least to the greatest value of each edge group with ``bins`` bins (default: Sturges' count);
+    bins are closed on the left, the last one also on the right; a single distinct value gives one
+    bin [v, v]. Counting happens per ``edge_keys + group_keys``. Only bins holding values are returned.
     """
-    vals = df.where(F.col(value).isNotNull()).withColumn("_hv", F.col(value).cast("double"))
+    vals = df.dropna(subset=[value, *group_keys]).withColumn("_hv", F.col(value).cast("double"))
     summary = [F.min("_hv").alias("_lo"), F.max("_hv").alias("_hi"), F.count(F.lit(1)).alias("_n")]
-    grouped = vals
-    for g in group_keys:
-        grouped = grouped.where(F.col(g).isNotNull())
-    counted = grouped.groupBy(*edge_keys, *group_keys, "_hv").agg(F.count(F.lit(1)).alias("_c"))
+    counted = vals.groupBy(*edge_keys, *group_keys, "_hv").agg(F.count(F.lit(1)).alias("_c"))
     if edge_keys:
         edges = vals.groupBy(*edge_keys).agg(*summary)
         joined = counted.join(edges, list(edge_keys))

@@ -48,7 +48,7 @@ def test_histograms_match_numpy(spark, seed):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "g string, h string, v double")
     shared = histogram(df, "v", [], ["g"]).collect()
-    vals = np.array([r[2] for r in rows if r[2] is not None])
+    vals = np.array([r[2] for r in rows if None not in (r[0], r[2])])
     bins = math.ceil(math.log2(len(vals)) + 1)
     edges = np.histogram_bin_edges(vals, bins=bins)
     for g in {r[0] for r in rows if r[0] is not None}:
@@ -60,7 +60,7 @@ def test_histograms_match_numpy(spark, seed):
     per_group = histogram(df, "v", ["g"], ["h"]).collect()
     assert not [r for r in per_group if r["g"] is None]
     for g in {r[0] for r in rows if r[0] is not None}:
-        gv_all = np.array([r[2] for r in rows if r[0] == g and r[2] is not None])
+        gv_all = np.array([r[2] for r in rows if r[0] == g and None not in r[1:]])
         if not len(gv_all):
             continue
         b = 1 if gv_all.min() == gv_all.max() else math.ceil(math.log2(len(gv_all)) + 1)
@@ -74,6 +74,16 @@ def test_histograms_match_numpy(spark, seed):
     assert [(r["bin"], r["bin_low"], r["bin_high"], r["count"]) for r in solo] == [(1, 3.0, 3.0, 1)]
 
 
+def test_rows_without_a_group_shape_no_histogram(spark):
+    rows = [("a", "x", 1.0), ("a", "x", 2.0), ("a", "y", 3.0), ("a", "y", 5.0), ("a", None, 0.0), ("a", None, 100.0), ("a", "x", None)]
+    df = spark.createDataFrame(rows, "g string, h string, v double")
+    want = {("x", 1, 1.0, 1 + 4 / 3, 2), ("y", 2, 1 + 4 / 3, 1 + 8 / 3, 1), ("y", 3, 1 + 8 / 3, 5.0, 1)}
+    for keys in (["g"], []):
+        got = {tuple(r)[-5:] for r in histogram(df, "v", keys, ["h"]).collect()}
+        assert {(h, i, n) for h, i, _, _, n in got} == {(h, i, n) for h, i, _, _, n in want}
+        assert np.allclose(sorted(r[2:4] for r in got), sorted(r[2:4] for r in want))
+
+
 def test_pearson_matches_numpy(spark):
     rnd = random.Random(5)
     rows = [("a", float(i), 2.0 * i + rnd.random()) for i in range(30)] + [("b", 1.0, 1.0), ("c", 1.0, 2.0),
