@@ -442,7 +442,7 @@ def maintain_core_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     proc = SC.CoreStream(spark, f"{root}/state")
     proc.seed(t.rank_history, t.products)
     stream = LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=STREAM_FILES_PER_BATCH)
-    LD.run_available(stream, proc.process, f"{root}/checkpoint")
+    proc.run(stream)
     return proc.result()
 
 

@@ -1,14 +1,12 @@
-"""Rank history (and product dimension) kept current from one tagged stream
-of raw listing and detail rows.
-
-Per product, the daily-snapshot rule and the same-day price rules depend only
-on that product's first listing row of each day and its detail rows. The
-state keeps exactly those, keyed by hash bucket of ``asin``; each micro-batch
-recomputes the rank history of the products it touched from that compact
-state with the batch operators, and replaces their rows. The final table is
-therefore the batch result whatever the micro-batch boundaries, arrival order
-of files or restarts; late rows follow the one-snapshot-per-day rule instead
-of a watermark.
+"""Rank history and product dimension kept current from one stream of raw listing and detail rows.
+
+Two streams follow each other. The first reads the raw rows and keeps the few that can still
+matter: a promoted product that fills a tenth of all rows is reduced where its rows are read. The
+second holds these rows by product in the state of a streaming aggregation. When a product gets a new
+one, the batch operators compute its history and its dimension row afresh, and only such products are written.
+
+The tables are therefore those of the batch operators, whatever the micro-batch boundaries, the
+order of the files or the restarts. Late rows follow the rule of one snapshot a day; no watermark drops them.
 """
 
 from __future__ import annotations
@@ -19,127 +17,82 @@ from pyspark.sql import functions as F
 from rankwise.functions.ordering import first_arrival
 from rankwise.operators import warehouse as W
 from rankwise.plans import replay as RP
-from rankwise.schemas import PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
+from rankwise.schemas import DDL, PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
+from rankwise.streaming.changes import current_rows, write_changes
+from rankwise.streaming.landing import run_available
 
 TAGGED_SCHEMA = ("tag STRING, asin STRING, category STRING, rank_position INT, product_name STRING, "
                  "product_url STRING, price DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
                  "seq BIGINT")
-FIRSTS_SCHEMA = ("asin STRING, day DATE, category STRING, rank_position INT, product_name STRING, "
-                 "product_url STRING, scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, seq BIGINT, part STRING")
-DETAILS_SCHEMA = ("asin STRING, price DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
-                  "seq BIGINT, part STRING")
-HISTORY_SCHEMA = ("asin STRING, category STRING, rank_position INT, has_price_this_date BOOLEAN, "
-                  "price_on_date DECIMAL(10,2), scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, part STRING")
-EVENTS_SCHEMA = RP.EVENT_SCHEMA + ", part STRING"
-PRODUCTS_SCHEMA = ("asin STRING, product_name STRING, product_url STRING, category STRING, has_details BOOLEAN, "
-                   "has_price_history BOOLEAN, last_details_scrape TIMESTAMP_NTZ, last_price_scrape TIMESTAMP_NTZ, "
-                   "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, part STRING")
+EVENT_SCHEMA = f"{TAGGED_SCHEMA}, priced BOOLEAN, product STRUCT<{DDL['products']}>"
+
+
+def _shaped(df: DataFrame, schema: str = TAGGED_SCHEMA, **given) -> DataFrame:
+    """``df`` in the columns of ``schema``: those given, those it has, and NULL for the rest."""
+    fields = df.sparkSession.createDataFrame([], schema).schema
+    return df.select(*[given.get(f.name, F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in fields])
 
 
 def tag_raw_rows(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Listing and detail rows as one tagged table in a shared shape."""
-    lst = listings.select(F.lit("listing").alias("tag"), "asin", "category", "rank_position", "product_name",
-                          "product_url", F.lit(None).cast("decimal(10,2)").alias("price"), "scraped_at",
-                          "loaded_at", "seq")
-    det = details.select(F.lit("detail").alias("tag"), "asin", F.lit(None).cast("string").alias("category"),
-                         F.lit(None).cast("int").alias("rank_position"),
-                         F.lit(None).cast("string").alias("product_name"),
-                         F.lit(None).cast("string").alias("product_url"), "price", "scraped_at", "loaded_at", "seq")
-    return lst.unionByName(det)
+    return _shaped(listings, tag=F.lit("listing")).unionByName(_shaped(details, tag=F.lit("detail")))
+
+
+def needed_rows(rows: DataFrame) -> DataFrame:
+    """The tagged raw rows that decide any result.
+
+    Of a product's listings of one load and one day the first valid one; of its details the last one,
+    the first with a price and the first with a price above zero.
+    """
+    row = [c.split()[0] for c in TAGGED_SCHEMA.split(", ")]
+    listings = W.valid_listing_rows(rows.where("tag = 'listing'"))
+    same = ["tag", "asin", "loaded_at", F.to_date("scraped_at")]
+    first = listings.groupBy(*same).agg(first_arrival(row).alias("r")).select("r.*")
+
+    def detail(best, when):
+        return best(F.struct(*row), F.when(when, F.col("seq")))
+
+    chosen = F.array(detail(F.max_by, F.lit(True)), detail(F.min_by, F.col("price").isNotNull()), detail(F.min_by, F.col("price") != 0))
+    details = rows.where("tag = 'detail'").groupBy(*same).agg(chosen.alias("rows"))
+    return first.unionByName(details.select(F.inline(F.array_distinct(F.array_compact("rows")))))
 
 
 class CoreStream:
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    """The tables under ``root`` and the two streams that keep them current."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.buckets = state_buckets(spark, root, buckets)
-        self.base = KeyedState(spark, f"{root}/base_history", HISTORY_SCHEMA)
-        self.history = KeyedState(spark, f"{root}/rank_history", HISTORY_SCHEMA)
-        self.firsts = KeyedState(spark, f"{root}/first_listings", FIRSTS_SCHEMA)
-        self.details = KeyedState(spark, f"{root}/details", DETAILS_SCHEMA, append_only=True)
-        self.products = KeyedState(spark, f"{root}/products", PRODUCTS_SCHEMA)
-        self.base_products = KeyedState(spark, f"{root}/base_products", PRODUCTS_SCHEMA)
-        self.events = KeyedState(spark, f"{root}/product_events", EVENTS_SCHEMA)
-        self.log = BatchLog(spark, root)
-
-    def _part(self):
-        return bucket_of("asin", buckets=self.buckets)
+        self.root = root.rstrip("/")
 
     def seed(self, history: DataFrame, products: DataFrame) -> None:
-        if not self.base.is_seeded():
-            self.base.write(history.select(*RANK_HISTORY_COLUMNS).withColumn("part", self._part()), 0, F.col("part"))
-        if not self.base_products.is_seeded():
-            self.base_products.write(products.select(*PRODUCT_COLUMNS).withColumn("part", self._part()), 0,
-                                     F.col("part"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
-            return
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
-        part = self._part()
-        listings = batch.where(F.col("tag") == "listing").drop("tag", "price")
-        details = batch.where(F.col("tag") == "detail").select("asin", "price", "scraped_at", "loaded_at", "seq")
-        new_firsts = W.first_listing_per_day(listings).withColumn("part", part).persist()
-        touched = (new_firsts.select("asin").unionByName(details.select("asin")).distinct()
-                   .withColumn("part", part).persist())
-        parts = parts_of(touched, F.col("part"))
-        if not parts:
-            self.log.mark(batch_id)
-            return
-        cached = [new_firsts, touched]
-        cols = ["category", "rank_position", "product_name", "product_url", "scraped_at", "loaded_at", "seq", "part"]
-        first_cols = ["asin", "day"] + cols
-        firsts = (self.firsts.read(parts, v - 1).select(*first_cols).unionByName(new_firsts.select(*first_cols))
-                  .groupBy("asin", "day").agg(first_arrival(cols).alias("r")).select("asin", "day", "r.*")
-                  .persist())
-        new_details = details.withColumn("part", part)
-        all_details = self.details.read(parts, v - 1).unionByName(new_details).persist()
-        cached += [firsts, all_details]
-        keys = touched.select("asin")
-        base = self.base.read(parts).join(keys, "asin", "left_semi").drop("part")
-        snaps = W.snapshots_from_firsts(base, firsts.join(keys, "asin", "left_semi"))
-        rebuilt = W.backfill_rank_price(base, snaps, all_details.join(keys, "asin", "left_semi"))
-        history = (self.history.read(parts, v - 1).join(keys, "asin", "left_anti")
-                   .unionByName(rebuilt.withColumn("part", part)))
-        events, products = self._products(parts, v, listings, details, keys)
-        cached.append(events)
-        self.firsts.write(firsts, v, F.col("part"), parts)
-        self.details.write(new_details, v, F.col("part"), parts)
-        self.history.write(history, v, F.col("part"), parts)
-        self.events.write(events, v, F.col("part"), parts)
-        self.products.write(products, v, F.col("part"), parts)
-        for df in cached:
-            df.unpersist()
-        self.log.mark(batch_id)
-
-    def _products(self, parts, v, listings, details, keys) -> tuple[DataFrame, DataFrame]:
-        """The dimension rows of the touched products, replayed from their
-        stored row and all their compacted load events (so the result is the
-        replay of the whole history, whatever the micro-batch boundaries)."""
-        new_events = RP.listing_events(listings).unionByName(RP.detail_events(details))
-        events = (RP.compact_events(self.events.read(parts, v - 1).drop("part").unionByName(new_events))
-                  .withColumn("part", self._part()).persist())
-        stored = RP.stored_events(self.base_products.read(parts).drop("part").join(keys, "asin", "left_semi"))
-        touched = events.join(keys, "asin", "left_semi").drop("part")
-        replayed = RP.replay_events(stored.unionByName(touched)).withColumn("part", self._part())
-        current = self.products.read(parts, v - 1).join(keys, "asin", "left_anti")
-        return events, current.unionByName(replayed)
+        """Start from stored tables. Repeating this changes nothing: the state holds each row once."""
+        stored = (_shaped(history, EVENT_SCHEMA, tag=F.lit("snapshot"), price=F.col("price_on_date"), priced=F.col("has_price_this_date"))
+                  .unionByName(_shaped(products.select("asin", F.struct(*PRODUCT_COLUMNS).alias("product")), EVENT_SCHEMA, tag=F.lit("product"))))
+        stored.write.mode("overwrite").parquet(f"{self.root}/needed/batch=stored")
+
+    def run(self, raw: DataFrame, files_per_batch: int | None = None) -> None:
+        """Process all raw rows that have arrived, then stop; a later call goes on from there."""
+        run_available(raw, lambda rows, i: _shaped(needed_rows(rows), EVENT_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/needed/batch={i}"),
+                      f"{self.root}/checkpoints/needed")
+        new = self.spark.readStream.schema(EVENT_SCHEMA)
+        if files_per_batch:
+            new = new.option("maxFilesPerTrigger", files_per_batch)
+        new = new.parquet(f"{self.root}/needed")
+        held = new.groupBy("asin").agg(F.collect_set(F.struct(*[c for c in new.columns if c != "asin"])).alias("rows"))
+        run_available(held, self._update, f"{self.root}/checkpoints/products", mode="update")
+
+    def _update(self, changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select("asin", F.inline("rows")).persist()
+        of = {tag: rows.where(F.col("tag") == tag) for tag in ("listing", "detail", "snapshot", "product")}
+        stored = of["snapshot"].withColumnsRenamed({"price": "price_on_date", "priced": "has_price_this_date"})
+        snapshots = W.daily_rank_snapshots(stored, of["listing"])
+        write_changes(W.backfill_rank_price(stored, snapshots, of["detail"]), f"{self.root}/rank_history", batch_id)
+        write_changes(RP.replay_core_history(of["product"].select("product.*"), of["listing"], of["detail"]), f"{self.root}/products", batch_id)
+        rows.unpersist()
 
     def result(self) -> DataFrame:
-        derived = self.history.read().drop("part")
-        base = self.base.read().drop("part").join(derived.select("asin").distinct(), "asin", "left_anti")
-        return base.unionByName(derived).select(*RANK_HISTORY_COLUMNS)
+        return current_rows(self.spark, f"{self.root}/rank_history", ["asin"], DDL["rank_history"]).select(*RANK_HISTORY_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        """The product dimension: replayed rows of touched products, stored
-        rows of the others."""
-        replayed = self.products.read().drop("part")
-        base = self.base_products.read().drop("part").join(replayed.select("asin"), "asin", "left_anti")
-        return base.unionByName(replayed).select(*PRODUCT_COLUMNS)
+        return current_rows(self.spark, f"{self.root}/products", ["asin"], DDL["products"]).select(*PRODUCT_COLUMNS)

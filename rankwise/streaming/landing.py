@@ -29,11 +29,11 @@ def read_landing_stream(spark: SparkSession, path: str, table: str | None = None
             .option("maxFilesPerTrigger", files_per_batch).parquet(path).drop("load_day"))
 
 
-def run_available(stream: DataFrame, process, checkpoint: str) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.
 
     Progress is checkpointed, so a later call resumes where this one ended.
     """
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

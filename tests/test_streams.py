@@ -108,11 +108,11 @@ def test_core_stream_equals_batch(spark):
     landing, land_rest = _split_landing(spark, tagged, root)
     proc = SC.CoreStream(spark, f"{root}/state")
     proc.seed(t.rank_history, t.products)
-    LD.run_available(LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=4),
-                     proc.process, f"{root}/ckpt")
+    proc.run(LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=4), files_per_batch=20)
     land_rest()
-    LD.run_available(LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=7),
-                     proc.process, f"{root}/ckpt")
+    proc = SC.CoreStream(spark, f"{root}/state")
+    proc.seed(t.rank_history, t.products)
+    proc.run(LD.read_landing_stream(spark, landing, schema=SC.TAGGED_SCHEMA, files_per_batch=7), files_per_batch=30)
     snaps = W.daily_rank_snapshots(t.rank_history, t.best_sellers)
     _same(proc.result(), W.backfill_rank_price(t.rank_history, snaps, t.product_details), "core")
     _same(proc.dimension(), replay_core_history(t.products, t.best_sellers, t.product_details), "dimension")
