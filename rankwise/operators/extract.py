@@ -49,23 +49,26 @@ def _parse_listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                             "next_url": nexts, "cards": cards})
 
 
-def parse_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
-    """One row per distinct listing page with its title, card count, next
+def read_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
+    """One row per stored listing page with its title, card count, next
     link and an array of its cards in page order.
 
     Each page is read with its marketplace's name class and base URL, found
     through its category (a dimension joined by key; the optimizer broadcasts
-    it only while its measured size is under the broadcast threshold). A page
-    stored twice counts once; copies are removed from the small parsed rows, so
-    no markup is shuffled.
+    it only while its measured size is under the broadcast threshold).
     """
     ship_package(pages.sparkSession)
     config = (categories.select("category", "marketplace")
               .join(marketplaces.select("marketplace", "base_url", "title_class"), "marketplace", "left")
               .select("category", "base_url", "title_class"))
     rows = pages.select("category", "scraped_at", "page_no", "html").join(config, "category", "left")
-    return (rows.mapInPandas(_parse_listing_batches, LISTING_PARSE_SCHEMA)
-            .dropDuplicates(["category", "scraped_at", "page_no"]))
+    return rows.mapInPandas(_parse_listing_batches, LISTING_PARSE_SCHEMA)
+
+
+def parse_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
+    """:func:`read_listing_pages` with pages that are stored twice counted once; copies are
+    removed from the small parsed rows, so no markup is shuffled."""
+    return read_listing_pages(pages, categories, marketplaces).dropDuplicates(["category", "scraped_at", "page_no"])
 
 
 def extract_listing_items(parsed: DataFrame) -> DataFrame:

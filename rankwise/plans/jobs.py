@@ -419,8 +419,7 @@ def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "review-stream")
     landing = LD.land_by_day(_wh(spark, data_dir).reviews, f"{root}/landing")
     proc = SR.ReviewStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=STREAM_FILES_PER_BATCH),
-                     proc.process, f"{root}/checkpoint")
+    proc.run(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=STREAM_FILES_PER_BATCH))
     return proc.result()
 
 
@@ -429,10 +428,8 @@ def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "price-stream")
     landing = LD.land_by_day(t.product_details, f"{root}/landing")
     proc = SP.PriceStream(spark, f"{root}/state")
-    proc.seed(t.price_history)
-    LD.run_available(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=STREAM_FILES_PER_BATCH),
-                     proc.process, f"{root}/checkpoint")
-    return proc.result()
+    proc.run(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=STREAM_FILES_PER_BATCH))
+    return proc.result(t.price_history)
 
 
 def maintain_core_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,8 +448,7 @@ def stream_listing_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "listing-stream")
     landing = LD.land_by_day(t.listing_pages, f"{root}/landing", ts_col="scraped_at")
     proc = SL.ListingPageStream(spark, f"{root}/state", t.categories, t.marketplaces)
-    LD.run_available(LD.read_landing_stream(spark, landing, "listing_pages", files_per_batch=STREAM_FILES_PER_BATCH),
-                     proc.process, f"{root}/checkpoint")
+    proc.run(LD.read_landing_stream(spark, landing, "listing_pages", files_per_batch=STREAM_FILES_PER_BATCH))
     return proc.result()
 
 
@@ -460,8 +456,7 @@ def listing_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "quality-stream")
     landing = LD.land_by_day(_wh(spark, data_dir).best_sellers, f"{root}/landing")
     proc = SL.ListingQualityStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=STREAM_FILES_PER_BATCH),
-                     proc.process, f"{root}/checkpoint")
+    proc.run(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=STREAM_FILES_PER_BATCH))
     return proc.result()
 
 

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankwise.streaming.landing import run_available
+
 
 def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write all current rows of the changed keys; a repeated micro-batch replaces its own folder."""
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The table as it stands: each key's rows from the last micro-batch that changed it."""
-    changes = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
+def keep_current(grouped: DataFrame, root: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Run a streaming aggregation over all that has arrived, then stop; a later call goes on from there.
+
+    Its groups are held in the engine's checkpointed state. Each micro-batch writes
+    what ``derive`` makes of the groups that it changed.
+    """
+    run_available(grouped, lambda rows, i: write_changes(derive(rows), f"{root}/changes", i), f"{root}/checkpoint", mode="update")
+
+
+def changes(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Everything that :func:`keep_current` has written, with the number of its micro-batch in ``batch``."""
+    write_changes(spark.createDataFrame([], schema), f"{root}/changes", -1)
+    return spark.read.schema(f"{schema}, batch BIGINT").parquet(f"{root}/changes")
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's rows from the last micro-batch that changed it."""
     last = F.max("batch").over(Window.partitionBy(*keys))
-    return changes.withColumn("last", last).where("batch = last").drop("batch", "last")
+    return rows.withColumn("last_batch", last).where("batch = last_batch").drop("batch", "last_batch")

@@ -18,7 +18,7 @@ from rankwise.functions.ordering import first_arrival
 from rankwise.operators import warehouse as W
 from rankwise.plans import replay as RP
 from rankwise.schemas import DDL, PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
-from rankwise.streaming.changes import current_rows, write_changes
+from rankwise.streaming.changes import changes, newest, write_changes
 from rankwise.streaming.landing import run_available
 
 TAGGED_SCHEMA = ("tag STRING, asin STRING, category STRING, rank_position INT, product_name STRING, "
@@ -87,12 +87,12 @@ class CoreStream:
         of = {tag: rows.where(F.col("tag") == tag) for tag in ("listing", "detail", "snapshot", "product")}
         stored = of["snapshot"].withColumnsRenamed({"price": "price_on_date", "priced": "has_price_this_date"})
         snapshots = W.daily_rank_snapshots(stored, of["listing"])
-        write_changes(W.backfill_rank_price(stored, snapshots, of["detail"]), f"{self.root}/rank_history", batch_id)
-        write_changes(RP.replay_core_history(of["product"].select("product.*"), of["listing"], of["detail"]), f"{self.root}/products", batch_id)
+        write_changes(W.backfill_rank_price(stored, snapshots, of["detail"]), f"{self.root}/rank_history/changes", batch_id)
+        write_changes(RP.replay_core_history(of["product"].select("product.*"), of["listing"], of["detail"]), f"{self.root}/products/changes", batch_id)
         rows.unpersist()
 
     def result(self) -> DataFrame:
-        return current_rows(self.spark, f"{self.root}/rank_history", ["asin"], DDL["rank_history"]).select(*RANK_HISTORY_COLUMNS)
+        return newest(changes(self.spark, f"{self.root}/rank_history", DDL["rank_history"]), ["asin"]).select(*RANK_HISTORY_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        return current_rows(self.spark, f"{self.root}/products", ["asin"], DDL["products"]).select(*PRODUCT_COLUMNS)
+        return newest(changes(self.spark, f"{self.root}/products", DDL["products"]), ["asin"]).select(*PRODUCT_COLUMNS)

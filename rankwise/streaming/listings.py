@@ -3,133 +3,59 @@ live data-quality figures of landed listing runs."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
+from rankwise.streaming.changes import changes, keep_current, newest
 
-PAGES_SCHEMA = f"category STRING, scraped_at TIMESTAMP_NTZ, page_no INT, cards ARRAY<{X.CARD_TYPE}>, part STRING"
 ROWS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, rank_position INT, asin STRING, product_name STRING, "
-               "product_url STRING, loaded_at TIMESTAMP_NTZ, part STRING")
+               "product_url STRING, loaded_at TIMESTAMP_NTZ")
 
 
 class ListingPageStream:
-    """``foreachBatch`` processor: parse arriving pages once, keep their cards
-    per run, and re-rank every run that received a page. Ranks need a run's
-    pages together; a run is re-ranked whenever a page of it arrives, so once
-    all pages are in, its rows are those of a batch load."""
+    """Arriving pages are parsed once and their cards held per run; every run that
+    received a page is ranked again. Once all pages are in, its rows are those of a batch load."""
 
-    def __init__(self, spark: SparkSession, root: str, categories: DataFrame, marketplaces: DataFrame,
-                 buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, categories: DataFrame, marketplaces: DataFrame):
         self.spark = spark
+        self.root = root
         self.categories = categories
         self.marketplaces = marketplaces
-        self.buckets = state_buckets(spark, root, buckets)
-        self.pages = KeyedState(spark, f"{root}/pages", PAGES_SCHEMA)
-        self.rows = KeyedState(spark, f"{root}/rows", ROWS_SCHEMA)
-        self.log = BatchLog(spark, root)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
-            return
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
-        part = bucket_of("category", "scraped_at", buckets=self.buckets)
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        parsed = (X.parse_listing_pages(batch, self.categories, self.marketplaces)
-                  .select("category", "scraped_at", "page_no", "cards").withColumn("part", part).persist())
-        parts = parts_of(parsed, F.col("part"))
-        if not parts:
-            parsed.unpersist()
-            self.log.mark(batch_id)
-            return
-        pages = (self.pages.read(parts, v - 1).unionByName(parsed)
-                 .dropDuplicates(["category", "scraped_at", "page_no"]))
-        runs = parsed.select("category", "scraped_at").distinct()
-        items = X.extract_listing_items(pages.join(runs, ["category", "scraped_at"], "left_semi")
-                                        .withColumn("title", F.lit(None).cast("string"))
-                                        .withColumn("card_count", F.lit(None).cast("int"))
-                                        .withColumn("next_url", F.lit(None).cast("string")))
-        ranked = (C.assign_ranks(C.filter_valid_listings(items))
-                  .select("category", "scraped_at", "rank_position", "asin", F.col("name").alias("product_name"),
-                          F.col("url").alias("product_url"),
-                          F.lit(str(loaded_at)).cast("timestamp_ntz").alias("loaded_at"))
-                  .withColumn("part", part))
-        rows = (self.rows.read(parts, v - 1).join(runs, ["category", "scraped_at"], "left_anti")
-                .unionByName(ranked))
-        self.pages.write(pages, v, F.col("part"), parts)
-        self.rows.write(rows, v, F.col("part"), parts)
-        parsed.unpersist()
-        self.log.mark(batch_id)
-
-    def result(self) -> DataFrame:
-        return self.rows.read().drop("part")
 
+    def run(self, pages: DataFrame) -> None:
+        parsed = X.read_listing_pages(pages, self.categories, self.marketplaces)
+        runs = parsed.groupBy("category", "scraped_at").agg(F.collect_set(F.struct("page_no", "cards")).alias("pages"))
+        keep_current(runs, self.root, self._ranked)
 
-COUNTS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, asin STRING, "
-                 "rank_position INT, n BIGINT, missing BIGINT, na BIGINT, part STRING")
+    @staticmethod
+    def _ranked(runs: DataFrame) -> DataFrame:
+        pages = runs.select("category", "scraped_at", F.inline("pages")).dropDuplicates(["category", "scraped_at", "page_no"])
+        ranked = C.assign_ranks(C.filter_valid_listings(X.extract_listing_items(pages)))
+        return ranked.select("category", "scraped_at", "rank_position", "asin", F.col("name").alias("product_name"),
+                             F.col("url").alias("product_url"), F.localtimestamp().alias("loaded_at"))
 
+    def result(self) -> DataFrame:
+        return newest(changes(self.spark, self.root, ROWS_SCHEMA), ["category", "scraped_at"])
 
-class ListingQualityStream:
-    """``foreachBatch`` processor of per-run-load quality figures.
 
-    Landed rows are pre-aggregated per (run load, asin, rank) and merged into
-    state by summing; the figures of a run load (rows, missing names, ``N/A``
-    links, repeated products, rank gaps, lateness) are derived from that
-    compact table, so distinct counts stay exact across micro-batches.
-    """
+RUN = ["category", "scraped_at", "loaded_at"]
+COUNTS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, asin STRING, "
+                 "rank_position INT, n BIGINT, missing BIGINT, na BIGINT")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.buckets = state_buckets(spark, root, buckets)
-        self.counts = KeyedState(spark, f"{root}/counts", COUNTS_SCHEMA)
-        self.log = BatchLog(spark, root)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
-            return
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
-        keys = ["category", "scraped_at", "loaded_at", "asin", "rank_position"]
-        part = bucket_of("category", "scraped_at", "loaded_at", buckets=self.buckets)
-        missing = F.col("product_name").isNull() | (F.regexp_replace("product_name", r"(?U)^\s+|\s+$", "") == "")
-        agg = (batch.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"),
-                    F.count_if(F.coalesce(F.col("product_url") == "N/A", F.lit(False))).alias("na"))
-               .withColumn("part", part))
-        parts = parts_of(agg, F.col("part"))
-        if parts:
-            merged = (self.counts.read(parts, v - 1).unionByName(agg)
-                      .groupBy(*keys, "part").agg(F.sum("n").alias("n"), F.sum("missing").alias("missing"),
-                                                  F.sum("na").alias("na"))
-                      .select(*keys, "n", "missing", "na", "part"))
-            self.counts.write(merged, v, F.col("part"), parts)
-        self.log.mark(batch_id)
 
-    def result(self) -> DataFrame:
-        return quality_figures(self.counts.read())
+def quality_counts(listings: DataFrame) -> DataFrame:
+    """Rows, missing names and ``N/A`` links per run load, product and rank."""
+    missing = F.col("product_name").isNull() | (F.regexp_replace("product_name", r"(?U)^\s+|\s+$", "") == "")
+    return listings.groupBy(*RUN, "asin", "rank_position").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"),
+        F.count_if(F.coalesce(F.col("product_url") == "N/A", F.lit(False))).alias("na"))
 
 
 def quality_figures(counts: DataFrame) -> DataFrame:
-    """Per run load, the quality figures from (run load, asin, rank) counts."""
-    run = ["category", "scraped_at", "loaded_at"]
-    return counts.groupBy(*run).agg(
+    """Per run load: rows, missing names, ``N/A`` links, repeated products, rank gaps and lateness."""
+    return counts.groupBy(*RUN).agg(
         F.sum("n").cast("long").alias("total_rows"), F.sum("missing").cast("long").alias("missing_names"),
         F.sum("na").cast("long").alias("na_urls"),
         (F.sum("n") - F.count_distinct("asin")).cast("long").alias("repeated"),
@@ -137,11 +63,15 @@ def quality_figures(counts: DataFrame) -> DataFrame:
     ).withColumn("late", F.to_date("scraped_at") < F.to_date("loaded_at"))
 
 
-def listing_quality(listings: DataFrame) -> DataFrame:
-    """Batch form of the quality figures over a listing table."""
-    keys = ["category", "scraped_at", "loaded_at", "asin", "rank_position"]
-    missing = F.col("product_name").isNull() | (F.regexp_replace("product_name", r"(?U)^\s+|\s+$", "") == "")
-    counts = listings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("missing"),
-        F.count_if(F.coalesce(F.col("product_url") == "N/A", F.lit(False))).alias("na"))
-    return quality_figures(counts)
+class ListingQualityStream:
+    """Quality figures from counts that stay exact across micro-batches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def run(self, listings: DataFrame) -> None:
+        keep_current(quality_counts(listings), self.root)
+
+    def result(self) -> DataFrame:
+        return quality_figures(newest(changes(self.spark, self.root, COUNTS_SCHEMA), [*RUN, "asin", "rank_position"]))

@@ -5,68 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.operators.warehouse import saved_prices
-from rankwise.schemas import PRICE_HISTORY_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, month_of, parts_of
+from rankwise.functions.ordering import last_arrival
+from rankwise.operators.warehouse import saved_prices, upsert_price_history
+from rankwise.streaming.changes import changes, keep_current, newest
 
-STATE_SCHEMA = ("asin STRING, price_date DATE, price DECIMAL(10,2), source STRING, inserted_at TIMESTAMP_NTZ, "
-                "had_stored BOOLEAN, w_l TIMESTAMP_NTZ, w_s BIGINT, part STRING")
+SCHEMA = "asin STRING, price_date DATE, last STRUCT<price: DECIMAL(10,2), loaded_at: TIMESTAMP_NTZ, seq: BIGINT>"
 
 
 class PriceStream:
-    """``foreachBatch`` processor: per (asin, load day) the last non-NULL,
-    non-zero price by arrival wins; a stored row keeps its source.
-
-    State is partitioned by month of ``price_date`` and a micro-batch
-    rewrites only the months its prices fall in.
-    """
+    """Per (asin, load day) the last price by arrival that is neither NULL nor zero."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.state = KeyedState(spark, f"{root}/price_history", STATE_SCHEMA)
-        self.log = BatchLog(spark, root)
-
-    def seed(self, stored: DataFrame) -> None:
-        if not self.state.is_seeded():
-            rows = stored.select(*PRICE_HISTORY_COLUMNS, F.lit(True).alias("had_stored"),
-                                 F.lit(None).cast("timestamp_ntz").alias("w_l"), F.lit(None).cast("long").alias("w_s"),
-                                 month_of("price_date").alias("part"))
-            self.state.write(rows, 0, F.col("part"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
-            return
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self.root = root
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        incoming = (saved_prices(batch).withColumn("price_date", F.to_date("loaded_at"))
-                    .select("asin", "price_date", "price", F.lit("product_page").alias("source"),
-                            F.col("loaded_at").alias("inserted_at"), F.lit(False).alias("had_stored"),
-                            F.col("loaded_at").alias("w_l"), F.col("seq").alias("w_s"),
-                            month_of("price_date").alias("part")))
-        parts = parts_of(incoming, F.col("part"))
-        if parts:
-            current = self.state.read(parts, upto=version - 1).withColumn("_state", F.lit(1))
-            rows = current.unionByName(incoming.withColumn("_state", F.lit(0)))
-            best = F.max_by(F.struct("price", "inserted_at", "w_l", "w_s"), F.struct("w_l", "w_s"))
-            kept = F.max_by(F.struct("price", "source", "inserted_at", "had_stored"), F.col("_state"))
-            merged = (rows.groupBy("asin", "price_date", "part")
-                      .agg(best.alias("b"), kept.alias("k"), (F.max("_state") == 1).alias("_has_state"))
-                      .select("asin", "price_date",
-                              F.when(F.col("b").isNotNull(), F.col("b.price")).otherwise(F.col("k.price")).alias("price"),
-                              F.when(F.col("_has_state"), F.col("k.source")).otherwise(F.lit("product_page"))
-                              .alias("source"),
-                              F.when(F.col("b").isNotNull(), F.col("b.inserted_at")).otherwise(F.col("k.inserted_at"))
-                              .alias("inserted_at"),
-                              (F.col("_has_state") & F.col("k.had_stored")).alias("had_stored"),
-                              F.col("b.w_l").alias("w_l"), F.col("b.w_s").alias("w_s"), "part"))
-            self.state.write(merged, version, F.col("part"), parts)
-        self.log.mark(batch_id)
+    def run(self, details: DataFrame) -> None:
+        days = saved_prices(details).groupBy("asin", F.to_date("loaded_at").alias("price_date"))
+        keep_current(days.agg(last_arrival(["price", "loaded_at", "seq"]).alias("last")), self.root)
 
-    def result(self) -> DataFrame:
-        return self.state.read().select(*PRICE_HISTORY_COLUMNS)
+    def result(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` price history with all prices that have arrived since."""
+        last = newest(changes(self.spark, self.root, SCHEMA), ["asin", "price_date"])
+        return upsert_price_history(stored, last.select("asin", "last.*"))

@@ -2,65 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.functions.ordering import first_arrival
-from rankwise.operators.warehouse import first_review_copies
-from rankwise.schemas import REVIEW_COLUMNS
-from rankwise.streaming.state import BatchLog, KeyedState, bucket_of, parts_of, state_buckets
+from rankwise.functions.ordering import arrival
+from rankwise.schemas import DDL, REVIEW_COLUMNS
+from rankwise.streaming.changes import changes, keep_current, newest
 
-STATE_SCHEMA = ("asin STRING, review_id STRING, rating INT, review_date DATE, country STRING, title STRING, "
-                "review_text STRING, verified_purchase BOOLEAN, helpful_count STRING, scraped_at TIMESTAMP_NTZ, "
-                "loaded_at TIMESTAMP_NTZ, seq BIGINT, part STRING")
-REPORT_SCHEMA = "batch_id BIGINT, new_reviews BIGINT, skipped_reviews BIGINT, part STRING"
+SCHEMA = f"asin STRING, review_id STRING, first STRUCT<{DDL['reviews']}>, copies BIGINT"
 
 
 class ReviewStream:
-    """``foreachBatch`` processor: first copy of each (asin, review_id) wins.
+    """First copy of each (asin, review_id) wins; copies with an impossible rating never do.
 
-    The winner is ``min_by`` over arrival, merged with the stored winner of the
-    same key, so the final table does not depend on how rows are split into
-    micro-batches or in which order files arrive. Only the hash buckets of
-    keys present in a micro-batch are rewritten.
+    The winner is the least by arrival, so the table does not depend on how rows
+    are split into micro-batches or in which order files arrive.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.buckets = state_buckets(spark, root, buckets)
-        self.state = KeyedState(spark, f"{root}/reviews", STATE_SCHEMA)
-        self.report = KeyedState(spark, f"{root}/report", REPORT_SCHEMA, append_only=True)
-        self.log = BatchLog(spark, root)
+        self.root = root
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.done(batch_id):
-            return
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        part = bucket_of("asin", "review_id", buckets=self.buckets)
-        firsts = first_review_copies(batch).withColumn("part", part)
-        parts = parts_of(firsts, F.col("part"))
-        current = self.state.read(parts, upto=version - 1)
-        new = firsts.join(current.select("asin", "review_id"), ["asin", "review_id"], "left_anti").count()
-        total = batch.count()
-        if parts:
-            cols = [c for c in REVIEW_COLUMNS if c not in ("asin", "review_id")] + ["seq", "part"]
-            merged = (current.unionByName(firsts.select(*current.columns))
-                      .groupBy("asin", "review_id").agg(first_arrival(cols).alias("r"))
-                      .select("asin", "review_id", "r.*"))
-            self.state.write(merged, version, F.col("part"), parts)
-        counts = self.spark.createDataFrame([(batch_id, new, total - new, str(batch_id))], REPORT_SCHEMA)
-        self.report.write(counts, version, F.col("part"), {str(batch_id)})
-        self.log.mark(batch_id)
+    def run(self, reviews: DataFrame) -> None:
+        valid = F.col("rating").isNull() | F.col("rating").between(1, 5)
+        first = F.min_by(F.struct(*REVIEW_COLUMNS, "seq"), F.when(valid, arrival()))
+        keep_current(reviews.groupBy("asin", "review_id").agg(first.alias("first"), F.count("*").alias("copies")), self.root)
 
     def result(self) -> DataFrame:
-        return self.state.read().select(*REVIEW_COLUMNS)
+        rows = newest(changes(self.spark, self.root, SCHEMA), ["asin", "review_id"])
+        return rows.where("first is not null").select("first.*").select(*REVIEW_COLUMNS)
 
     def counts(self) -> DataFrame:
-        return self.report.read().drop("part")
+        """Per micro-batch: rows that were new reviews, and rows skipped."""
+        before = Window.partitionBy("asin", "review_id").orderBy("batch")
+        known, copies = (F.lag(c).over(before) for c in (F.col("first").isNotNull(), F.col("copies")))
+        new = F.col("first").isNotNull() & ~F.coalesce(known, F.lit(False))
+        rows = changes(self.spark, self.root, SCHEMA).select("batch", new.cast("long").alias("new"), (F.col("copies") - F.coalesce(copies, F.lit(0))).alias("rows"))
+        return rows.groupBy(F.col("batch").alias("batch_id")).agg(F.sum("new").alias("new_reviews"), (F.sum("rows") - F.sum("new")).alias("skipped_reviews"))

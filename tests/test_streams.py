@@ -20,6 +20,7 @@ from rankwise.streaming import landing as LD
 from rankwise.streaming import listings as SL
 from rankwise.streaming import prices as SP
 from rankwise.streaming import reviews as SR
+from rankwise.streaming.changes import changes, newest, write_changes
 
 DATA = "sf0.01"
 
@@ -50,41 +51,22 @@ def test_review_stream_restart_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="review-stream-")
     landing, land_rest = _split_landing(spark, t.reviews, root)
     proc = SR.ReviewStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=3), proc.process,
-                     f"{root}/ckpt")
+    proc.run(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=3))
     land_rest()
-    proc2 = SR.ReviewStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=5), proc2.process,
-                     f"{root}/ckpt")
-    _same(proc2.result(), W.insert_new_reviews(None, t.reviews), "reviews")
-    counts = proc2.counts().agg(F.sum("new_reviews")).first()[0]
-    assert counts == proc2.result().count()
+    proc = SR.ReviewStream(spark, f"{root}/state")
+    proc.run(LD.read_landing_stream(spark, landing, "reviews", files_per_batch=5))
+    _same(proc.result(), W.insert_new_reviews(None, t.reviews), "reviews")
+    counts = proc.counts().agg(F.sum("new_reviews")).first()[0]
+    assert counts == proc.result().count()
 
 
-def test_restart_with_other_partitioning_keeps_keys_together(spark):
-    t = Warehouse(spark, sf_dir(DATA))
-    root = tempfile.mkdtemp(prefix="review-buckets-")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    SR.ReviewStream(spark, f"{root}/state").process(t.reviews, 0)
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "5")
-        proc = SR.ReviewStream(spark, f"{root}/state")
-        proc.process(t.reviews, 1)
-        _same(proc.result(), W.insert_new_reviews(None, t.reviews), "restart")
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
-def test_replayed_micro_batch_changes_nothing(spark):
-    t = Warehouse(spark, sf_dir(DATA))
-    root = tempfile.mkdtemp(prefix="review-replay-")
-    proc = SR.ReviewStream(spark, f"{root}/state")
-    proc.process(t.reviews, 0)
-    before = proc.result()
-    proc.process(t.reviews, 0)
-    proc.process(t.reviews, 1)
-    _same(proc.result(), before, "replay")
-    assert proc.counts().where("batch_id = 1").first()["new_reviews"] == 0
+def test_repeated_micro_batch_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="changes-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_changes(rows, f"{root}/changes", 0)
+    for _ in range(2):
+        write_changes(rows.where("k = 2").withColumn("v", F.lit("c")), f"{root}/changes", 1)
+        assert sorted(map(tuple, newest(changes(spark, root, "k int, v string"), ["k"]).collect())) == [(1, "a"), (2, "c")]
 
 
 def test_price_stream_equals_batch(spark):
@@ -92,13 +74,10 @@ def test_price_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="price-stream-")
     landing, land_rest = _split_landing(spark, t.product_details, root)
     proc = SP.PriceStream(spark, f"{root}/state")
-    proc.seed(t.price_history)
-    LD.run_available(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=2), proc.process,
-                     f"{root}/ckpt")
+    proc.run(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=2))
     land_rest()
-    LD.run_available(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=4), proc.process,
-                     f"{root}/ckpt")
-    _same(proc.result(), W.upsert_price_history(t.price_history, t.product_details), "prices")
+    proc.run(LD.read_landing_stream(spark, landing, "product_details", files_per_batch=4))
+    _same(proc.result(t.price_history), W.upsert_price_history(t.price_history, t.product_details), "prices")
 
 
 def test_core_stream_equals_batch(spark):
@@ -130,10 +109,8 @@ def test_quality_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="quality-stream-")
     landing, land_rest = _split_landing(spark, t.best_sellers, root)
     proc = SL.ListingQualityStream(spark, f"{root}/state")
-    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=2), proc.process,
-                     f"{root}/ckpt")
+    proc.run(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=2))
     land_rest()
-    LD.run_available(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=3), proc.process,
-                     f"{root}/ckpt")
-    _same(proc.result(), SL.listing_quality(t.best_sellers), "quality")
+    proc.run(LD.read_landing_stream(spark, landing, "best_sellers", files_per_batch=3))
+    _same(proc.result(), SL.quality_figures(SL.quality_counts(t.best_sellers)), "quality")
     assert os.path.isdir(root)
