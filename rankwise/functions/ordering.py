@@ -29,6 +29,12 @@ def last_arrival(columns: Sequence[str], loaded_at: str = "loaded_at", seq: str
     return F.max_by(F.struct(*[F.col(c) for c in columns]), arrival(loaded_at, seq))
 
 
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last ``batch`` that has any; NULL keys count like any other value."""
+    last = F.max("batch").over(Window.partitionBy(*keys))
+    return rows.withColumn("last_batch", last).where("batch = last_batch").drop("batch", "last_batch")
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add a 1-based ``name`` numbering rows in a total ``order``.
 

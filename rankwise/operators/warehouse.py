@@ -98,6 +98,11 @@ def attach_same_day_price(snapshots: DataFrame, details: DataFrame) -> DataFrame
                     "price_before", "had_candidate"))
 
 
+def with_price_flags(history: DataFrame) -> DataFrame:
+    """The rank history with flags that say whether a snapshot has a price, whatever was stored."""
+    return history.withColumn("has_price_this_date", F.col("price_on_date").isNotNull())
+
+
 def backfill_rank_price(history: DataFrame, snapshots: DataFrame, details: DataFrame,
                         backfill_stored: bool = True) -> DataFrame:
     """The rank history after a batch, with each snapshot's final same-day price.
@@ -111,7 +116,7 @@ def backfill_rank_price(history: DataFrame, snapshots: DataFrame, details: DataF
     a warehouse whose detail rows are all older passes ``False``. Stored priced
     rows skip the join entirely.
     """
-    stored = history.select(*RANK_HISTORY_COLUMNS)
+    stored = with_price_flags(history.select(*RANK_HISTORY_COLUMNS))
     if not backfill_stored:
         priced_new = backfill_rank_price(stored.limit(0), snapshots, details)
         return stored.unionByName(priced_new)

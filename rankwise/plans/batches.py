@@ -6,10 +6,9 @@ replaces: the touched products, the stored history rows of the touched
 (product, day) pairs, the upserted (product, day) prices and the unseen
 reviews. Stored tables are read only for the products of the batch (semi
 joins on a batch-sized key set), so a load costs what the batch holds, not
-what the warehouse holds. Each output goes into a directory named by the
-batch (see :mod:`rankwise.sources.sinks`), so a rerun replaces its own
-output, and :func:`rankwise.sources.sinks.read_merged` gives the tables after
-the batch. Parsed pages feed several outputs; they are
+what the warehouse holds. :mod:`rankwise.sources.sinks` writes the changes, so that a rerun
+changes nothing, and :func:`loaded` gives the warehouse after the loads of a folder.
+Parsed pages feed several outputs; they are
 checkpointed once to the session's checkpoint folder, which also cuts the
 lineage that a lost executor would otherwise recompute through Python.
 """
@@ -27,7 +26,7 @@ from rankwise.operators import clean as C
 from rankwise.operators import extract as X
 from rankwise.operators import refresh as Q
 from rankwise.operators import warehouse as W
-from rankwise.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS, REVIEW_COLUMNS
+from rankwise.schemas import DETAIL_COLUMNS, LISTING_COLUMNS, PRODUCT_COLUMNS, REVIEW_COLUMNS
 from rankwise.session import checkpoint_root
 from rankwise.sources import sinks
 from rankwise.sources.tables import Warehouse
@@ -43,6 +42,30 @@ def reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+HISTORY_KEYS = ["asin", "category", "rank_position", "scraped_at", "loaded_at"]
+
+
+def listing_load(as_of: dt.datetime | str) -> str:
+    return f"{sinks.batch_id_of(as_of)}-listings"
+
+
+def detail_load(as_of: dt.datetime | str) -> str:
+    """Sorts after the listing load of the same time."""
+    return f"{sinks.batch_id_of(as_of)}-products"
+
+
+def loaded(stored: Warehouse, root: str, before: str | None = None) -> Warehouse:
+    """The warehouse as the loads under ``root``, or those ``before`` one of them, leave it.
+
+    Months of rank and price history are replaced in place, so they always show the last load.
+    """
+    return stored.replaced(
+        products=sinks.loaded_rows(stored.products, root, "products", ["asin"], before),
+        rank_history=W.with_price_flags(sinks.loaded_months(stored.rank_history, root, "rank_history", "scraped_at")),
+        price_history=sinks.loaded_months(stored.price_history, root, "price_history", "price_date"),
+        reviews=sinks.loaded_rows(stored.reviews.select(*REVIEW_COLUMNS), root, "reviews", ["asin", "review_id"], before))
+
+
 @dataclass
 class ListingBatch:
     rows: DataFrame            # valid ranked cards landed as raw listing rows
@@ -81,22 +104,20 @@ def listing_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str)
                         products=products, rank_history=new_history, run_stats=Q.listing_run_stats(parsed))
 
 
-def write_listing_batch(batch: ListingBatch, root: str, as_of: dt.datetime | str, strict: bool = False) -> dict[str, str]:
-    """Land the batch: raw rows by month, quarantine, new dimension and history.
+def write_listing_batch(batch: ListingBatch, stored: Warehouse, root: str, as_of: dt.datetime | str, strict: bool = False) -> dict[str, str]:
+    """Land the batch beside the earlier loads of ``stored`` under ``root``: raw rows by month, quarantine, new dimension and history.
 
     With ``strict``, a row that breaks a constraint stops the load before anything is written.
     """
     if strict and not batch.constraint_rejects.isEmpty():
         raise ValueError("listing rows break the warehouse constraints; nothing was written")
-    bid = sinks.batch_id_of(as_of)
+    bid = listing_load(as_of)
     valid = batch.rows.join(batch.constraint_rejects.select("loaded_at", "seq"), ["loaded_at", "seq"], "left_anti")
     paths = {"best_sellers": sinks.append_listings(valid, root, as_of)}
     paths["rejected_cards"] = sinks.write_batch(batch.rejected_cards, root, "rejected_cards", bid)
     paths["constraint_rejects"] = sinks.write_batch(batch.constraint_rejects, root, "constraint_rejects", bid)
     paths["products"] = sinks.write_batch(batch.products.select(*PRODUCT_COLUMNS), root, "products", bid)
-    paths["rank_history"] = sinks.write_batch(
-        batch.rank_history.select(*RANK_HISTORY_COLUMNS).withColumn("month", sinks.month_column("scraped_at")),
-        root, "rank_history", bid, ["month"])
+    paths["rank_history"] = sinks.replace_months(reliable(batch.rank_history), stored.rank_history, root, "rank_history", HISTORY_KEYS, "scraped_at")
     paths["listing_run_stats"] = sinks.write_batch(batch.run_stats, root, "listing_run_stats", bid)
     return paths
 
@@ -158,14 +179,11 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
     loaded = details.select("asin").distinct()
     products = W.mark_price_loaded(W.mark_details_loaded(state.products.join(loaded, "asin", "left_semi"),
                                                          details), details)
-    # Only unpriced snapshots can change: those of a (product, day) with a detail row of
-    # the batch, and the few whose flag claims a price they lack (the flag is restated).
+    # Only unpriced snapshots of a (product, day) with a detail row of the batch can change.
     days = (details.where(F.col("scraped_at").isNotNull())
             .select(F.col("asin").alias("_asin"), F.to_date("scraped_at").alias("_day")).distinct())
-    unpriced = state.rank_history.where(F.col("price_on_date").isNull()).select(*RANK_HISTORY_COLUMNS)
     same_day = (F.col("asin") == F.col("_asin")) & (F.to_date("scraped_at") == F.col("_day"))
-    misflagged = unpriced.where(~F.col("has_price_this_date").eqNullSafe(F.lit(False)))
-    open_history = unpriced.join(days, same_day, "left_semi").unionByName(misflagged.join(days, same_day, "left_anti"))
+    open_history = state.rank_history.where(F.col("price_on_date").isNull()).join(days, same_day, "left_semi")
     empty = state.rank_history.limit(0).select("asin", "category", "rank_position", "scraped_at", "loaded_at")
     price_keys = (W.saved_prices(details).select("asin", F.to_date("loaded_at").alias("price_date"))
                   .distinct())
@@ -177,17 +195,14 @@ def detail_batch(state: Warehouse, pages: DataFrame, as_of: dt.datetime | str,
                        products=products, rank_history=W.backfill_rank_price(open_history, empty, details))
 
 
-def write_detail_batch(batch: DetailBatch, root: str, as_of: dt.datetime | str) -> dict[str, str]:
-    bid = sinks.batch_id_of(as_of)
+def write_detail_batch(batch: DetailBatch, stored: Warehouse, root: str, as_of: dt.datetime | str) -> dict[str, str]:
+    """Land the batch beside the earlier loads of ``stored`` under ``root``."""
+    bid = detail_load(as_of)
     paths = {"product_details": sinks.append_details(batch.details, root, as_of)}
-    paths["price_history"] = sinks.write_batch(
-        batch.price_history.withColumn("month", sinks.month_column("price_date")), root, "price_history", bid,
-        ["month"])
+    paths["price_history"] = sinks.replace_months(reliable(batch.price_history), stored.price_history, root, "price_history", ["asin", "price_date"], "price_date")
     paths["reviews"] = sinks.write_batch(batch.reviews, root, "reviews", bid)
     paths["review_counts"] = sinks.write_batch(batch.review_counts, root, "review_counts", bid)
     paths["products"] = sinks.write_batch(batch.products.select(*PRODUCT_COLUMNS), root, "products", bid)
-    paths["rank_history"] = sinks.write_batch(
-        batch.rank_history.withColumn("month", sinks.month_column("scraped_at")), root, "rank_history", bid,
-        ["month"])
+    paths["rank_history"] = sinks.replace_months(reliable(batch.rank_history), stored.rank_history, root, "rank_history", HISTORY_KEYS, "scraped_at")
     paths["attempts"] = sinks.write_batch(batch.attempts, root, "attempts", bid)
     return paths

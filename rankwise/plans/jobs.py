@@ -16,6 +16,7 @@ from rankwise.operators import models as M
 from rankwise.operators import prices as P
 from rankwise.plans import adhoc as AH
 from rankwise.plans import replay as RP
+from rankwise.plans import weekly as WK
 from rankwise.plans import batches as B
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
@@ -396,7 +397,7 @@ def load_listing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
     batch = B.listing_batch(t, t.listing_pages, LISTING_BATCH_AS_OF)
     root = scratch_path(spark, "listing-load")
-    B.write_listing_batch(batch, root, LISTING_BATCH_AS_OF)
+    B.write_listing_batch(batch, t, root, LISTING_BATCH_AS_OF)
     return batch.rows.drop("seq").select("category", "scraped_at", "rank_position", "asin", "product_name",
                                          "product_url", "loaded_at")
 
@@ -407,10 +408,16 @@ def load_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _wh(spark, data_dir)
     batch = B.detail_batch(t, t.product_pages, LISTING_BATCH_AS_OF, force=True)
     root = scratch_path(spark, "detail-load")
-    paths = B.write_detail_batch(batch, root, LISTING_BATCH_AS_OF)
+    paths = B.write_detail_batch(batch, t, root, LISTING_BATCH_AS_OF)
     return spark.read.parquet(paths["attempts"])
 
 
+def weekly_refresh(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """The rank history after the weekly run: landed raw rows, then all stored listing and product pages."""
+    t = _wh(spark, data_dir)
+    return WK.weekly_refresh(t, root or scratch_path(spark, "weekly-refresh"), LISTING_BATCH_AS_OF, strict)
+
+
 # Streams -------------------------------------------------------------------
 
 def stream_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

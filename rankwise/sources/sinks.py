@@ -1,21 +1,26 @@
 """Writes of the warehouse.
 
-Parquet has no in-place update, so each load writes its output into a new
-directory named by its batch id. Large tables get only the rows a batch adds
-or replaces (its changes); :func:`read_merged` lays the committed batches over
-the stored table, the newest batch winning per key. Small per-batch outputs
-(attempt logs, run statistics) are read with :func:`read_latest_batch`.
-Re-running a batch overwrites only its own directory, which makes loads
-idempotent. One writer per table is assumed.
+Rank and price history are kept by month. A load replaces only the months that it
+touches: it writes them whole, with its own rows in place of the old ones, by dynamic partition overwrite.
+:func:`loaded_months` reads a table back: replaced months from the loads' folder, all others
+from the stored table. Dimension rows go into one folder per load, the newest winning by
+key (:func:`loaded_rows`); raw rows and reports also have a folder per load.
+Repeating a load replaces its own output, so it changes nothing. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+from rankwise.functions.ordering import newest
+from rankwise.schemas import DDL
 
 
 def batch_id_of(as_of: dt.datetime | str) -> str:
@@ -47,10 +52,23 @@ def append_listings(rows: DataFrame, root: str, as_of: dt.datetime | str) -> str
                        batch_id_of(as_of), ["month"])
 
 
-def append_details(rows: DataFrame, root: str, as_of: dt.datetime | str) -> str | None:
-    """Land one detail run's rows (one per saved visit) by month, as :func:`append_listings`."""
-    return write_batch(rows.withColumn("month", month_column("loaded_at")), root, "product_details",
-                       batch_id_of(as_of), ["month"])
+def append_details(rows: DataFrame, root: str, as_of: dt.datetime | str) -> str:
+    """Land one detail run's rows (one per saved visit) by month, as :func:`append_listings`.
+
+    Files are sorted by ``asin`` and hold a Bloom filter of it, so that :func:`details_of` reads
+    only the row groups that have a wanted product.
+    """
+    path = f"{root.rstrip('/')}/product_details/{batch_id_of(as_of)}"
+    (rows.withColumn("month", month_column("loaded_at")).sortWithinPartitions("month", "asin").write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#asin", "true").partitionBy("month").parquet(path))
+    return path
+
+
+def details_of(spark: SparkSession, root: str, asins: Sequence[str]) -> DataFrame:
+    """The landed detail rows of a few products. Codes are looked up one by one, since
+    the Parquet reader consults its Bloom filters only for equality."""
+    rows = spark.read.schema(DDL["product_details"]).parquet(f"{root.rstrip('/')}/product_details/*")
+    return rows.where(reduce(or_, [F.col("asin") == a for a in asins], F.lit(False)))
 
 
 def write_price_history_by_month(prices: DataFrame, path: str) -> str:
@@ -72,43 +90,51 @@ def read_price_history_range(spark: SparkSession, path: str, start: dt.date | st
                     & F.col("price_date").between(lo, hi))
 
 
-def committed_batches(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Paths of the committed batches of ``table`` under ``root``, oldest first."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                   if s.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                       s.getPath(), "_SUCCESS")))
-    return [f"{root.rstrip('/')}/{table}/{n}" for n in names]
+def _written(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def loaded_months(stored: DataFrame, root: str, table: str, date_col: str) -> DataFrame:
+    """``stored`` after the loads under ``root``: the months that they replaced, and its own rows of the others."""
+    path = f"{root.rstrip('/')}/{table}"
+    if not _written(stored.sparkSession, path):
+        return stored
+    replaced = stored.sparkSession.read.schema(StructType([*stored.schema, StructField("month", DateType())])).parquet(path)
+    # One row per month, however large the table is.
+    months = F.broadcast(replaced.select(F.col("month").alias("replaced")).distinct())
+    kept = stored.join(months, month_column(date_col).eqNullSafe(F.col("replaced")), "left_anti")
+    return kept.unionByName(replaced.drop("month"))
 
 
-def read_latest_batch(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The newest committed batch of ``table`` under ``root``."""
-    batches = committed_batches(spark, root, table)
-    if not batches:
-        raise FileNotFoundError(f"no committed batch of {table} under {root}")
-    return spark.read.schema(schema).parquet(batches[-1])
+def replace_months(changes: DataFrame, stored: DataFrame, root: str, table: str, keys: list[str], date_col: str) -> str:
+    """Lay ``changes`` over ``stored`` and the earlier loads under ``root``, writing only the months they fall in.
+
+    Rows with the same ``keys`` as a changed one give way to it. ``changes`` is read several times, so it should be stored.
+    """
+    path = f"{root.rstrip('/')}/{table}"
+    months = F.broadcast(changes.select(month_column(date_col).alias("touched")).distinct())
+    new = changes.select(*[F.col(k).alias(f"new_{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+    kept = (loaded_months(stored, root, table, date_col)
+            .join(months, month_column(date_col).eqNullSafe(F.col("touched")), "left_semi").join(new, same, "left_anti"))
+    (kept.unionByName(changes.select(*stored.columns)).withColumn("month", month_column(date_col))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    return path
 
 
-def read_merged(stored: DataFrame, root: str, table: str, keys: list[str]) -> DataFrame:
-    """The table after every committed batch of changes under ``root``.
+def loaded_rows(stored: DataFrame, root: str, table: str, keys: list[str], before: str | None = None) -> DataFrame:
+    """``stored`` after the loads under ``root``, each key with its rows from the newest load that has it.
 
-    Each key takes its rows from the newest batch that holds it, else from
-    ``stored``. The choice is a window over one key's versions (at most one
-    per batch plus the stored one), so no group grows with the table; NULL
-    keys group together like any other value.
+    ``before`` leaves out that load and later ones: what a load finds when it is repeated.
     """
-    spark = stored.sparkSession
-    cols = stored.columns
-    versions = stored.select(*cols, F.lit("").alias("_batch"))
-    for path in committed_batches(spark, root, table):
-        name = path.rsplit("/", 1)[-1]
-        changes = spark.read.schema(stored.schema).parquet(path).select(*cols)
-        versions = versions.unionByName(changes.withColumn("_batch", F.lit(name)))
-    newest = F.max("_batch").over(Window.partitionBy(*keys))
-    return versions.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).select(*cols)
+    path = f"{root.rstrip('/')}/{table}"
+    if not _written(stored.sparkSession, path):
+        return stored
+    loads = stored.sparkSession.read.schema(StructType([*stored.schema, StructField("batch", StringType())])).parquet(path)
+    if before:
+        loads = loads.where(F.col("batch") < before.removeprefix("batch="))
+    return newest(stored.withColumn("batch", F.lit("")).unionByName(loads), keys)
 
 
 PRICE_HISTORY_RANGE_SQL = """

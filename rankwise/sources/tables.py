@@ -25,6 +25,12 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
 
+    def replaced(self, **tables: DataFrame) -> Warehouse:
+        """The same warehouse with other contents for some tables."""
+        other = Warehouse(self.spark, self.data_dir)
+        vars(other).update(tables)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

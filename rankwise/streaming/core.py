@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.functions.ordering import first_arrival
+from rankwise.functions.ordering import first_arrival, newest
 from rankwise.operators import warehouse as W
 from rankwise.plans import replay as RP
 from rankwise.schemas import DDL, PRODUCT_COLUMNS, RANK_HISTORY_COLUMNS
-from rankwise.streaming.changes import changes, newest, write_changes
+from rankwise.streaming.changes import changes, write_changes
 from rankwise.streaming.landing import run_available
 
 TAGGED_SCHEMA = ("tag STRING, asin STRING, category STRING, rank_position INT, product_name STRING, "

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.functions.ordering import newest
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
-from rankwise.streaming.changes import changes, keep_current, newest
+from rankwise.streaming.changes import changes, keep_current
 
 ROWS_SCHEMA = ("category STRING, scraped_at TIMESTAMP_NTZ, rank_position INT, asin STRING, product_name STRING, "
                "product_url STRING, loaded_at TIMESTAMP_NTZ")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.functions.ordering import last_arrival
+from rankwise.functions.ordering import last_arrival, newest
 from rankwise.operators.warehouse import saved_prices, upsert_price_history
-from rankwise.streaming.changes import changes, keep_current, newest
+from rankwise.streaming.changes import changes, keep_current
 
 SCHEMA = "asin STRING, price_date DATE, last STRUCT<price: DECIMAL(10,2), loaded_at: TIMESTAMP_NTZ, seq: BIGINT>"
 

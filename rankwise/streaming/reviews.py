@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.functions.ordering import arrival
+from rankwise.functions.ordering import arrival, newest
 from rankwise.schemas import DDL, REVIEW_COLUMNS
-from rankwise.streaming.changes import changes, keep_current, newest
+from rankwise.streaming.changes import changes, keep_current
 
 SCHEMA = f"asin STRING, review_id STRING, first STRUCT<{DDL['reviews']}>, copies BIGINT"
 

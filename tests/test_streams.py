@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from conftest import sf_dir
+from rankwise.functions.ordering import newest
 from rankwise.operators import warehouse as W
 from rankwise.plans import jobs
 from rankwise.plans.replay import replay_core_history
@@ -20,7 +21,7 @@ from rankwise.streaming import landing as LD
 from rankwise.streaming import listings as SL
 from rankwise.streaming import prices as SP
 from rankwise.streaming import reviews as SR
-from rankwise.streaming.changes import changes, newest, write_changes
+from rankwise.streaming.changes import changes, write_changes
 
 DATA = "sf0.01"
 
