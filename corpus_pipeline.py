@@ -22,8 +22,13 @@ from rankwise.llm.toxicity import toxicity_score, train_toxicity
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row in ``_row``, written to storage so that every later read finds the same keys."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """Each row of ``docs`` in ``document`` with a key in ``row``, written to storage so that every later read finds the same keys."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered-documents")
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """The documents of :func:`numbered` for an operator: the row's key stands for the id."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,30 +38,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     ones: there is nothing to tell them apart by.
     """
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(docs, labels)
+    model = train_toxicity(docs.select("doc_id", "text"), labels)
     return docs.where(toxicity_score(model)("text") < 0.3) if model.classes > 1 else docs
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    kept = drop_common_lines(docs, min_docs=10, min_chars=1).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    kept = drop_common_lines(docs.select("doc_id", "text", others), min_docs=10, min_chars=1)
+    kept = kept.select(*["text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each SimHash group: the one with the smallest id, then the smallest text; rows without an id come last."""
     rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text", "_row")
-    return (rows.join(groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "_row")
-            .groupBy("_group").agg(F.min_by(F.struct(*docs.columns), order).alias("_first")).select("_first.*"))
+    groups = near_duplicates(texts(rows), shingle=3, radius=2).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "document.text", "row")
+    return rows.join(groups, "row").groupBy("component_id").agg(F.min_by("document", order).alias("document")).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any ten-word window of the folder's ``benchmark``; each row is judged by its own text."""
     rows = numbered(docs)
-    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"), window=10)
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    found = contamination(texts(rows), table(spark, data_dir, "benchmark"), window=10).where("n_hit > 0")
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def to_piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

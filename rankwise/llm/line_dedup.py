@@ -55,13 +55,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
              .groupBy(F.col("doc_id").alias("_line_doc"), F.col("text_key").alias("_line_text"))
              .agg(F.sort_array(F.collect_set(F.struct("pos", F.col("common").isNull().alias("keep")))).alias("_line_flags")))
     flags = flags.withColumn("_line_flags", F.col("_line_flags.keep"))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    joined = docs.withColumn("text", text).join(
-        flags, F.col("doc_id").cast("long").eqNullSafe(F.col("_line_doc"))
-        & (F.unhex(F.md5(F.col("text"))) == F.col("_line_text")), "left")
+    # The other columns travel in one, so that none of their names can clash.
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    joined = rows.join(flags, F.col("document.doc_id").cast("long").eqNullSafe(F.col("_line_doc"))
+                       & (F.unhex(F.md5("text")) == F.col("_line_text")), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: F.get(F.col("_line_flags"), i))
-    result = joined.withColumns({
-        "n_lines": F.size("_line_flags").cast("long"),
-        "n_dropped": F.size(F.filter("_line_flags", lambda keep: ~keep)).cast("long"),
-        "text": F.array_join(kept, "\n")})
-    return result.select(*docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns])
+    new = {"text": F.array_join(kept, "\n"), "n_lines": F.size("_line_flags").cast("long"),
+           "n_dropped": F.size(F.filter("_line_flags", lambda keep: ~keep)).cast("long")}
+    return joined.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns], *[new[c].alias(c) for c in new if c not in docs.columns])
