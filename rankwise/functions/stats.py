@@ -9,10 +9,14 @@ only its distinct values (at most 100 ranks, or the distinct prices).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwise.session import scratch_path
+
 
 def value_frequencies(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """(keys, v, c, start, end, n): ``c`` copies of ``v`` at 0-based sorted
@@ -27,6 +31,29 @@ def value_frequencies(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
             .withColumn("n", F.sum("c").over(by_group)))
 
 
+def frequencies_at(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """:func:`value_frequencies` of only the values around the quantiles ``probs``, for groups with very many values.
+
+    The counted values are range-partitioned and written once. The partitions' sizes, one row each,
+    tell which of them hold the wanted positions; only their values are numbered, each partition by itself.
+    """
+    spark = df.sparkSession
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+               .repartitionByRange(*keys, "v").withColumn("part", F.spark_partition_id()))
+    path = scratch_path(spark, "value-counts")
+    counted.write.parquet(path)
+    counted = spark.read.schema(counted.schema).parquet(path)
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counted.groupBy(*keys, "part").agg(F.sum("c").alias("size")).select(
+        *keys, "part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(group).alias("n"))
+    positions = [f(F.lit(p) * (F.col("n") - 1)) for p in probs for f in (F.floor, F.ceil)]
+    holds = reduce(or_, [(F.col("before") <= at) & (at < F.col("before") + F.col("size")) for at in positions])
+    running = Window.partitionBy(*keys, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counted.join(F.broadcast(sizes.where(holds)), [*keys, "part"])
+            .withColumn("end", F.col("before") + F.sum("c").over(running)).withColumn("start", F.col("end") - F.col("c")))
+
+
 def quantile_columns(probs: Mapping[str, float]) -> list[Column]:
     """Aggregates over a frequency table giving linearly interpolated
     quantiles at position p * (n - 1), as pandas and NumPy define them."""
@@ -43,9 +70,12 @@ def quantile_columns(probs: Mapping[str, float]) -> list[Column]:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float]) -> DataFrame:
-    """One row per group of ``keys`` with ``n`` and the named quantiles."""
-    freq = value_frequencies(df, keys, value)
+                    probs: Mapping[str, float], large_groups: bool = False) -> DataFrame:
+    """One row per group of ``keys`` (never NULL) with ``n`` and the named quantiles.
+
+    With ``large_groups`` no task numbers all distinct values of a group, at the price of one more write.
+    """
+    freq = frequencies_at(df, keys, value, list(probs.values())) if large_groups else value_frequencies(df, keys, value)
     return freq.groupBy(*keys).agg(F.max("n").alias("n"), *quantile_columns(probs))
 
 

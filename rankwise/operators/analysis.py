@@ -76,7 +76,7 @@ def _describe(latest: DataFrame, keys: list[str]) -> DataFrame:
     moments = longf.groupBy(*group).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quants = exact_quantiles(longf, group, "value", QUARTILES).drop("n")
+    quants = exact_quantiles(longf, group, "value", QUARTILES, large_groups=not keys).drop("n")
     out = moments.join(quants, group, "left")
     return out.select(*group, F.col("count").cast("long").alias("count"),
                       *[F.col(c).cast("double").alias(c) for c in ["mean", "std", "min", "q25", "q50", "q75", "max"]])

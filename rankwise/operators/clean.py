@@ -147,23 +147,29 @@ def _rules(table: str) -> list[tuple[str, F.Column]]:
     raise ValueError(f"no constraints declared for {table}")
 
 
-def check_constraints(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(valid rows unchanged, rejects as table_name, loaded_at, seq, reason).
+def with_reasons(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the broken rules of each in ``reasons``, empty for a valid row.
 
-    A row breaking two rules is reported twice; repeated identical rows each
-    count. Uniqueness of reviews numbers the copies of a key by arrival, a
-    window over one (asin, review_id).
+    Uniqueness of reviews numbers the copies of a key by arrival, a window over one (asin, review_id).
     """
-    data = rows
     if table == "reviews":
         w = Window.partitionBy("asin", "review_id").orderBy("loaded_at", "seq")
-        data = rows.withColumn("_copy_no", F.row_number().over(w))
-    reasons = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in _rules(table)]))
-    tagged = data.withColumn("_reasons", reasons)
-    valid = tagged.where(F.size("_reasons") == 0).drop("_reasons", "_copy_no")
-    rejects = tagged.select(F.lit(table).alias("table_name"), "loaded_at", "seq",
-                            F.explode("_reasons").alias("reason"))
-    return valid, rejects
+        rows = rows.withColumn("_copy_no", F.row_number().over(w))
+    return rows.withColumn("reasons", F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in _rules(table)]))).drop("_copy_no")
+
+
+def rejected_rows(tagged: DataFrame, table: str) -> DataFrame:
+    """One row for each rule that a row of :func:`with_reasons` breaks."""
+    return tagged.select(F.lit(table).alias("table_name"), "loaded_at", "seq", F.explode("reasons").alias("reason"))
+
+
+def check_constraints(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(valid rows unchanged, rejects as table_name, loaded_at, seq, reason).
+
+    A row breaking two rules is reported twice; repeated identical rows each count.
+    """
+    tagged = with_reasons(rows, table)
+    return tagged.where(F.size("reasons") == 0).drop("reasons"), rejected_rows(tagged, table)
 
 
 CHECK_CONSTRAINTS_SQL = """

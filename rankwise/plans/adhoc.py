@@ -18,9 +18,18 @@ FROM category_metrics m LEFT JOIN times_in_top t ON t.category = m.category
 GROUP BY m.category, m.products, m.avg_rank, m.avg_price
 """
 
+# For another depth than the ten of the view: SELECT * FROM times_in_top(5).
+TIMES_IN_TOP_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION times_in_top(n INT COMMENT 'greatest rank that counts')
+RETURNS TABLE (asin STRING, product_name STRING, times_in_top BIGINT, category STRING, brand STRING, price DECIMAL(10,2))
+RETURN SELECT c.asin, split_part(p.product_name, ',', 1), c.times, c.category, d.brand, d.price
+FROM (SELECT category, asin, COUNT(*) AS times FROM rank_history WHERE rank_position <= times_in_top.n GROUP BY category, asin) c
+JOIN products p ON p.asin = c.asin JOIN newest_details d ON d.asin = c.asin
+"""
+
 
 def register_warehouse(spark: SparkSession, data_dir: str) -> None:
-    """Expose the six tables and seven views as temporary views by name."""
+    """Expose the six tables and seven views as temporary views by name, and ``times_in_top(n)`` as a table function."""
     t = Warehouse(spark, data_dir)
     for name in TABLES:
         t.table(name).createOrReplaceTempView(name)
@@ -37,6 +46,8 @@ def register_warehouse(spark: SparkSession, data_dir: str) -> None:
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    V.newest_detail_rows(t.product_details).createOrReplaceTempView("newest_details")
+    spark.sql(TIMES_IN_TOP_FUNCTION_SQL)
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str = CATEGORY_TOP_SQL) -> DataFrame:

@@ -7,7 +7,8 @@ standing defaults of each report; the operators take them as arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rankwise.operators import analysis as E
 from rankwise.operators import approx as A
@@ -126,6 +127,13 @@ def _top(t: Warehouse) -> DataFrame:
     return V.times_in_top(t.rank_history, t.products, t.product_details)
 
 
+def _top_reviews(t: Warehouse) -> DataFrame:
+    """Top-ten rows with the countries of their reviews; the reviews of all other products are dropped before copies are compared."""
+    listed = t.rank_history.where(F.col("rank_position") <= 10).select("asin")
+    reviews = t.reviews.join(listed, "asin", "left_semi")
+    return V.top_ranked_products_reviews(_top(t), V.deduplicated_reviews(reviews, ["country"]))
+
+
 def latest_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(_wh(spark, data_dir))
 
@@ -135,8 +143,7 @@ def times_in_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ranked_products_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _wh(spark, data_dir)
-    return V.top_ranked_products_reviews(_top(t), V.deduplicated_reviews(t.reviews, ["country"]))
+    return _top_reviews(_wh(spark, data_dir))
 
 
 # Analysis ------------------------------------------------------------------
@@ -192,9 +199,7 @@ def top_brand_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reviews_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _wh(spark, data_dir)
-    reviews = V.deduplicated_reviews(t.reviews, ["country"])
-    return E.top_reviews_by_country(V.top_ranked_products_reviews(_top(t), reviews), k=5)
+    return E.top_reviews_by_country(_top_reviews(_wh(spark, data_dir)), k=5)
 
 
 def all_reviews_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,14 +375,22 @@ def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rejected raw rows with their reasons; the valid rows of each table are landed
-    unchanged under ``out`` (default: a scratch folder)."""
-    t, out = _wh(spark, data_dir), out or scratch_path(spark, "valid-rows")
-    found = []
+    """Rejected raw rows with their reasons.
+
+    Each raw table is read once: its rows are written under ``out`` (default: a scratch folder), the valid ones
+    to ``<table>/valid=true``, and counted on the way. ``counts`` has the numbers of rows and rejected rows per table.
+    """
+    t, out = _wh(spark, data_dir), out or scratch_path(spark, "checked-rows")
+    found, counts = [], []
     for name in ["best_sellers", "product_details", "reviews"]:
-        valid, rejects = C.check_constraints(t.table(name), name)
-        valid.write.parquet(f"{out}/{name}")
-        found.append(rejects)
+        seen = Observation(name)
+        valid = F.size("reasons") == 0
+        (C.with_reasons(t.table(name), name).observe(seen, F.count("*").alias("rows"), F.count_if(~valid).alias("rejected"))
+         .withColumn("valid", valid).write.partitionBy("valid").parquet(f"{out}/{name}"))
+        counts.append((name, seen.get["rows"], seen.get["rejected"]))
+        written = spark.read.schema("loaded_at TIMESTAMP_NTZ, seq BIGINT, reasons ARRAY<STRING>, valid BOOLEAN").parquet(f"{out}/{name}")
+        found.append(C.rejected_rows(written.where("not valid"), name))
+    spark.createDataFrame(counts, "table_name string, rows long, rejected long").write.parquet(f"{out}/counts")
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 

@@ -74,6 +74,18 @@ def test_histograms_match_numpy(spark, seed):
     assert [(r["bin"], r["bin_low"], r["bin_high"], r["count"]) for r in solo] == [(1, 3.0, 3.0, 1)]
 
 
+def test_quantiles_of_large_groups_match_numpy(spark):
+    rnd = random.Random(9)
+    rows = [(g, round(rnd.gauss(50, 20), rnd.choice([0, 2]))) for g in "ab" for _ in range(3000)] + [("one", 4.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "high": 0.999, "most": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, large_groups=True).collect()}
+    assert set(got) == {"a", "b", "one"}
+    for g, r in got.items():
+        values = [v for h, v in rows if h == g and v is not None]
+        assert r["n"] == len(values) and np.allclose([r[p] for p in probs], np.quantile(values, list(probs.values())))
+
+
 def test_rows_without_a_group_shape_no_histogram(spark):
     rows = [("a", "x", 1.0), ("a", "x", 2.0), ("a", "y", 3.0), ("a", "y", 5.0), ("a", None, 0.0), ("a", None, 100.0), ("a", "x", None)]
     df = spark.createDataFrame(rows, "g string, h string, v double")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rankwise.operators import analysis as E
 from rankwise.operators import reports as R
 from rankwise.operators import views as V
 from rankwise.plans import jobs
+from rankwise.plans.adhoc import warehouse_sql
 from rankwise.sources.tables import Warehouse
 
 from conftest import sf_dir
@@ -67,7 +70,10 @@ def test_jobs_leave_valid_rows_and_load_counts(spark, tmp_path):
     raw = Warehouse(spark, sf_dir("sf0.001"))
     rejects = jobs.check_constraints(spark, sf_dir("sf0.001"), str(tmp_path / "valid"))
     assert rejects.where("reason = 'unique'").count() > 0
-    valid = spark.read.parquet(str(tmp_path / "valid" / "reviews"))
+    valid = spark.read.parquet(str(tmp_path / "valid" / "reviews" / "valid=true")).drop("reasons")
+    checked = {r["table_name"]: (r["rows"], r["rejected"]) for r in spark.read.parquet(str(tmp_path / "valid" / "counts")).collect()}
+    assert checked["reviews"] == (raw.reviews.count(), raw.reviews.count() - valid.count())
+    assert checked["best_sellers"][0] == raw.best_sellers.count()
     assert valid.columns == raw.reviews.columns and valid.groupBy("asin", "review_id").count().where("count > 1").isEmpty()
     kept = jobs.insert_new_reviews(spark, sf_dir("sf0.001"), str(tmp_path / "load"))
     counts = spark.read.parquet(str(tmp_path / "load" / "counts")).groupBy().sum("new_reviews", "skipped_reviews").first()
@@ -89,3 +95,12 @@ def test_histogram_with_a_given_number_of_bins(spark):
     prices = spark.createDataFrame([("c", float(v)) for v in (0, 1, 4, 9, 10)], "category string, price double")
     got = E.top_price_histogram(prices, bins=2).collect()
     assert sorted((r["bin_low"], r["bin_high"], r["count"]) for r in got) == [(0, 5, 3), (5, 10, 2)]
+
+
+@pytest.mark.parametrize("n", [3, 10])
+def test_times_in_top_as_a_table_function(spark, n):
+    t = Warehouse(spark, sf_dir("sf0.001"))
+    columns = ["asin", "product_name", "times_top_10", "category", "brand", "price"]
+    want = V.times_in_top(t.rank_history, t.products, t.product_details, n).select(*columns)
+    got = warehouse_sql(spark, sf_dir("sf0.001"), f"SELECT * FROM times_in_top({n})")
+    assert want.count() and Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
