@@ -525,6 +525,12 @@ def replay_core_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.replay_core_history(t.products, t.best_sellers, t.product_details)
 
 
+def top_performers_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's ten leading products by week, over all landed rows."""
+    reviews = W.first_review_copies(_wh(spark, data_dir).reviews, ["rating", "review_date"])
+    return R.top_performers_comparison(backfill_rank_price(spark, data_dir), upsert_products(spark, data_dir), reviews)
+
+
 # Catalogue, history and price reports ---------------------------------------
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
