@@ -11,6 +11,8 @@ optimizer cannot prune through Python.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -26,11 +28,10 @@ LISTING_PARSE_SCHEMA = (
     f"next_url string, cards array<{CARD_TYPE}>")
 REVIEW_TYPE = ("struct<review_id:string, stars_text:string, byline:string, title:string, body:string, "
                "verified:boolean, helpful_text:string>")
-PRODUCT_PARSE_SCHEMA = (
-    "run_id string, seq bigint, asin string, url string, scraped_at timestamp_ntz, error_kind string, "
-    "error_message string, has_html boolean, html_chars int, price_text string, page_asin string, brand string, "
-    "rating_text string, review_count_text string, histogram array<string>, "
-    f"reviews array<{REVIEW_TYPE}>")
+VISIT_COLUMNS = ["run_id", "seq", "asin", "url", "scraped_at", "error_kind", "error_message"]
+PAGE_FIELDS = (
+    "price_text string, page_asin string, brand string, rating_text string, review_count_text string, "
+    f"histogram array<string>, reviews array<{REVIEW_TYPE}>, has_html boolean, html_chars int")
 
 
 def _parse_listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,19 +106,57 @@ def _parse_product_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
             out["reviews"].append(page["reviews"])
             out["has_html"].append(True)
             out["html_chars"].append(len(html))
-        frame = pdf[["run_id", "seq", "asin", "url", "scraped_at", "error_kind", "error_message"]].copy()
+        frame = pdf.drop(columns="html")
         for k, v in out.items():
             frame[k] = v
         yield frame
 
 
+def _read_product_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with the fields of their ``html`` in its place."""
+    ship_package(pages.sparkSession)
+    kept = pages.drop("html")
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema]
+    return pages.select(*kept.columns, "html").mapInPandas(_parse_product_batches, ", ".join([*columns, PAGE_FIELDS]))
+
+
 def parse_product_pages(pages: DataFrame) -> DataFrame:
     """One row per stored product-page visit with every extracted field:
     price, page ASIN, brand, rating and review-count text, the five star
     shares, and the page's distinct reviews."""
-    ship_package(pages.sparkSession)
-    cols = ["run_id", "seq", "asin", "url", "scraped_at", "html", "error_kind", "error_message"]
-    return pages.select(*cols).mapInPandas(_parse_product_batches, PRODUCT_PARSE_SCHEMA)
+    return _read_product_pages(pages.select(*VISIT_COLUMNS, "html"))
+
+
+def reader_version() -> str:
+    """Changes whenever the page reader's code does."""
+    from rankwise.functions import html, pages
+
+    return hashlib.sha256("".join(map(inspect.getsource, (html, pages))).encode()).hexdigest()[:16]
+
+
+def parse_product_pages_once(pages: DataFrame, store: str) -> DataFrame:
+    """:func:`parse_product_pages` that reads each distinct page only the first time.
+
+    Extracted fields are kept under ``store`` by digest of the markup and version of the reader. Later
+    calls, also of other jobs and for other visits, parse only pages that aren't there yet.
+    """
+    spark = pages.sparkSession
+    path = f"{store.rstrip('/')}/reader={reader_version()}"
+    schema = f"digest string, {PAGE_FIELDS}"
+    visits = pages.select(*VISIT_COLUMNS, F.sha2("html", 256).alias("digest"), "html")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    known = spark.read.schema(schema).parquet(path).select("digest")
+    missing = visits.select("digest").where("digest is not null").join(known, "digest", "left_anti")
+    if not missing.isEmpty():
+        new = visits.select("digest", "html").where("digest is not null")
+        if not known.isEmpty():
+            new = new.join(known, "digest", "left_anti")
+        _read_product_pages(new).dropDuplicates(["digest"]).write.mode("append").parquet(path)
+    # Two jobs may have read the same page at the same time.
+    fields = spark.read.schema(schema).parquet(path).dropDuplicates(["digest"])
+    empty = {"has_html": F.lit(False), "html_chars": F.lit(0), "reviews": F.array()}
+    joined = visits.drop("html").join(fields, "digest", "left").drop("digest")
+    return joined.withColumns({c: F.coalesce(c, value.cast(joined.schema[c].dataType)) for c, value in empty.items()})
 
 
 def extract_product_fields(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ from rankwise.operators import refresh as Q
 from rankwise.operators import reports as R
 from rankwise.operators import views as V
 from rankwise.operators import warehouse as W
-from rankwise.session import scratch_path
+from rankwise.session import checkpoint_root, scratch_path
 from rankwise.sources import pages as S
 from rankwise.sources import sinks as SK
 from rankwise.sources.tables import Warehouse
@@ -312,7 +312,7 @@ def _listing_parse(t: Warehouse) -> DataFrame:
 
 
 def _product_parse(t: Warehouse) -> DataFrame:
-    return X.parse_product_pages(t.product_pages)
+    return X.parse_product_pages_once(t.product_pages, f"{checkpoint_root(t.spark)}/rankwise/parsed-product-pages")
 
 
 def extract_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:

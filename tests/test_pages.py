@@ -114,6 +114,22 @@ def test_product_pages_through_spark(spark):
         ("A", 5, "Spain", dt.date(2026, 1, 4), "Works well")]
 
 
+def test_each_distinct_page_is_read_once(spark, tmp_path, monkeypatch):
+    other = PRODUCT.replace("Acme", "Emca")
+    rows = [("r1", 1, "P1", PRODUCT), ("r1", 2, "P2", None), ("r1", 3, "P3", ""), ("r2", 1, "P1", PRODUCT), ("r2", 2, "P4", other)]
+    pages = spark.createDataFrame([(run, seq, asin, "u", dt.datetime(2026, 4, 1), html, None, None) for run, seq, asin, html in rows],
+                                  "run_id string, seq bigint, asin string, url string, scraped_at timestamp_ntz, html string, error_kind string, error_message string")
+    first, store = pages.where("run_id = 'r1'"), str(tmp_path / "parsed")
+    read, calls = X._read_product_pages, []
+    monkeypatch.setattr(X, "_read_product_pages", lambda new: calls.append(sorted(r.html for r in new.collect())) or read(new))
+    for part in (first, pages, pages, first):
+        got = X.parse_product_pages_once(part, store)
+        want = read(part.select(*X.VISIT_COLUMNS, "html"))
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert calls == [["", PRODUCT], [other]]
+
+
 def test_text_with_a_bare_angle_bracket_is_one_piece():
     page = read_listing_page('<div id="gridItemRoot"><div class="t"> Cable A < B <b> 2 m </b></div></div>', "t", BASE)
     assert page["cards"][0]["name"] == "Cable A < B2 m"
