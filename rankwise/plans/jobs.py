@@ -16,6 +16,7 @@ from rankwise.operators import catalog as K
 from rankwise.operators import models as M
 from rankwise.operators import prices as P
 from rankwise.plans import adhoc as AH
+from rankwise.plans import category_months as CM
 from rankwise.plans import replay as RP
 from rankwise.plans import weekly as WK
 from rankwise.plans import batches as B
@@ -119,6 +120,13 @@ def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.category_metrics(_wh(spark, data_dir).rank_history)
 
 
+def category_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly category figures of the stored rank history; the summaries are kept under ``root`` (default: a scratch folder)."""
+    root = root or scratch_path(spark, "category-months")
+    CM.summarise_months(_wh(spark, data_dir).rank_history, root)
+    return CM.category_months(spark, root)
+
+
 def _latest(t: Warehouse) -> DataFrame:
     return V.latest_product_rank(t.rank_history, t.products, t.product_details)
 

@@ -90,7 +90,7 @@ def read_price_history_range(spark: SparkSession, path: str, start: dt.date | st
                     & F.col("price_date").between(lo, hi))
 
 
-def _written(spark: SparkSession, path: str) -> bool:
+def written(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
@@ -98,7 +98,7 @@ def _written(spark: SparkSession, path: str) -> bool:
 def loaded_months(stored: DataFrame, root: str, table: str, date_col: str) -> DataFrame:
     """``stored`` after the loads under ``root``: the months that they replaced, and its own rows of the others."""
     path = f"{root.rstrip('/')}/{table}"
-    if not _written(stored.sparkSession, path):
+    if not written(stored.sparkSession, path):
         return stored
     replaced = stored.sparkSession.read.schema(StructType([*stored.schema, StructField("month", DateType())])).parquet(path)
     # One row per month, however large the table is.
@@ -129,7 +129,7 @@ def loaded_rows(stored: DataFrame, root: str, table: str, keys: list[str], befor
     ``before`` leaves out that load and later ones: what a load finds when it is repeated.
     """
     path = f"{root.rstrip('/')}/{table}"
-    if not _written(stored.sparkSession, path):
+    if not written(stored.sparkSession, path):
         return stored
     loads = stored.sparkSession.read.schema(StructType([*stored.schema, StructField("batch", StringType())])).parquet(path)
     if before:
