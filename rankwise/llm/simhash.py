@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,12 @@ from rankwise.llm.common import blocks, stored, text_bytes
 from rankwise.llm.components import components
 from rankwise.session import ship_package
 
-#: A fingerprint's tile: the population counts of its four 16-bit quarters, five bits each.
-QUARTERS = 4
 #: Fingerprints compared in one group; larger groups are split into pairs of parts.
 GROUP_ROWS = 100_000
+#: Fingerprints in one tile; groups with fewer are compared together.
+RUN_ROWS = 512
+#: What a group has in common: the value of one band of bits, and two of the parts that it is split into.
+GROUP = ["band", "value", "low", "high"]
 
 
 def fingerprint(text: bytes, shingle: int) -> bytes:
@@ -41,11 +43,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     like any other. Rows without an id join their group but never name it; a group
     without any id has a null ``component_id``.
 
-    Equal fingerprints are merged first. Distinct ones are put into tiles by the
-    population counts of their quarters and compared exactly, by exclusive-or
-    and bit counts, with their own tile and those tiles whose counts differ by no
-    more than ``radius``: others cannot hold a link. Each group reports a
-    spanning forest, not its pairs.
+    Equal fingerprints are merged first. Linked ones agree in at least one of
+    ``radius`` + 1 bands of bits, so only those that share a band's value meet. They are
+    compared exactly, tile by tile, by exclusive-or and bit counts; tiles whose population
+    counts differ by more than ``radius`` are skipped. Each group reports a spanning forest, not its pairs.
     """
     ship_package(docs.sparkSession)
 
@@ -70,50 +71,44 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 def links(classes: DataFrame, radius: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all distinct ``print`` values within ``radius`` bits."""
-    steps = [sum(d << 5 * i for i, d in enumerate(move))
-             for move in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, move)) <= radius]
-    tile = sum((F.bit_count(F.shiftrightunsigned("print", 16 * i).bitwiseAND(F.lit(0xFFFF))).cast("long")
-                * (1 << 5 * i) for i in range(QUARTERS)), F.lit(0))
-    # Of two neighbouring tiles, the lower one visits the higher one.
-    visits = classes.select("print", tile.alias("home"), F.explode(F.array(*[F.lit(s) for s in steps if s >= 0])).alias("step"))
-    visits = visits.select("print", (F.col("home") + F.col("step")).alias("tile"), (F.col("step") == 0).alias("at_home"))
-    # There are fewer than 2^20 tiles, however many fingerprints there are.
-    large = (visits.groupBy("tile").count().where(F.col("count") > GROUP_ROWS)
-             .select("tile", F.ceil(F.col("count") / GROUP_ROWS).alias("parts")))
-    part = F.pmod(F.xxhash64("print"), F.col("parts"))
-    pairs = (visits.join(F.broadcast(large), "tile", "left").fillna(1, ["parts"]).withColumn("part", part)
+    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
+    bands = [F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << min(high - low, 63)) - 1)) for low, high in pairwise(cuts)]
+    visits = classes.select("print", F.posexplode(F.array(*bands)).alias("band", "value"))
+    shared = (visits.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+              .select("band", "value", F.ceil(F.col("n") / GROUP_ROWS).alias("parts")))
+    pairs = (visits.join(shared, ["band", "value"]).withColumn("part", F.pmod(F.xxhash64("print"), F.col("parts")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("tile", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "print", "at_home"))
+             .select("band", "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "print",
+                     (F.col("part") <= F.col("other")).alias("at_home")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prints, at_home in _groups(batches):
-            if len(prints) > 1 and at_home.any():
-                label = _forest(prints, at_home, radius)
-                moved = label != np.arange(len(prints))
-                if moved.any():
-                    yield pa.record_batch({"a": prints[moved].view(np.int64), "b": prints[label[moved]].view(np.int64)})
+            prints, label = _forest(prints, at_home, radius)
+            moved = label != np.arange(len(prints))
+            if moved.any():
+                yield pa.record_batch({"a": prints[moved].view(np.int64), "b": prints[label[moved]].view(np.int64)})
 
-    keys = ["tile", "low", "high"]
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    return pairs.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(compare, "a long, b long")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The fingerprints of each (tile, low, high) of batches sorted by these."""
-    held: list[np.ndarray] = []
-    last = None
+    """Runs of whole groups from batches sorted by these, each of ``RUN_ROWS`` or more rows but the last.
+
+    Small groups are compared together: links between them are as true as those within.
+    """
+    held, size, last = [], 0, None
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        rows = np.stack([batch.column(c).cast(pa.int64()).to_numpy(zero_copy_only=False)
-                         for c in ("tile", "low", "high", "print", "at_home")])
-        cuts = np.flatnonzero((np.diff(rows[:3]) != 0).any(axis=0)) + 1
-        for run in np.split(rows, cuts, axis=1):
-            key = tuple(run[:3, 0])
-            if held and key != last:
-                yield _joined(held)
-                held = []
-            held.append(run[3:])
-            last = key
+        rows = np.stack([batch.column(c).cast(pa.int64()).to_numpy(zero_copy_only=False) for c in (*GROUP, "print", "at_home")])
+        keys, rows = rows[:len(GROUP)], rows[len(GROUP):]
+        starts = np.flatnonzero((np.diff(keys, axis=1, prepend=keys[:, :1] if last is None else last) != 0).any(axis=0))
+        last, begin = keys[:, -1:], 0
+        while (i := np.searchsorted(starts, begin + max(0, RUN_ROWS - size))) < len(starts):
+            yield _joined([*held, rows[:, begin:starts[i]]])
+            held, size, begin = [], 0, starts[i]
+        held.append(rows[:, begin:])
+        size += rows.shape[1] - begin
     if held:
         yield _joined(held)
 
@@ -123,19 +118,26 @@ def _joined(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows[0].copy().view(np.uint64), rows[1].astype(bool)
 
 
-def _forest(prints: np.ndarray, at_home: np.ndarray, radius: int) -> np.ndarray:
-    """For each fingerprint the lowest position it is connected to; visitors are compared with residents only."""
+def _forest(prints: np.ndarray, at_home: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints by population count, and for each the lowest position it is connected to.
+
+    Tiles of those at home are compared with all whose counts are no further than ``radius`` from the tile's.
+    """
+    bits = np.bitwise_count(prints).astype(np.int64)
+    order = np.argsort(bits, kind="stable")
+    prints, bits = prints[order], bits[order]
     label = np.arange(len(prints))
-    home = np.flatnonzero(at_home)
-    rows = max(1, 4_000_000 // len(prints))
+    home = np.flatnonzero(at_home[order])
+    rows = max(1, min(RUN_ROWS, 4_000_000 // max(1, len(prints))))
     for i in range(0, len(home), rows):
         mine = home[i:i + rows]
-        a, b = np.nonzero(np.bitwise_count(prints[mine, None] ^ prints[None, :]) <= radius)
-        a = mine[a]
+        begin, end = np.searchsorted(bits, bits[mine[0]] - radius), np.searchsorted(bits, bits[mine[-1]] + radius, side="right")
+        a, b = np.nonzero(np.bitwise_count(prints[mine, None] ^ prints[None, begin:end]) <= radius)
+        a, b = mine[a], b + begin
         while len(a):
             x, y = label[a], label[b]
             a, b, x, y = (v[x != y] for v in (a, b, x, y))
             np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
             while (label != label[label]).any():
                 label = label[label]
-    return label
+    return prints, label

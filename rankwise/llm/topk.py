@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm.common import stored
+from rankwise.llm.toplists import TopLists
 from rankwise.session import ship_package
 
-#: Vectors on either side of one matrix product.
+#: Queries in one matrix product, and an eighth of the vectors on its other side.
 TILE_ROWS = 1024
+#: Vectors on either side of one task's products. Only beyond this number is a vector sent to several tasks.
+TASK_ROWS = 1 << 16
 #: Top lists merged at once.
 FAN_IN = 64
 
@@ -37,15 +40,20 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector_id: str
     ``score``; queries without a partner of their own length have no rows. Different vectors under
     one id are rows of their own: each is a candidate for the others, and each asks if the id does.
 
-    Queries are dealt into tiles and all vectors into shards of about ``TILE_ROWS``. Each
-    pair of them is one task-sized matrix product that keeps ``k`` rows per
-    query; these lists are merged ``FAN_IN`` at a time.
+    Queries and vectors are dealt into groups and shards of up to about ``TASK_ROWS``. A task takes one of
+    each, multiplies them tile by tile and keeps ``k`` rows per query; these lists are merged
+    ``FAN_IN`` at a time. Codes travel as 16-bit integers where all of them fit.
     """
     ship_package(vectors.sparkSession)
     codes = stored(quantised(vectors, vector_id, vector)
                    .select("*", F.size("codes").alias("length"), F.monotonically_increasing_id().alias("row")), "vector-codes")
+    rows, largest = codes.agg(F.count("*"), F.max(F.greatest(F.array_max("codes"), -F.array_min("codes")))).first()
+    if rows and largest < 2 ** 15:
+        codes = codes.withColumn("codes", F.col("codes").cast("array<smallint>"))
     queries = codes.where(is_query)
-    tiles, shards = (max(1, -(-df.count() // TILE_ROWS)) for df in (queries, codes))
+    tiles = max(1, -(-queries.count() // TASK_ROWS))
+    # A small table is still spread over all cores.
+    shards = max(1, -(-rows // TASK_ROWS), min(-(-rows // TILE_ROWS), vectors.sparkSession.sparkContext.defaultParallelism))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         """Each row in its own block, once for each block of the other side."""
@@ -55,7 +63,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, vector_id: str
     def best(asked: pa.Table, there: pa.Table) -> pa.Table:
         if not asked.num_rows or not there.num_rows:
             return _LISTS.empty_table()
-        return _tile_top_k(asked, there.sort_by("id"), k)
+        return _task_top_k(asked, there, k)
 
     pair = ["length", "tile", "shard"]
     lists = (dealt(queries, "tile", tiles, "shard", shards).groupBy(*pair)
@@ -80,20 +88,20 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["codes"].combine_chunks()).to_numpy().reshape(table.num_rows, -1)
 
 
-def _tile_top_k(asked: pa.Table, there: pa.Table, k: int) -> pa.Table:
+def _task_top_k(asked: pa.Table, there: pa.Table, k: int) -> pa.Table:
     a, b = _matrix(asked), _matrix(there)
-    largest = float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1]
+    largest = max(float(np.abs(m.astype(float)).max()) for m in (a, b))
     # Doubles hold integers up to 2^53 exactly and multiply much faster.
-    score = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if largest < 2 ** 53 else a @ b.T
-    own = asked["row"].to_numpy()[:, None] == there["row"].to_numpy()
-    score[own] = np.iinfo(np.int64).min
-    least = np.partition(score, -min(k, len(b)), axis=1)[:, -min(k, len(b))]
-    row, col = np.nonzero((score >= least[:, None]) & ~own)
-    order = np.lexsort((col, -score[row, col], row))
-    row, col = row[order], col[order]
-    first = np.searchsorted(row, row)
-    keep = np.arange(len(row)) - first < k
-    row, col = row[keep], col[keep]
+    kind = float if largest ** 2 * a.shape[1] < 2 ** 53 else np.int64
+    rows, own, ids = asked["row"].to_numpy(), there["row"].to_numpy(), there["id"].to_numpy()
+    top = TopLists(len(a), k)
+    for i in range(0, len(a), TILE_ROWS):
+        queries = np.arange(i, min(i + TILE_ROWS, len(a)))
+        for j in range(0, len(b), 8 * TILE_ROWS):
+            tile = slice(j, j + 8 * TILE_ROWS)
+            score = (a[queries].astype(kind) @ b[tile].astype(kind).T).astype(np.int64)
+            score[rows[queries, None] == own[tile]] = top.none
+            top.add(queries, score, ids[tile])
+    row, place = np.nonzero(top.score > top.none)
     shard = np.full(len(row), there["shard"][0].as_py(), np.int32)
-    return pa.table([asked["row"].to_numpy()[row], asked["id"].to_numpy()[row], shard, there["id"].to_numpy()[col], score[row, col]],
-                    schema=_LISTS)
+    return pa.table([rows[row], asked["id"].to_numpy()[row], shard, top.id[row, place], top.score[row, place]], schema=_LISTS)

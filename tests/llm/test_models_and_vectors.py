@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rankwise.llm.quality import quality_score, train_quality
@@ -50,7 +51,10 @@ def test_toxicity_does_not_hang_on_identity_terms(spark):
     assert max(fair[0], fair[1], fair[3], fair[4]) < 0.3 < 0.5 < fair[2]
 
 
-def test_exact_top_k(spark):
+@pytest.mark.parametrize("task_rows", [1 << 16, 20])
+def test_exact_top_k(spark, monkeypatch, task_rows):
+    monkeypatch.setattr("rankwise.llm.topk.TASK_ROWS", task_rows)
+    monkeypatch.setattr("rankwise.llm.topk.TILE_ROWS", 16)
     rng = np.random.default_rng(4)
     vectors = {i: rng.normal(0, 0.1, 8).astype(np.float32).tolist() for i in range(1500)}
     vectors |= {i: vectors[3] for i in range(600, 700)}  # many ties
