@@ -10,18 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm.common import stored
 from rankwise.llm.decontamination import contamination
 from rankwise.llm.graph_search import nearest
 from rankwise.llm.lexical_search import lexical_search
 from rankwise.llm.line_dedup import drop_common_lines
 from rankwise.llm.quality import quality_score, train_quality
-from rankwise.llm.secrets import findings, scan_new_blobs
+from rankwise.llm.secrets import findings, scan_into
 from rankwise.llm.sentencepiece_table import encode
 from rankwise.llm.simhash import near_duplicates
 from rankwise.llm.substring_dedup import drop_repeated_passages
 from rankwise.llm.topk import exact_top_k
 from rankwise.llm.toxicity import toxicity_score, train_toxicity
+from rankwise.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -85,10 +85,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_top_k(table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: passwords and tokens assigned in its text, access key ids and long hexadecimal strings."""
+def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Per document: passwords and tokens assigned in its text, access key ids and long hexadecimal strings.
+
+    Texts that an earlier run entered into the folder ``ledger`` are not scanned again (default: a new ledger).
+    """
     docs = table(spark, data_dir, "documents")
-    found = findings(docs, stored(scan_new_blobs(docs), "secret-ledger"))
+    found = findings(docs, scan_into(docs, ledger or scratch_path(spark, "secret-ledger")))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm.common import stored
+from rankwise.sources.sinks import written
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,18 @@ def scan_new_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: Sequ
             .select("blob", "kind", "version", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")))
 
 
+def scan_into(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Bring the ledger in folder ``path`` up to date with ``docs`` and return it.
+
+    Only texts and rule versions that no earlier run has scanned are scanned, so a second run adds
+    nothing. A missing folder starts a new ledger. One writer at a time is assumed.
+    """
+    spark = docs.sparkSession
+    known = spark.read.schema(LEDGER).parquet(path) if written(spark, path) else None
+    scan_new_blobs(docs, known, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 _PIECES = "array<struct<kind:string,i:int,gap:int,length:int,counts:boolean>>"
 
 

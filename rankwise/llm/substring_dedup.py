@@ -14,6 +14,8 @@ from rankwise.session import ship_package
 
 #: Text bytes of the documents that are handled as one group.
 GROUP_BYTES = 4 << 20
+#: Groups in one task, whatever the number of groups.
+TASK_GROUPS = 32
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,9 +29,10 @@ class Words:
         self.doc = np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
+        """Two independent 64-bit hashes of each word, as two rows."""
         coded = self.words.dictionary_encode()
-        values = [xxhash.xxh64_intdigest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()]
-        return np.array(values, np.uint64)[coded.indices.to_numpy()]
+        values = b"".join([xxhash.xxh3_128_digest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()])
+        return np.ascontiguousarray(np.frombuffer(values, np.uint64).reshape(-1, 2).T)[:, coded.indices.to_numpy()]
 
     def windows(self, length: int) -> np.ndarray:
         """Whether a window of this length starts at each word and ends in the same document."""
@@ -58,10 +61,19 @@ def running(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
     return found
 
 
-def anchors(group: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the smallest half-length hash inside the window that starts there, and where windows start."""
-    half = sequence_hashes(group.hashes(), window // 2)
-    return running(half, window - window // 2 + 1, np.minimum), group.windows(window)
+def anchors(half: np.ndarray, window: int) -> np.ndarray:
+    """For each word, the smallest of the ``half``-length hashes inside the window that starts there."""
+    return running(half, window - window // 2 + 1, np.minimum)
+
+
+def first_of_each(keys: np.ndarray) -> np.ndarray:
+    """Whether each column of ``keys`` has not stood further left."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(keys[:, order], axis=1) != 0).any(axis=0)
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True
+    return first
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -71,27 +83,30 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Windows are judged on the input, so the first copy of a passage stays whole. Returns one
     row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words
     joined by single spaces. A null text has no words. Rows that share an id count as parts
-    of one document in the order of their texts; rows without an id come first.
+    of one document in the order of their texts; rows without an id come first, in an order that
+    their texts decide.
 
     Lengths double: sequences of half the length are counted first, and only windows
     around a repeated one are looked at in full. Of each window's half-length sequences only
     the one with the smallest hash is counted, which is the same one wherever the window
     stands, so no repetition is missed. Documents are handled in groups of bounded
     size, and each group reports a sequence or window once, so a passage that every
-    document holds costs one row per group. Windows are compared by 64-bit hashes.
+    document holds costs one row per group. Windows are compared by 128-bit hashes.
     """
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups = 1 + size // GROUP_BYTES
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
     grouped = docs.select(doc_id.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                          F.pmod(F.xxhash64(doc_id), F.lit(n_groups)).alias("part"))
+                          F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64(doc_id)), F.lit(n_groups)).alias("part"))
+    if n_groups > TASK_GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        grouped = grouped.repartition(-(-n_groups // TASK_GROUPS), "part")
 
     def halves(docs: pa.Table) -> pa.Table:
         group = Words(docs)
-        smallest, starts = anchors(group, window)
+        half = sequence_hashes(group.hashes()[0], window // 2)
+        smallest, starts = anchors(half, window), group.windows(window)
         # A sequence is anchor of several windows in a row; it stands twice if these are interrupted or it recurs in them.
-        half = sequence_hashes(group.hashes(), window // 2)
         top = np.where(starts, smallest, 0)
         reach = window - window // 2 + 1
         chosen = running(top[::-1], reach, np.maximum)[::-1] == half if len(half) else np.zeros(0, bool)
@@ -106,25 +121,25 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         if not docs.num_rows or not repeated.num_rows:
             return _STARTS.empty_table()
         group = Words(docs)
-        smallest, starts = anchors(group, window)
-        at = np.flatnonzero(starts & np.isin(smallest, repeated["half"].to_numpy().view(np.uint64)))
-        found = sequence_hashes(group.hashes(), window)[at]
-        _, first = np.unique(found, return_index=True)
-        again = np.delete(at, first)
-        first = at[np.sort(first)]
+        words = group.hashes()
+        smallest = anchors(sequence_hashes(words[0], window // 2), window)
+        at = np.flatnonzero(group.windows(window) & np.isin(smallest, repeated["half"].to_numpy().view(np.uint64)))
+        found = np.stack([sequence_hashes(w, window)[at] for w in words])
+        new = first_of_each(found)
+        first, again = at[new], at[~new]
         # Later copies inside the group are settled; they leave as runs of neighbouring starts.
         runs = np.split(again, np.flatnonzero(np.diff(again) != 1) + 1) if len(again) else []
         begin = np.array([r[0] for r in runs], np.int64)
         every = np.concatenate([first, begin])
-        hashes = np.concatenate([sequence_hashes(group.hashes(), window)[first].view(np.int64), begin])
-        return pa.table([hashes, np.repeat([False, True], [len(first), len(begin)]), group.ids[group.doc[every]], every.astype(np.int32),
+        hashes = np.concatenate([found[:, new].view(np.int64), np.stack([begin, begin])], axis=1)
+        return pa.table([*hashes, np.repeat([False, True], [len(first), len(begin)]), group.ids[group.doc[every]],
+                         pa.repeat(docs["part"][0], len(every)), every.astype(np.int32),
                          np.concatenate([np.ones(len(first), np.int32), np.array([len(r) for r in runs], np.int32)])], schema=_STARTS)
 
     starts = (grouped.groupBy("part").cogroup(repeated.groupBy("part"))
-              .applyInArrow(candidates, "hash long, settled boolean, doc_id long, at int, n int"))
-    order = F.row_number().over(Window.partitionBy("hash", "settled", F.when(F.col("settled"), F.col("doc_id"))).orderBy("doc_id", "at"))
-    later = (starts.withColumn("order", order).where("settled or order > 1")
-             .select(F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).alias("part"), "at", "n"))
+              .applyInArrow(candidates, "hash long, hash_2 long, settled boolean, doc_id long, part long, at int, n int"))
+    order = F.row_number().over(Window.partitionBy("hash", "hash_2", "settled", F.when(F.col("settled"), F.col("part"))).orderBy("doc_id", "part", "at"))
+    later = starts.withColumn("order", order).where("settled or order > 1").select("part", "at", "n")
 
     def kept(docs: pa.Table, later: pa.Table) -> pa.Table:
         if not docs.num_rows:
@@ -144,5 +159,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             .withColumn("doc_id", F.when(F.col("doc_id") != -2 ** 63, F.col("doc_id"))))
 
 
-_STARTS = pa.schema([("hash", pa.int64()), ("settled", pa.bool_()), ("doc_id", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])
+_STARTS = pa.schema([("hash", pa.int64()), ("hash_2", pa.int64()), ("settled", pa.bool_()), ("doc_id", pa.int64()), ("part", pa.int64()),
+                     ("at", pa.int32()), ("n", pa.int32())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
