@@ -12,19 +12,23 @@ from rankwise.operators.warehouse import BACKFILL_RANK_PRICE_SQL, UPSERT_PRICE_H
 def price_change_rank_response(prices: DataFrame, history: DataFrame, days: int = 7) -> DataFrame:
     """Per category and direction, how ranks shift in the ``days`` after a price change.
 
-    A change is a day whose price differs from the product's last known one. Each
-    change asks for the ranks of the days around it by equality on product and day,
-    so the join's size follows the number of changes.
+    A change is a day whose price differs from the product's last known one. Changes and
+    ranks meet by product and stretch of ``days`` days, each change in the three stretches
+    around its day, so the join's size follows the number of changes.
     """
     last = F.lag("price").over(Window.partitionBy("asin").orderBy("price_date"))
     changes = (prices.where("price IS NOT NULL").withColumn("last", last).where("price <> last")
                .select("asin", "price_date", F.when(F.col("price") < F.col("last"), "cut").otherwise("rise").alias("direction")))
-    around = F.array(*[F.lit(d) for d in range(-days, days + 1) if d])
-    asked = (changes.withColumn("offset", F.explode(around))
-             .withColumn("day", F.expr("date_add(price_date, offset)")))
-    ranks = history.select("asin", F.to_date("scraped_at").alias("day"), "category", "rank_position")
+    own = F.floor(F.unix_date("price_date") / days)
+    asked = changes.withColumn("stretch", F.explode(F.sequence(own - 1, own + 1)))
+    ranks = (history.select("asin", F.to_date("scraped_at").alias("day"), "category", "rank_position")
+             .withColumn("stretch", F.floor(F.unix_date("day") / days)))
+    # Size estimates leave out the explode, so without the hint all changes could be broadcast.
+    around = (asked.join(ranks.hint("merge"), ["asin", "stretch"])
+              .withColumn("offset", F.date_diff("day", "price_date"))
+              .where(F.abs("offset").between(1, days)))
     gain = F.col("before") - F.col("after")
-    return (asked.join(ranks, ["asin", "day"]).groupBy("asin", "price_date", "direction", "category")
+    return (around.groupBy("asin", "price_date", "direction", "category")
             .agg(F.avg(F.when(F.col("offset") < 0, F.col("rank_position"))).alias("before"),
                  F.avg(F.when(F.col("offset") > 0, F.col("rank_position"))).alias("after"))
             .where("before IS NOT NULL AND after IS NOT NULL").groupBy("category", "direction")
