@@ -1,53 +1,44 @@
 """Extraction jobs: stored pages in, record tables out.
 
 HTML is the one input that needs Python on the executors. Each page is parsed
-exactly once by a ``mapInPandas`` pass that emits every field the downstream
-operators use (cards, or product fields, star shares and reviews, as nested
-columns); everything after that is JVM-side column work. Pages are
-independent, so the pass scales with the scan's partitions and needs no
-shuffle; only the few columns it reads are selected before it, because the
-optimizer cannot prune through Python.
+exactly once by a function that returns every field the downstream operators
+use (cards, or product fields, star shares and reviews, as nested columns);
+everything after that is JVM-side column work. Pages are independent, so the
+pass scales with the scan's partitions and needs no shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
 import inspect
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankwise.functions.pages import read_listing_page, read_product_page
 from rankwise.functions.values import byline_date_text, byline_location
 from rankwise.session import ship_package
 
 CARD_TYPE = "struct<asin:string, name:string, href:string, url:string, image_url:string>"
-LISTING_PARSE_SCHEMA = (
-    "category string, scraped_at timestamp_ntz, page_no int, title string, card_count int, "
-    f"next_url string, cards array<{CARD_TYPE}>")
+LISTING_FIELDS = f"title string, card_count int, next_url string, cards array<{CARD_TYPE}>"
 REVIEW_TYPE = ("struct<review_id:string, stars_text:string, byline:string, title:string, body:string, "
                "verified:boolean, helpful_text:string>")
 VISIT_COLUMNS = ["run_id", "seq", "asin", "url", "scraped_at", "error_kind", "error_message"]
-PAGE_FIELDS = (
+PRODUCT_FIELDS = (
     "price_text string, page_asin string, brand string, rating_text string, review_count_text string, "
-    f"histogram array<string>, reviews array<{REVIEW_TYPE}>, has_html boolean, html_chars int")
+    f"histogram array<string>, reviews array<{REVIEW_TYPE}>")
+PAGE_FIELDS = f"{PRODUCT_FIELDS}, has_html boolean, html_chars int"
 
 
-def _parse_listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from rankwise.functions.pages import read_listing_page
+def _page_reader(read: Callable[..., dict], fields: str) -> Callable[..., Column]:
+    """``read`` as a column function that returns a struct of ``fields``.
 
-    for pdf in batches:
-        titles, counts, nexts, cards = [], [], [], []
-        for html, title_class, base_url in zip(pdf["html"], pdf["title_class"], pdf["base_url"]):
-            page = read_listing_page(html, title_class, base_url)
-            titles.append(page["title"])
-            counts.append(page["card_count"])
-            nexts.append(page["next_url"])
-            cards.append(page["cards"])
-        yield pd.DataFrame({"category": pdf["category"], "scraped_at": pdf["scraped_at"],
-                            "page_no": pdf["page_no"], "title": titles, "card_count": counts,
-                            "next_url": nexts, "cards": cards})
+    Without Arrow, a worker gets a hundred pages at a time instead of thousands, so its memory doesn't
+    follow the size of the archive. The function counts as non-deterministic because Spark would
+    otherwise read a page again for each filter on its fields.
+    """
+    return F.udf(read, fields, useArrow=False).asNondeterministic()
 
 
 def read_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
@@ -63,7 +54,8 @@ def read_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: Da
               .join(marketplaces.select("marketplace", "base_url", "title_class"), "marketplace", "left")
               .select("category", "base_url", "title_class"))
     rows = pages.select("category", "scraped_at", "page_no", "html").join(config, "category", "left")
-    return rows.mapInPandas(_parse_listing_batches, LISTING_PARSE_SCHEMA)
+    page = _page_reader(read_listing_page, LISTING_FIELDS)("html", "title_class", "base_url")
+    return rows.select("category", "scraped_at", "page_no", page.alias("page")).select("category", "scraped_at", "page_no", "page.*")
 
 
 def parse_listing_pages(pages: DataFrame, categories: DataFrame, marketplaces: DataFrame) -> DataFrame:
@@ -84,40 +76,18 @@ def listing_page_index(parsed: DataFrame) -> DataFrame:
     return parsed.select("category", "scraped_at", "page_no", "title", "card_count", "next_url")
 
 
-def _parse_product_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from rankwise.functions.pages import read_product_page
-
-    fields = ["price_text", "page_asin", "brand", "rating_text", "review_count_text"]
-    for pdf in batches:
-        out = {k: [] for k in fields + ["histogram", "reviews", "has_html", "html_chars"]}
-        for html in pdf["html"]:
-            if html is None or (isinstance(html, float) and pd.isna(html)):
-                for k in fields:
-                    out[k].append(None)
-                out["histogram"].append(None)
-                out["reviews"].append([])
-                out["has_html"].append(False)
-                out["html_chars"].append(0)
-                continue
-            page = read_product_page(html)
-            for k in fields:
-                out[k].append(page[k])
-            out["histogram"].append(page["histogram"])
-            out["reviews"].append(page["reviews"])
-            out["has_html"].append(True)
-            out["html_chars"].append(len(html))
-        frame = pdf.drop(columns="html")
-        for k, v in out.items():
-            frame[k] = v
-        yield frame
+def _product_fields(html: str | None) -> dict:
+    return {"reviews": []} if html is None else read_product_page(html)
 
 
 def _read_product_pages(pages: DataFrame) -> DataFrame:
     """``pages`` with the fields of their ``html`` in its place."""
     ship_package(pages.sparkSession)
-    kept = pages.drop("html")
-    columns = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema]
-    return pages.select(*kept.columns, "html").mapInPandas(_parse_product_batches, ", ".join([*columns, PAGE_FIELDS]))
+    kept = pages.drop("html").columns
+    page = _page_reader(_product_fields, PRODUCT_FIELDS)("html")
+    size = F.coalesce(F.length("html"), F.lit(0))
+    return (pages.select(*kept, page.alias("page"), F.col("html").isNotNull().alias("has_html"), size.alias("html_chars"))
+            .select(*kept, "page.*", "has_html", "html_chars"))
 
 
 def parse_product_pages(pages: DataFrame) -> DataFrame:

@@ -63,9 +63,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
-    Executors import the page readers used inside ``mapInPandas``. When the
-    package is installed on the cluster this is a no-op in effect; otherwise a
-    zip of it is added with ``addPyFile`` once per application.
+    Executors import the readers of stored pages. When the package is installed
+    on the cluster this is a no-op in effect; otherwise a zip of it is added with
+    ``addPyFile`` once per application.
     """
     import zipfile
 

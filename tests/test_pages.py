@@ -164,3 +164,14 @@ def test_saved_pages_keep_their_text_and_names(spark, tmp_path):
     assert got == pages
     typed = jobs.import_saved_pages(spark, str(tmp_path)).collect()
     assert {(r["run_id"], r["seq"], r["asin"]): r["html_chars"] for r in typed} == {k: len(v) for k, v in pages.items()}
+
+
+def test_workers_get_few_pages_at_a_time(spark):
+    # Arrow would bring thousands of pages to a worker in one batch; a filter must not read them again.
+    products = spark.createDataFrame([], "run_id string, seq bigint, asin string, url string, scraped_at timestamp_ntz, "
+                                         "html string, error_kind string, error_message string")
+    listings = spark.createDataFrame([], "category string, scraped_at timestamp_ntz, page_no int, html string")
+    shops = spark.createDataFrame([], "category string, marketplace string, base_url string, title_class string")
+    for read in (X.parse_product_pages(products).where("brand = 'Acme'"), X.read_listing_pages(listings, shops, shops).where("card_count > 0")):
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BatchEvalPython") == 1 and "Pandas" not in plan and "Arrow" not in plan
