@@ -8,6 +8,7 @@ from urllib.parse import quote
 from rankwise.functions.pages import read_listing_page, read_product_page
 from rankwise.operators import clean as C
 from rankwise.operators import extract as X
+from rankwise.operators import refresh as Q
 from rankwise.plans import jobs
 from rankwise.sources.pages import read_saved_product_pages
 
@@ -175,3 +176,18 @@ def test_workers_get_few_pages_at_a_time(spark):
     for read in (X.parse_product_pages(products).where("brand = 'Acme'"), X.read_listing_pages(listings, shops, shops).where("card_count > 0")):
         plan = read._jdf.queryExecution().executedPlan().toString()
         assert plan.count("BatchEvalPython") == 1 and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_run_statistics_read_few_pages_at_a_time(spark):
+    ts = dt.datetime(2026, 4, 1, 6, 0)
+    visits = [("r1", 1, "P1", PRODUCT, None), ("r1", 2, "P1", PRODUCT, None), ("r1", 3, "P2", "<html>", None),
+              ("r1", 4, "P3", None, "interrupt"), ("r2", 1, "P4", PRODUCT, None)]
+    pages = spark.createDataFrame([(run, seq, asin, "u", ts, html, kind, None) for run, seq, asin, html, kind in visits],
+                                  "run_id string, seq bigint, asin string, url string, scraped_at timestamp_ntz, html string, "
+                                  "error_kind string, error_message string")
+    products = spark.createDataFrame([], "asin string, last_details_scrape timestamp_ntz")
+    stats = Q.detail_run_stats(C.classify_attempts(X.parse_product_pages(pages), products))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "Pandas" not in plan and "Arrow" not in plan
+    got = {r.run_id: (r.total, r.success, r.skipped, r.no_data, r.errors, r.interrupted) for r in stats.collect()}
+    assert got == {"r1": (4, 1, 1, 0, 1, True), "r2": (1, 1, 0, 0, 0, False)}
